@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans import claims
+from claimlens.plans import claims, funnels
 from claimlens.sources.tables import Tables
 
 
@@ -92,3 +92,70 @@ def repairability(spark: SparkSession, path: str) -> DataFrame:
 
 def prestige_vehicle(spark: SparkSession, path: str) -> DataFrame:
     return claims.prestige_vehicle(_src(spark, path))
+
+
+# ---------------------------------------------------------------- components and funnels
+
+
+def service_components(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.service_components(_src(spark, path))
+
+
+def component_status_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.component_status_matrix(_src(spark, path))
+
+
+def repair_network_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "repair_network_funnel")
+
+
+def at_fault_repair_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "at_fault_repair_funnel")
+
+
+def subrogated_repair_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "subrogated_repair_funnel")
+
+
+def credit_repair_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "credit_repair_funnel")
+
+
+def tow_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "tow_funnel")
+
+
+def hire_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "hire_funnel")
+
+
+def credit_hire_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "credit_hire_funnel")
+
+
+def hire_supplier_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "hire_supplier_funnel")
+
+
+def legal_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "legal_funnel")
+
+
+def injury_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "injury_funnel")
+
+
+def salvage_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.family_report(_src(spark, path), "salvage_funnel")
+
+
+def service_uptake(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.service_uptake(_src(spark, path))
+
+
+def tow_products(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.tow_products(_src(spark, path))
+
+
+def service_progress(spark: SparkSession, path: str) -> DataFrame:
+    return funnels.service_progress(_src(spark, path))
