@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans import claims, funnels
+from claimlens.plans import claims, funnels, invoices, ledgers
 from claimlens.sources.tables import Tables
 
 
@@ -159,3 +159,81 @@ def tow_products(spark: SparkSession, path: str) -> DataFrame:
 
 def service_progress(spark: SparkSession, path: str) -> DataFrame:
     return funnels.service_progress(_src(spark, path))
+
+
+# ---------------------------------------------------------------- ledgers
+
+
+def reserves_by_head(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.reserves_by_head(_src(spark, path))
+
+
+def payments_by_head(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.payments_by_head(_src(spark, path))
+
+
+def recoveries_by_head(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.recoveries_by_head(_src(spark, path))
+
+
+def claim_profit(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.claim_profit(_src(spark, path))
+
+
+def job_financials(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.job_financials(_src(spark, path))
+
+
+def recovery_status(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.recovery_status(_src(spark, path))
+
+
+def outlay_request(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.outlay_request(_src(spark, path))
+
+
+def signed_payments(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.signed_payments(_src(spark, path))
+
+
+def payment_deductions(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.payment_deductions(_src(spark, path))
+
+
+def payees(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.payees(_src(spark, path))
+
+
+def invoice_settlement(spark: SparkSession, path: str) -> DataFrame:
+    return ledgers.invoice_settlement(_src(spark, path))
+
+
+# ---------------------------------------------------------------- invoices and demands
+
+
+def invoice_addressees(spark: SparkSession, path: str) -> DataFrame:
+    return invoices.invoice_addressees(_src(spark, path))
+
+
+def invoice_charges(spark: SparkSession, path: str) -> DataFrame:
+    return invoices.invoice_charges(_src(spark, path))
+
+
+def invoice_demands(spark: SparkSession, path: str) -> DataFrame:
+    return invoices.invoice_demands(_src(spark, path))
+
+
+def negotiation_demands(spark: SparkSession, path: str) -> DataFrame:
+    return invoices.negotiation_demands(_src(spark, path))
+
+
+def credit_notes(spark: SparkSession, path: str) -> DataFrame:
+    return invoices.credit_notes(_src(spark, path))
+
+
+def recovery_contacts(spark: SparkSession, path: str) -> DataFrame:
+    return invoices.recovery_contacts(_src(spark, path))
+
+
+def invoice_positions(spark: SparkSession, path: str) -> DataFrame:
+    return invoices.invoice_positions(_src(spark, path))

@@ -70,16 +70,16 @@ def bucket_sums(
     buckets: Sequence[tuple[str, Sequence[str]]],
     measures: Sequence[tuple[str, Column]],
     other: str | None = "other",
-    other_excludes: dict[str, Sequence[str]] | None = None,
+    other_includes: dict[str, Sequence[str]] | None = None,
     empty_as_zero: bool = True,
     out_type: str = "decimal(28,2)",
 ) -> list[Column]:
     """Aggregate expressions that pivot measures into named category buckets.
 
     A NULL category lands in no bucket.  The remainder bucket ``other`` takes
-    every non-NULL category not in any bucket, except the buckets named in
-    ``other_excludes[prefix]``, whose rows it then also includes.  Column names
-    are ``{prefix}_{bucket}``.
+    every non-NULL category not in any bucket; for a measure ``prefix`` listed
+    in ``other_includes``, it also takes the rows of the named buckets (which
+    are then counted twice).  Column names are ``{prefix}_{bucket}``.
     """
     known = [v for _, vals in buckets for v in vals]
     out: list[Column] = []
@@ -89,8 +89,8 @@ def bucket_sums(
             out.append((F.coalesce(s, F.lit(0)) if empty_as_zero else s).cast(out_type).alias(f"{prefix}_{name}"))
         if other:
             excluded = known
-            if other_excludes and prefix in other_excludes:
-                keep_in = set(other_excludes[prefix])
+            if other_includes and prefix in other_includes:
+                keep_in = set(other_includes[prefix])
                 excluded = [v for bname, vals in buckets if bname not in keep_in for v in vals]
             cond = category.isNotNull() & ~category.isin(*excluded)
             s = F.sum(F.when(cond, measure))
