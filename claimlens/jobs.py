@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans import claims, funnels, invoices, ledgers
+from claimlens.plans import analytics, claims, funnels, invoices, ledgers, operations
 from claimlens.sources.tables import Tables
 
 
@@ -237,3 +237,77 @@ def recovery_contacts(spark: SparkSession, path: str) -> DataFrame:
 
 def invoice_positions(spark: SparkSession, path: str) -> DataFrame:
     return invoices.invoice_positions(_src(spark, path))
+
+
+# ---------------------------------------------------------------- operations
+
+
+def repairer_team(spark: SparkSession, path: str) -> DataFrame:
+    return operations.repairer_team(_src(spark, path))
+
+
+def service_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return operations.service_timeline(_src(spark, path))
+
+
+def deployment_actors(spark: SparkSession, path: str) -> DataFrame:
+    return operations.deployment_actors(_src(spark, path))
+
+
+def hire_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    return operations.hire_vehicles(_src(spark, path))
+
+
+def complaints_report(spark: SparkSession, path: str) -> DataFrame:
+    return operations.complaints_report(_src(spark, path))
+
+
+def handler_spells(spark: SparkSession, path: str) -> DataFrame:
+    return operations.handler_spells(_src(spark, path))
+
+
+def witnesses(spark: SparkSession, path: str) -> DataFrame:
+    return operations.witnesses(_src(spark, path))
+
+
+def third_parties(spark: SparkSession, path: str) -> DataFrame:
+    return operations.third_parties(_src(spark, path))
+
+
+def open_tasks(spark: SparkSession, path: str) -> DataFrame:
+    return operations.open_tasks(_src(spark, path))
+
+
+def task_diary(spark: SparkSession, path: str) -> DataFrame:
+    return operations.task_diary(_src(spark, path))
+
+
+def task_history(spark: SparkSession, path: str) -> DataFrame:
+    return operations.task_history(_src(spark, path))
+
+
+def reserve_lines(spark: SparkSession, path: str) -> DataFrame:
+    return operations.reserve_lines(_src(spark, path))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def daily_intake_counts(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.daily_intake_counts(_src(spark, path))
+
+
+def debt_ageing_summary(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.debt_ageing_summary(_src(spark, path))
+
+
+def handler_workload(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.handler_workload(_src(spark, path))
+
+
+def provider_claims_approx(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.provider_claims_approx(_src(spark, path))
+
+
+def repair_days_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.repair_days_quantiles(_src(spark, path))

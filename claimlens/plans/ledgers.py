@@ -192,13 +192,19 @@ def recovery_status_rule(pr: Column, rr: Column, pp: Column, rp: Column, d: Colu
     return classify(rules_list, None)
 
 
-def recovery_status(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def repair_debt(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Job financials with the last recovery negotiation date and the repair
+    debt's status band."""
     fin = job_financials(src, rules)
     df = fin.join(last_recovery_negotiation(src), "claim_id", "left")
     status = recovery_status_rule(
         F.col("pr_repair"), F.col("rr_repair"), F.col("pp_repair"), F.col("rp_repair"), F.col("outlay_date"), as_of, rules
     )
-    return df.select("claim_id", "job_id", "outlay_date", status.alias("recovery_status"))
+    return df.withColumn("recovery_status", status)
+
+
+def recovery_status(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return repair_debt(src, as_of, rules).select("claim_id", "job_id", "outlay_date", "recovery_status")
 
 
 def outlay_request(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
