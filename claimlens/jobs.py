@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans import analytics, claims, funnels, invoices, ledgers, operations
+from claimlens.plans import analytics, claims, funnels, invoices, ledgers, marts, operations
+from claimlens.plans import margins as margin_plans
 from claimlens.sources.tables import Tables
 
 
@@ -311,3 +312,49 @@ def provider_claims_approx(spark: SparkSession, path: str) -> DataFrame:
 
 def repair_days_quantiles(spark: SparkSession, path: str) -> DataFrame:
     return analytics.repair_days_quantiles(_src(spark, path))
+
+
+# ---------------------------------------------------------------- margins
+
+
+def margins(spark: SparkSession, path: str) -> DataFrame:
+    return margin_plans.margins(_src(spark, path))
+
+
+def repair_margin(spark: SparkSession, path: str) -> DataFrame:
+    return margin_plans.repair_margin(_src(spark, path))
+
+
+def hire_margin(spark: SparkSession, path: str) -> DataFrame:
+    return margin_plans.hire_margin(_src(spark, path))
+
+
+def tow_margin(spark: SparkSession, path: str) -> DataFrame:
+    return margin_plans.tow_margin(_src(spark, path))
+
+
+def abandoned_margin(spark: SparkSession, path: str) -> DataFrame:
+    return margin_plans.abandoned_margin(_src(spark, path))
+
+
+# ---------------------------------------------------------------- marts
+
+
+def claim_summary(spark: SparkSession, path: str) -> DataFrame:
+    return marts.claim_summary(_src(spark, path))
+
+
+def deployments(spark: SparkSession, path: str) -> DataFrame:
+    return marts.deployments(_src(spark, path))
+
+
+def payments_report(spark: SparkSession, path: str) -> DataFrame:
+    return marts.payments_report(_src(spark, path))
+
+
+def invoice_summary(spark: SparkSession, path: str) -> DataFrame:
+    return marts.invoice_summary(_src(spark, path))
+
+
+def recovery_demands(spark: SparkSession, path: str) -> DataFrame:
+    return marts.recovery_demands(_src(spark, path))

@@ -391,8 +391,8 @@ def service_uptake(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         _flag(~sub & (n("n_credit_live") > 0)).alias("credit_repair_accepted"),
         _flag(n("n_chire_live") > 0).alias("credit_hire_accepted"),
         _flag((n("n_credit_total") > 0) | (n("n_chire_total") > 0)).alias("any_credit"),
-        _flag(n("n_std_agreed") > 0).alias("tow_accepted"),
-        _flag(n("n_pre_agreed") > 0).alias("prepaid_tow_accepted"),
+        _flag(n("n_std_agreed") > 0).alias("standard_tow_agreed"),
+        _flag(n("n_pre_agreed") > 0).alias("prepaid_tow_agreed"),
     )
 
 
