@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans import analytics, claims, funnels, invoices, ledgers, marts, operations
 from claimlens.plans import margins as margin_plans
+from claimlens.config import DEFAULT_AS_OF
+from claimlens.plans import refresh
+from claimlens.sources import landing, snapshots, storage
 from claimlens.sources.tables import Tables
 
 
@@ -358,3 +361,42 @@ def invoice_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def recovery_demands(spark: SparkSession, path: str) -> DataFrame:
     return marts.recovery_demands(_src(spark, path))
+
+
+# ---------------------------------------------------------------- writing jobs
+# These write below the session's shared work folder (``spark.checkpoint.dir``),
+# in a fresh run folder per call, and return what they report.
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    return f"{storage.work_root(spark)}/{job}/{storage.run_id()}"
+
+
+def ingest_landing(spark: SparkSession, path: str) -> DataFrame:
+    return landing.ingest_tables(spark, landing.parquet_reader(spark, path), _run_folder(spark, "landing"))
+
+
+def validate_landed(spark: SparkSession, path: str) -> DataFrame:
+    return landing.validate_landed(spark, landing.landed_tables(spark, path), _run_folder(spark, "validation"))
+
+
+def compact_landed(spark: SparkSession, path: str) -> DataFrame:
+    target = f"{_run_folder(spark, 'compaction')}/job_components"
+    compacted = landing.compact_table(spark, f"{path.rstrip('/')}/job_components.parquet", target)
+    return compacted.select(
+        "component_txn_key", "job_component_id", "job_id", "claim_id", "status_description",
+        "transaction_date", "current_flag",
+    )
+
+
+def refresh_marts(spark: SparkSession, path: str) -> DataFrame:
+    return refresh.refresh_marts(_src(spark, path), _run_folder(spark, "marts"))
+
+
+def snapshot_marts(spark: SparkSession, path: str) -> DataFrame:
+    src = _src(spark, path)
+    marts_today = {
+        "claim_summary": marts.claim_summary(src),
+        "complaints_report": operations.complaints_report(src),
+    }
+    return snapshots.snapshot_marts(spark, marts_today, _run_folder(spark, "snapshots"), DEFAULT_AS_OF.date())

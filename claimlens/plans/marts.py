@@ -53,12 +53,12 @@ def funnel_counters(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         fam = fams[name]
         prefix = name.replace("_funnel", "")
         for stage, cond in fam.stages:
-            aggs.append(count_when(fam.member & cond).alias(f"{prefix}_{stage}"))
+            aggs.append(count_when(fam.member & cond).alias(f"cnt_{prefix}_{stage}"))
     tow = fams["tow_funnel"]
     for group, members in S.tow_groups(rules):
         in_group = tow.member & F.coalesce(prov.isin(*members), F.lit(False))
         for stage, cond in tow.stages:
-            aggs.append(count_when(in_group & cond).alias(f"tow_{group}_{stage}"))
+            aggs.append(count_when(in_group & cond).alias(f"cnt_tow_{group}_{stage}"))
     return comps.groupBy("claim_id").agg(*aggs)
 
 
