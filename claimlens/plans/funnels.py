@@ -12,6 +12,7 @@ shuffle carries one row per claim and map task, not one per component).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,9 +36,12 @@ def current_components(src: Tables) -> DataFrame:
     )
 
 
-def service_components(src: Tables, rules: Rules = DEFAULT_RULES, with_claim_number: bool = False) -> DataFrame:
+def service_components(
+    src: Tables, rules: Rules = DEFAULT_RULES, with_claim_number: bool = False, with_claims: bool = True
+) -> DataFrame:
     """Current components with a known provider (any provider version), minus
-    excluded providers, with the claim's present liability decision."""
+    excluded providers, with the claim's present liability decision (unless
+    ``with_claims`` is off)."""
     comp = current_components(src).filter(F.col("claim_id").isNotNull())
     prov = src.providers.select(
         "serviceprovider_key",
@@ -48,11 +52,11 @@ def service_components(src: Tables, rules: Rules = DEFAULT_RULES, with_claim_num
     claims = current_claim_rows(src).select(
         "claim_id", code("liability_decision").alias("liability"), "claim_number"
     )
-    df = (
-        comp.join(prov, "serviceprovider_key", "inner")
-        .filter(~F.coalesce(F.upper(F.col("provider_name")).isin(*rules.excluded_providers), F.lit(False)))
-        .join(claims, "claim_id", "left")
+    df = comp.join(prov, "serviceprovider_key", "inner").filter(
+        ~F.coalesce(F.upper(F.col("provider_name")).isin(*rules.excluded_providers), F.lit(False))
     )
+    if with_claims:
+        df = df.join(claims, "claim_id", "left")
     cols = [
         "job_component_id",
         "claim_id",
@@ -67,9 +71,10 @@ def service_components(src: Tables, rules: Rules = DEFAULT_RULES, with_claim_num
         "provider_name",
         "service_type",
         "network_approved",
-        "liability",
     ]
-    if with_claim_number:
+    if with_claims:
+        cols.append("liability")
+    if with_claims and with_claim_number:
         cols.append("claim_number")
     return df.select(*cols)
 
@@ -77,13 +82,31 @@ def service_components(src: Tables, rules: Rules = DEFAULT_RULES, with_claim_num
 # ---------------------------------------------------------------- families
 
 
+@dataclass(frozen=True)
+class Stage:
+    """A counter: a condition on the component, optionally also requiring
+    the claim to be not at fault."""
+
+    name: str
+    cond: Column
+    needs_not_at_fault: bool = False
+
+
 @dataclass(frozen=True)
 class Family:
-    """A funnel: which components belong, extra grouping keys, and its stages."""
+    """A funnel.
+
+    ``component`` only reads component and provider columns; ``gate`` names
+    the claim-level condition (``all``, ``not_at_fault`` or
+    ``member_at_fault``).  Keeping the two apart lets the wide claim summary
+    count components per claim first and apply the claim's liability after
+    the aggregate, without joining claims onto every component.
+    """
 
     name: str
-    member: Column
-    stages: tuple[tuple[str, Column], ...]
+    component: Column
+    gate: str
+    stages: tuple[Stage, ...]
     keys: tuple[str, ...] = ()
 
 
@@ -96,143 +119,158 @@ def _c(cond: Column) -> Column:
 
 
 def _predicates(rules: Rules) -> dict[str, Column]:
+    """Component-level predicates (no claim columns)."""
     prov = F.upper(F.col("provider_name"))
     return {
         "fpm": _c((F.col("job_party_type") == "FIRST PARTY") & (F.col("job_type") == "MOTOR")),
-        "not_at_fault": _c(F.col("liability").isNotNull() & (F.col("liability") != "FAULT")),
-        "fault": _c(F.col("liability") == "FAULT"),
         "agreed": _c(F.col("status").isNotNull() & ~F.col("status").isin(*DECLINED)),
         "declined": _status(*DECLINED),
         "managed": _c(F.col("tracking_only").isNull() | (F.col("tracking_only") == "NO")),
         "credit": _c(prov.isin(*rules.credit_repair_providers)),
         "repair": _c(F.col("component_type_code") == "MOTOR_REPAIR"),
-        "member": _c(F.upper(F.trim(F.col("claim_number"))).startswith(rules.member_prefix)),
         "prov": prov,
     }
 
 
-def _stage(name: str) -> tuple[str, Column]:
-    return name.lower().replace(" ", "_"), _status(name)
+def claim_gate(gate: str, liability: Column, claim_number: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """Claim-level condition of a family, from the claim's present liability
+    decision (normalised) and claim number."""
+    naf = _c(liability.isNotNull() & (liability != "FAULT"))
+    if gate == "all":
+        return F.lit(True)
+    if gate == "not_at_fault":
+        return naf
+    if gate == "member_at_fault":
+        return _c(F.upper(F.trim(claim_number)).startswith(rules.member_prefix)) & _c(liability == "FAULT")
+    raise ValueError(gate)
+
+
+def not_at_fault(liability: Column) -> Column:
+    return _c(liability.isNotNull() & (liability != "FAULT"))
+
+
+def _stage(name: str, needs_not_at_fault: bool = False) -> Stage:
+    return Stage(name.lower().replace(" ", "_"), _status(name), needs_not_at_fault)
 
 
 def families(rules: Rules = DEFAULT_RULES) -> dict[str, Family]:
     p = _predicates(rules)
-    fpm, naf, agreed, declined = p["fpm"], p["not_at_fault"], p["agreed"], p["declined"]
+    fpm, agreed, declined = p["fpm"], p["agreed"], p["declined"]
     prov = p["prov"]
-    total = ("total", F.lit(True))
+    total = Stage("total", F.lit(True))
     out: dict[str, Family] = {}
 
-    repair = fpm & p["repair"] & naf
     managed_plain = p["managed"] & ~p["credit"]
     network = managed_plain & _c(F.col("network_approved") == "YES")
     non_network = managed_plain & _c(F.col("network_approved") == "NO")
     out["repair_network_funnel"] = Family(
         "repair_network_funnel",
-        repair,
+        fpm & p["repair"],
+        "not_at_fault",
         (
-            ("repair_total", F.lit(True)),
-            ("managed_total", p["managed"]),
-            ("network_total", network),
-            ("network_agreed", network & agreed),
-            ("non_network_total", non_network),
-            ("non_network_agreed", non_network & agreed),
+            Stage("repair_total", F.lit(True)),
+            Stage("managed_total", p["managed"]),
+            Stage("network_total", network),
+            Stage("network_agreed", network & agreed),
+            Stage("non_network_total", non_network),
+            Stage("non_network_agreed", non_network & agreed),
         ),
     )
-
-    scheme = fpm & p["member"] & p["fault"] & _c(F.col("component_type_description") == "AT FAULT SCHEME")
     out["at_fault_repair_funnel"] = Family(
         "at_fault_repair_funnel",
-        scheme,
+        fpm & _c(F.col("component_type_description") == "AT FAULT SCHEME"),
+        "member_at_fault",
         (
             total,
-            ("agreed", agreed),
-            ("declined", declined),
-            ("pending", _status("ASSIGNED", "ACCEPTED", "DEPLOYED")),
-            ("accepted", _status("ESTIMATED", "ESTIMATE AUTHORISED", "IN PROGRESS")),
-            ("complete", _status("INVOICE ENTERED", "INVOICED", "COMPLETE", "SETTLED")),
+            Stage("agreed", agreed),
+            Stage("declined", declined),
+            Stage("pending", _status("ASSIGNED", "ACCEPTED", "DEPLOYED")),
+            Stage("accepted", _status("ESTIMATED", "ESTIMATE AUTHORISED", "IN PROGRESS")),
+            Stage("complete", _status("INVOICE ENTERED", "INVOICED", "COMPLETE", "SETTLED")),
         ),
     )
-
     repair_stages = ("ASSIGNED", "REFUSED", "DEPLOYED", "ACCEPTED", "IN PROGRESS", "ESTIMATED", "ESTIMATE AUTHORISED")
     out["subrogated_repair_funnel"] = Family(
         "subrogated_repair_funnel",
-        fpm & p["repair"] & naf & ~p["credit"],
-        (total, ("agreed", agreed), *(_stage(s) for s in repair_stages), _stage("COMPLETE")),
+        fpm & p["repair"] & ~p["credit"],
+        "not_at_fault",
+        (total, Stage("agreed", agreed), *(_stage(s) for s in repair_stages), _stage("COMPLETE")),
     )
     out["credit_repair_funnel"] = Family(
         "credit_repair_funnel",
         fpm & p["repair"] & p["credit"],
+        "all",
         (
-            ("total", naf),
-            ("agreed", naf & agreed),
-            *((n, naf & c) for n, c in (_stage(s) for s in repair_stages)),
+            Stage("total", F.lit(True), True),
+            Stage("agreed", agreed, True),
+            *(_stage(s, True) for s in repair_stages),
             _stage("COMPLETE"),
         ),
     )
-
-    tow = fpm & _c(F.col("service_type") == "RECOVERY AGENTS")
-    tow_stages = (
-        total,
-        ("agreed", agreed),
-        ("declined", declined),
-        _stage("ASSIGNED"),
-        _stage("DEPLOYED"),
-        _stage("ACCEPTED"),
-        _stage("IN PROGRESS"),
-        _stage("COMPLETE"),
-        ("refused", _status("REFUSED", "REPUDIATED")),
-        _stage("CANCELLED"),
+    out["tow_funnel"] = Family(
+        "tow_funnel",
+        fpm & _c(F.col("service_type") == "RECOVERY AGENTS"),
+        "all",
+        (
+            total,
+            Stage("agreed", agreed),
+            Stage("declined", declined),
+            _stage("ASSIGNED"),
+            _stage("DEPLOYED"),
+            _stage("ACCEPTED"),
+            _stage("IN PROGRESS"),
+            _stage("COMPLETE"),
+            Stage("refused", _status("REFUSED", "REPUDIATED")),
+            _stage("CANCELLED"),
+        ),
+        ("provider_group",),
     )
-    out["tow_funnel"] = Family("tow_funnel", tow, tow_stages, ("provider_group",))
-
     hire_stages = (
         total,
-        ("agreed", agreed),
+        Stage("agreed", agreed),
         *(_stage(s) for s in ("ASSIGNED", "DEPLOYED", "ACCEPTED", "IN PROGRESS", "REFUSED", "COMPLETE", "CANCELLED")),
     )
     out["hire_funnel"] = Family(
-        "hire_funnel", fpm & naf & _c(F.col("service_type") == "HIRE CAR"), hire_stages
+        "hire_funnel", fpm & _c(F.col("service_type") == "HIRE CAR"), "not_at_fault", hire_stages
     )
     out["credit_hire_funnel"] = Family(
         "credit_hire_funnel",
-        fpm & naf & _c(F.col("service_type") == "CREDIT HIRE"),
+        fpm & _c(F.col("service_type") == "CREDIT HIRE"),
+        "not_at_fault",
         (*hire_stages, _stage("REPUDIATED")),
     )
     out["hire_supplier_funnel"] = Family(
         "hire_supplier_funnel",
-        fpm & naf & _c(F.col("service_type").isin("HIRE CAR", "CREDIT HIRE")),
+        fpm & _c(F.col("service_type").isin("HIRE CAR", "CREDIT HIRE")),
+        "not_at_fault",
         (total, *(_stage(s) for s in ("ASSIGNED", "ACCEPTED", "REFUSED", "COMPLETE", "CANCELLED"))),
         ("supplier", "hire_kind"),
     )
-
     solicitor = fpm & _c(F.col("service_type") == "SOLICITORS")
     sol = solicitor & _c(F.col("component_type_code") == "GENERIC")
     rm = solicitor & _c(F.col("component_type_code") == "COM_SOLICITORS") & _c(prov == rules.recovery_manager)
     out["legal_funnel"] = Family(
         "legal_funnel",
         sol | rm,
+        "all",
         (
-            *((f"sol_{n}", sol & c) for n, c in (_stage(s) for s in ("ASSIGNED", "DEPLOYED", "ACCEPTED", "COMPLETE", "REFUSED"))),
-            *((f"rm_{n}", rm & c) for n, c in (_stage(s) for s in ("DEPLOYED", "ACCEPTED", "COMPLETE", "REFUSED"))),
+            *(Stage(f"sol_{st.name}", sol & st.cond) for st in (_stage(s) for s in ("ASSIGNED", "DEPLOYED", "ACCEPTED", "COMPLETE", "REFUSED"))),
+            *(Stage(f"rm_{st.name}", rm & st.cond) for st in (_stage(s) for s in ("DEPLOYED", "ACCEPTED", "COMPLETE", "REFUSED"))),
         ),
     )
-
-    injury = (
-        _c(F.col("job_type") == "PI")
-        & _c(F.col("contact_role").isNull() | (F.col("contact_role") == "FIRST PARTY PASSENGER"))
-        & _c(F.col("service_type") == "SOLICITORS")
-    )
     out["injury_funnel"] = Family(
         "injury_funnel",
-        injury,
+        _c(F.col("job_type") == "PI")
+        & _c(F.col("contact_role").isNull() | (F.col("contact_role") == "FIRST PARTY PASSENGER"))
+        & _c(F.col("service_type") == "SOLICITORS"),
+        "all",
         tuple(_stage(s) for s in ("ASSIGNED", "DEPLOYED", "ACCEPTED", "REFUSED", "COMPLETE")),
         ("firm",),
     )
-
-    salvage = fpm & _c(prov == rules.salvage_agent) & _c(F.col("service_type") == "SALVAGE AGENT")
     out["salvage_funnel"] = Family(
         "salvage_funnel",
-        salvage,
+        fpm & _c(prov == rules.salvage_agent) & _c(F.col("service_type") == "SALVAGE AGENT"),
+        "all",
         (total, *(_stage(s) for s in ("ASSIGNED", "DEPLOYED", "ACCEPTED", "IN PROGRESS", "COMPLETE", "REFUSED", "CANCELLED"))),
     )
     return out
@@ -256,9 +294,7 @@ def _with_keys(components: DataFrame, family: Family, rules: Rules) -> DataFrame
         # A tow belongs to every group that lists its provider: explode the
         # (small, fixed) group list per row.
         prov = F.upper(F.col("provider_name"))
-        groups = F.array(
-            *[F.when(prov.isin(*members), F.lit(g)) for g, members in tow_groups(rules)]
-        )
+        groups = F.array(*[F.when(prov.isin(*members), F.lit(g)) for g, members in tow_groups(rules)])
         return components.withColumn("provider_group", F.explode(groups)).filter(F.col("provider_group").isNotNull())
     if family.name == "hire_supplier_funnel":
         return components.withColumn("supplier", F.col("provider_name")).withColumn("hire_kind", F.col("service_type"))
@@ -269,17 +305,20 @@ def _with_keys(components: DataFrame, family: Family, rules: Rules) -> DataFrame
 
 def funnel(components: DataFrame, family: Family, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per claim (and family keys) with a member component; one
-    bigint counter per stage."""
-    members = _with_keys(components.filter(family.member), family, rules)
+    bigint counter per stage.  ``components`` carries ``liability`` and
+    ``claim_number`` of the claim."""
+    liability, number = F.col("liability"), F.col("claim_number")
+    naf = not_at_fault(liability)
+    members = _with_keys(
+        components.filter(family.component & claim_gate(family.gate, liability, number, rules)), family, rules
+    )
     return members.groupBy("claim_id", *family.keys).agg(
-        *[count_when(cond).alias(name) for name, cond in family.stages]
+        *[count_when(st.cond & naf if st.needs_not_at_fault else st.cond).alias(st.name) for st in family.stages]
     )
 
 
 def family_report(src: Tables, name: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    fam = families(rules)[name]
-    comps = service_components(src, rules, with_claim_number=(name == "at_fault_repair_funnel"))
-    return funnel(comps, fam, rules)
+    return funnel(service_components(src, rules, with_claim_number=True), families(rules)[name], rules)
 
 
 def component_status_matrix(src: Tables) -> DataFrame:
@@ -327,62 +366,107 @@ def service_progress(src: Tables) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- uptake
+# ---------------------------------------------------------------- claim counters
+
+
+def _live(kind: str) -> Column:
+    if kind == "repair":
+        return _status("ASSIGNED", "DEPLOYED", "ACCEPTED", "IN PROGRESS", "COMPLETE", "ESTIMATED", "ESTIMATE AUTHORISED")
+    return _status("ASSIGNED", "DEPLOYED", "ACCEPTED", "IN PROGRESS", "COMPLETE")
+
+
+def uptake_counters(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column, str]]:
+    """(name, component condition, claim gate) of the counters that the
+    uptake and tow-product flags read."""
+    p = _predicates(rules)
+    fpm, agreed, repair, credit = p["fpm"], p["agreed"], p["repair"], p["credit"]
+    hire = fpm & _c(F.col("service_type") == "HIRE CAR")
+    chire = fpm & _c(F.col("service_type") == "CREDIT HIRE")
+    groups = dict(tow_groups(rules))
+    tow = fpm & _c(F.col("service_type") == "RECOVERY AGENTS")
+    standard = tow & _c(p["prov"].isin(*groups["standard"]))
+    prepaid = tow & _c(p["prov"].isin(*groups["p"]))
+    scheme = fpm & _c(F.col("component_type_description") == "AT FAULT SCHEME")
+    offered = (fpm & repair) | hire | chire
+    return [
+        ("n_total", offered, "not_at_fault"),
+        ("n_agreed", offered & agreed, "not_at_fault"),
+        ("n_sub_live", fpm & repair & ~credit & _live("repair"), "not_at_fault"),
+        ("n_hire_live", hire & _live("hire"), "not_at_fault"),
+        ("n_credit_live", fpm & repair & credit & _live("repair"), "not_at_fault"),
+        ("n_chire_live", chire & _live("hire"), "not_at_fault"),
+        ("n_credit_total", fpm & repair & credit, "not_at_fault"),
+        ("n_chire_total", chire, "not_at_fault"),
+        ("n_std_total", standard, "all"),
+        ("n_std_agreed", standard & agreed, "all"),
+        ("n_pre_total", prepaid, "all"),
+        ("n_pre_agreed", prepaid & agreed, "all"),
+        ("n_scheme_total", scheme, "member_at_fault"),
+        ("n_scheme_agreed", scheme & agreed, "member_at_fault"),
+    ]
+
+
+SUMMARY_FAMILIES = (
+    "repair_network_funnel", "at_fault_repair_funnel", "subrogated_repair_funnel", "credit_repair_funnel",
+    "hire_funnel", "credit_hire_funnel", "legal_funnel", "salvage_funnel",
+)
 
 
-def _claim_counters(src: Tables, rules: Rules) -> DataFrame:
-    """Per claim, the counters the uptake and tow-product flags read."""
+def counter_specs(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column, str, bool]]:
+    """Every fixed-width claim counter: (column, component condition, claim
+    gate, also needs not-at-fault)."""
     fams = families(rules)
-    comps = service_components(src, rules, with_claim_number=True)
+    specs: list[tuple[str, Column, str, bool]] = []
+    for name in SUMMARY_FAMILIES:
+        fam = fams[name]
+        prefix = "cnt_" + name.replace("_funnel", "")
+        for st in fam.stages:
+            specs.append((f"{prefix}_{st.name}", fam.component & st.cond, fam.gate, st.needs_not_at_fault))
+    tow = fams["tow_funnel"]
     prov = F.upper(F.col("provider_name"))
-    groups = dict(tow_groups(rules))
-    standard = fams["tow_funnel"].member & _c(prov.isin(*groups["standard"]))
-    prepaid = fams["tow_funnel"].member & _c(prov.isin(*groups["p"]))
-    p = _predicates(rules)
-    agreed = p["agreed"]
-    live_repair = _status("ASSIGNED", "DEPLOYED", "ACCEPTED", "IN PROGRESS", "COMPLETE", "ESTIMATED", "ESTIMATE AUTHORISED")
-    live_hire = _status("ASSIGNED", "DEPLOYED", "ACCEPTED", "IN PROGRESS", "COMPLETE")
-    sub = fams["subrogated_repair_funnel"].member
-    credit = fams["credit_repair_funnel"].member & p["not_at_fault"]
-    repair_all = fams["repair_network_funnel"].member
-    plain = repair_all & p["managed"] & ~p["credit"]
-    hire = fams["hire_funnel"].member
-    chire = fams["credit_hire_funnel"].member
-    scheme = fams["at_fault_repair_funnel"].member
-    counters = {
-        "n_total": sub | credit | repair_all | hire | chire,
-        "n_agreed": (sub | credit | plain | hire | chire) & agreed,
-        "n_sub_live": sub & live_repair,
-        "n_hire_live": hire & live_hire,
-        "n_credit_live": credit & live_repair,
-        "n_chire_live": chire & live_hire,
-        "n_credit_total": credit,
-        "n_chire_total": chire,
-        "n_std_total": standard,
-        "n_std_agreed": standard & agreed,
-        "n_pre_total": prepaid,
-        "n_pre_agreed": prepaid & agreed,
-        "n_scheme_total": scheme,
-        "n_scheme_agreed": scheme & agreed,
-    }
-    return comps.groupBy("claim_id").agg(*[count_when(c).alias(n) for n, c in counters.items()])
+    for group, members in tow_groups(rules):
+        in_group = tow.component & _c(prov.isin(*members))
+        for st in tow.stages:
+            specs.append((f"cnt_tow_{group}_{st.name}", in_group & st.cond, "all", False))
+    specs += [(n, cond, gate, False) for n, cond, gate in uptake_counters(rules)]
+    return specs
+
+
+def component_counts(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Ungated counters per claim with a service component: one conditional
+    aggregate over the components, which never touch the claims table."""
+    comps = service_components(src, rules, with_claims=False)
+    return comps.groupBy("claim_id").agg(*[count_when(cond).alias(n) for n, cond, _, _ in counter_specs(rules)])
+
+
+def gated_counters(liability: Column, claim_number: Column, rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Apply each counter's claim gate on a frame holding the claim's
+    liability and number next to :func:`component_counts`.  A claim without
+    components keeps NULL counters; a failed gate gives 0."""
+    out = []
+    naf = not_at_fault(liability)
+    for name, _, gate, needs_naf in counter_specs(rules):
+        ok = claim_gate(gate, liability, claim_number, rules)
+        if needs_naf:
+            ok = ok & naf
+        c = F.col(name)
+        out.append(F.when(c.isNull(), F.lit(None).cast("bigint")).when(ok, c).otherwise(F.lit(0).cast("bigint")).alias(name))
+    return out
 
 
 def _flag(cond: Column) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), 1).otherwise(0).cast("int")
 
 
-def service_uptake(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Ten 0/1 flags per current claim for services offered and taken up."""
-    claims = current_claim_rows(src).select("claim_id", F.coalesce(F.col("subrogated"), F.lit(False)).alias("_sub"))
-    df = claims.join(_claim_counters(src, rules), "claim_id", "left")
+def uptake_flags(subrogated: Column, counter: Callable[[str], Column] = F.col) -> list[Column]:
+    """Ten 0/1 service uptake flags from gated counters (``counter(name)``
+    gives the gated counter column)."""
 
     def n(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0))
+        return F.coalesce(counter(c), F.lit(0))
 
-    sub = F.col("_sub")
-    return df.select(
-        "claim_id",
+    sub = F.coalesce(subrogated, F.lit(False))
+    return [
         _flag(n("n_total") > 0).alias("services_offered"),
         _flag(n("n_agreed") > 0).alias("services_accepted"),
         _flag(sub & (n("n_sub_live") > 0)).alias("subrogated_repair"),
@@ -393,41 +477,60 @@ def service_uptake(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         _flag((n("n_credit_total") > 0) | (n("n_chire_total") > 0)).alias("any_credit"),
         _flag(n("n_std_agreed") > 0).alias("standard_tow_agreed"),
         _flag(n("n_pre_agreed") > 0).alias("prepaid_tow_agreed"),
-    )
+    ]
 
 
-def tow_products(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def tow_product_flags(
+    subrogated: Column, claim_number: Column, rules: Rules = DEFAULT_RULES, counter: Callable[[str], Column] = F.col
+) -> list[Column]:
     """Offered and accepted flags for the four tow products and roll-ups."""
-    claims = current_claim_rows(src).select(
-        "claim_id",
-        F.coalesce(F.col("subrogated"), F.lit(False)).alias("_sub"),
-        _c(F.upper(F.trim("claim_number")).startswith(rules.member_prefix)).alias("_member"),
-    )
-    df = claims.join(_claim_counters(src, rules), "claim_id", "left")
 
     def n(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0))
+        return F.coalesce(counter(c), F.lit(0))
 
-    sub, member = F.col("_sub"), F.col("_member")
-    out = [F.col("claim_id")]
+    sub = F.coalesce(subrogated, F.lit(False))
+    member = _c(F.upper(F.trim(claim_number)).startswith(rules.member_prefix))
+    out = []
     for kind, std, pre, scheme in (
         ("offered", "n_std_total", "n_pre_total", "n_scheme_total"),
         ("accepted", "n_std_agreed", "n_pre_agreed", "n_scheme_agreed"),
     ):
         at_fault = member & (n(scheme) > 0) & (n(std) > 0)
         prepaid = member & (n(pre) > 0)
-        subrogated = sub & (n(std) > 0) & (n(pre) == 0)
+        subrogated_tow = sub & (n(std) > 0) & (n(pre) == 0)
         free = ~sub & (n(std) > 0) & (n(scheme) == 0)
         out += [
             _flag(at_fault).alias(f"at_fault_tow_{kind}"),
             _flag(prepaid).alias(f"prepaid_tow_{kind}"),
-            _flag(subrogated).alias(f"subrogated_tow_{kind}"),
+            _flag(subrogated_tow).alias(f"subrogated_tow_{kind}"),
             _flag(free).alias(f"free_tow_{kind}"),
-            _flag(at_fault | prepaid | subrogated | free).alias(f"any_tow_{kind}"),
+            _flag(at_fault | prepaid | subrogated_tow | free).alias(f"any_tow_{kind}"),
         ]
     out += [
         _flag(member & sub & (n("n_std_agreed") == 1)).alias("member_subrogated_tow"),
         F.when((n("n_std_total") + n("n_pre_total")) > 0, "Y").otherwise("N").alias("tow_on_claim"),
         F.when((n("n_std_agreed") + n("n_pre_agreed")) > 0, "Y").otherwise("N").alias("tow_agreed"),
     ]
-    return df.select(*out)
+    return out
+
+
+def _claims_with_counters(src: Tables, rules: Rules) -> DataFrame:
+    claims = current_claim_rows(src).select(
+        "claim_id", "subrogated", "claim_number", code("liability_decision").alias("liability")
+    )
+    df = claims.join(component_counts(src, rules), "claim_id", "left")
+    return df.select(
+        "claim_id", "subrogated", "claim_number", *gated_counters(F.col("liability"), F.col("claim_number"), rules)
+    )
+
+
+def service_uptake(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Ten 0/1 flags per current claim for services offered and taken up."""
+    return _claims_with_counters(src, rules).select("claim_id", *uptake_flags(F.col("subrogated")))
+
+
+def tow_products(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Offered and accepted flags for the four tow products and roll-ups."""
+    return _claims_with_counters(src, rules).select(
+        "claim_id", *tow_product_flags(F.col("subrogated"), F.col("claim_number"), rules)
+    )

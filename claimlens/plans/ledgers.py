@@ -107,6 +107,61 @@ def claim_profit(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return ledger.groupBy("claim_id").agg(*aggs)
 
 
+LEDGER_MEASURES = ("res", "rec", "req", "appr", "recd")
+
+
+def claim_ledger_columns(rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Output columns of :func:`claim_ledger` after ``claim_id``."""
+    buckets = [b for b, _ in rules.heads.named()] + ["other"]
+    cols = [f"{m}_{b}" for m in LEDGER_MEASURES for b in buckets] + ["appr_total"]
+    for h in ("repair", "tow", "hire"):
+        cols += [f"anticipated_{h}", f"actual_{h}"]
+    return cols
+
+
+def claim_ledger(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Reserve, payment and recovery buckets and profit per claim from one
+    stacked pass over the three ledgers (one shuffle for all of them).
+
+    A ledger the claim has no current rows in gives NULL columns, as a left
+    join of the separate reports would.
+    """
+    none = F.lit(None).cast("decimal(18,2)")
+    cols = LEDGER_MEASURES
+    res = current_reserves(src).select(
+        "claim_id", "hod_description", F.lit("res").alias("_src"),
+        F.col("reserve_amount").alias("res"), F.col("reserve_recovery_amount").alias("rec"),
+        none.alias("req"), none.alias("appr"), none.alias("recd"),
+    )
+    pay = current_payments(src).select(
+        "claim_id", "hod_description", F.lit("pay").alias("_src"), none.alias("res"), none.alias("rec"),
+        F.col("requested_amount").alias("req"), F.col("approved_amount").alias("appr"), none.alias("recd"),
+    )
+    rec = current_recoveries(src).select(
+        F.coalesce(F.col("claim_id"), F.lit(0).cast("bigint")).alias("claim_id"), "hod_description",
+        F.lit("rec").alias("_src"), none.alias("res"), none.alias("rec"), none.alias("req"), none.alias("appr"),
+        F.col("allocation_amt").alias("recd"),
+    )
+    ledger = res.unionByName(pay).unionByName(rec).withColumn("_head", code("hod_description"))
+    cat = F.col("_head")
+    aggs = bucket_sums(cat, rules.heads.named(), [(c, F.col(c)) for c in cols], other_includes={"req": ["tow"]})
+    aggs.append(F.coalesce(F.sum("appr"), F.lit(0)).cast(MONEY).alias("appr_total"))
+    for name in ("res", "pay", "rec"):
+        aggs.append(F.count(F.when(F.col("_src") == name, 1)).alias(f"_n_{name}"))
+    wide = ledger.groupBy("claim_id").agg(*aggs)
+    bucket_names = [b for b, _ in rules.heads.named()] + ["other"]
+    presence = {"res": "_n_res", "rec": "_n_res", "req": "_n_pay", "appr": "_n_pay", "recd": "_n_rec"}
+    out = [F.col("claim_id")]
+    for c in cols:
+        for b in bucket_names:
+            out.append(F.when(F.col(presence[c]) > 0, F.col(f"{c}_{b}")).alias(f"{c}_{b}"))
+    out.append(F.when(F.col("_n_pay") > 0, F.col("appr_total")).alias("appr_total"))
+    for h in ("repair", "tow", "hire"):
+        out.append((F.col(f"res_{h}") - F.col(f"rec_{h}")).cast(MONEY).alias(f"anticipated_{h}"))
+        out.append((F.col(f"recd_{h}") - F.col(f"appr_{h}")).cast(MONEY).alias(f"actual_{h}"))
+    return wide.select(*out)
+
+
 # ---------------------------------------------------------------- per job
 
 

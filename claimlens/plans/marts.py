@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from claimlens.functions.columns import code, is_current
-from claimlens.operators.relational import count_when, top_per_key
+from claimlens.functions.columns import calendar_days, code, elapsed_years, is_current, joined_text
+from claimlens.operators.relational import classify, top_per_key
 from claimlens.plans import claims as C
 from claimlens.plans import funnels as S
 from claimlens.plans import invoices as I
@@ -35,74 +35,163 @@ def _prefixed(df: DataFrame, prefix: str, key: str = "claim_id") -> DataFrame:
 # ---------------------------------------------------------------- claim summary
 
 
-def funnel_counters(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every fixed-width funnel family's counters, one row per claim with a
-    service component, computed in one conditional aggregate.
+def _version_profile(src: Tables, cols: list[str]) -> DataFrame:
+    """One grouped pass over claim versions: the present version (as a
+    struct of ``cols``), the opener and the intake completer."""
+    known = C.user_directory(src).select(F.col("user_party_id").alias("performed_by"), F.lit(True).alias("_known"))
+    cv = src.claim_versions.join(known, "performed_by", "left")
+    is_known = F.coalesce(F.col("_known"), F.lit(False))
+    return cv.groupBy("claim_id").agg(
+        F.max(F.when(is_current(), F.struct("transaction_seq", "claim_key", *cols))).alias("cur"),
+        F.min(F.when(is_known, F.struct("transaction_seq", "claim_key", "performed_by"))).alias("opener"),
+        F.min(
+            F.when(is_known & F.col("notification_date").isNotNull(), F.struct("eff_end", "transaction_seq", "claim_key", "performed_by"))
+        ).alias("completer"),
+    ).filter(F.col("cur").isNotNull())
+
+
+def _party_profile(src: Tables) -> DataFrame:
+    """Two-level pass over claim-party links: per claim and party, then per
+    claim.  Top-1 picks are maxima over structs led by their order keys."""
+    cp = src.claim_parties
+    cur, nature = is_current(), code("nature")
+    phone = F.lit(False)
+    for c in ("mobile", "daytime_phone", "evening_phone"):
+        phone = phone | F.coalesce(F.trim(F.col(c)) != "", F.lit(False))
+    role_ok = code("tp_role_description").isin("THIRD PARTY VEHICLE DRIVER", "THIRD PARTY VEHICLE OWNER")
+    tp = cur & (nature == "THIRD_PARTY")
+    per_party = cp.groupBy("claim_id", "party_id").agg(
+        F.max(F.when(cur & (nature == "INSURER"), F.struct("link_key", "organisation_name"))).alias("ins"),
+        F.min(F.when(nature == "INSURER", F.struct("eff_start", "link_key", "organisation_name"))).alias("orig"),
+        F.max(
+            F.when(cur & (nature == "POLICYHOLDER"),
+                   F.struct("link_key", "title", "forename", "surname", "email", "mobile", "postcode", "dob"))
+        ).alias("ph"),
+        F.max(
+            F.when(cur & F.col("vehicle_id").isNotNull() & (nature != "THIRD_PARTY"),
+                   F.struct("vehicle_id", "link_key", "registration", "vehicle_make", "vehicle_model", "repairable", "total_loss"))
+        ).alias("veh"),
+        F.max(F.when(tp, 1)).alias("_tp"),
+        F.max(F.when(tp & role_ok & phone, 1)).alias("_tpc"),
+    )
+    return per_party.groupBy("claim_id").agg(
+        F.max("ins").alias("ins"), F.min("orig").alias("orig"), F.max("ph").alias("ph"), F.max("veh").alias("veh"),
+        F.count("_tp").alias("_tp_n"), F.count("_tpc").alias("_tpc_n"),
+    )
 
-    Per-supplier and per-firm breakdowns stay in their long-format reports
-    (hire suppliers, injury firms), whose width depends on the data.
-    """
-    fams = S.families(rules)
-    comps = S.service_components(src, rules, with_claim_number=True)
-    prov = F.upper(F.col("provider_name"))
-    aggs: list[Column] = []
-    for name in (
-        "repair_network_funnel", "at_fault_repair_funnel", "subrogated_repair_funnel", "credit_repair_funnel",
-        "hire_funnel", "credit_hire_funnel", "legal_funnel", "salvage_funnel",
-    ):
-        fam = fams[name]
-        prefix = name.replace("_funnel", "")
-        for stage, cond in fam.stages:
-            aggs.append(count_when(fam.member & cond).alias(f"cnt_{prefix}_{stage}"))
-    tow = fams["tow_funnel"]
-    for group, members in S.tow_groups(rules):
-        in_group = tow.member & F.coalesce(prov.isin(*members), F.lit(False))
-        for stage, cond in tow.stages:
-            aggs.append(count_when(in_group & cond).alias(f"cnt_tow_{group}_{stage}"))
-    return comps.groupBy("claim_id").agg(*aggs)
+
+def _task_profile(src: Tables, rules: Rules) -> DataFrame:
+    ct = C.current_tasks(src)
+    handler = (code("transaction_type") == "COMPLETED") & code("task_name").contains(rules.intake_task_marker)
+    return ct.groupBy("claim_id").agg(
+        F.max(F.when(code("task_name").isin(*rules.intake_incomplete_tasks) & (F.col("completed_date_key") == 0), 1)).alias("_incomplete"),
+        F.max(F.when(handler, F.struct("transaction_date", "task_txn_key", "performed_by"))).alias("handler"),
+    )
+
+
+SUMMARY_CLAIM_COLUMNS = [
+    "claim_number", "external_reference", "status_code", "position_code", "transaction_date", "notification_method",
+    "notification_date", "incident_date", "incident_cause_description", "liability_decision", "tp_insurer",
+    "subrogated", "subro_reject_reason", "policy_number", "affinity_code", "closed_date", "reopened_date",
+]
 
 
 def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One wide row per current claim."""
-    cur = C.current_claim_rows(src)
-    imported = code("notification_method") == rules.import_method
-    base = cur.select(
+    """One wide row per current claim.
+
+    Built from a handful of grouped passes, each keyed by claim: claim
+    versions (present version, opener, intake completer), claim parties
+    (insurers, policyholder, own vehicle, third parties), tasks, service
+    components (every funnel counter, gated by the claim's liability after the
+    aggregate) and the three ledgers stacked.  Staff is a fixed reference
+    table and is joined by broadcast.
+    """
+    versions = _version_profile(src, SUMMARY_CLAIM_COLUMNS)
+    users = C.user_directory(src)
+
+    def user_cols(prefix: str) -> DataFrame:
+        return users.select(
+            F.col("user_party_id").alias(f"_{prefix}_id"),
+            F.col("full_username").alias(f"_{prefix}_name"),
+            F.col("team_description").alias(f"_{prefix}_team"),
+        )
+
+    df = (
+        versions.select("claim_id", "cur.*",
+                        F.col("opener.performed_by").alias("_opener_id"),
+                        F.col("completer.performed_by").alias("_completer_id"))
+        .join(_party_profile(src), "claim_id", "left")
+        .join(_task_profile(src, rules), "claim_id", "left")
+        .join(S.component_counts(src, rules), "claim_id", "left")
+        .join(L.claim_ledger(src, rules), "claim_id", "left")
+        .withColumn("_handler_id", F.col("handler.performed_by"))
+        .join(user_cols("opener"), "_opener_id", "left")
+        .join(user_cols("handler"), "_handler_id", "left")
+        .join(user_cols("completer"), "_completer_id", "left")
+    )
+    number, method = F.col("claim_number"), code("notification_method")
+    imported = F.coalesce(method == rules.import_method, F.lit(False))
+    liability = code("liability_decision")
+    has_opener = F.col("_opener_id").isNotNull()
+    creator = classify(
+        [(imported, F.coalesce(F.col("_handler_name"), F.lit("OTHER"))),
+         (has_opener, F.coalesce(F.col("_opener_name"), F.lit("OTHER")))],
+        None,
+    )
+    team = classify(
+        [(imported & code("_handler_team").isin(*rules.intake_teams), F.col("_handler_team")),
+         (has_opener, F.coalesce(F.col("_opener_team"), F.lit("OTHER")))],
+        F.col("_handler_team"),
+    )
+    state, loss_flag = C.repairability_rule(F.col("veh.repairable"), F.col("veh.total_loss"), F.col("veh").isNotNull())
+    stored_affinity = code("affinity_code")
+    pn = code("policy_number")
+    use_stored = stored_affinity.isNotNull() & (stored_affinity != "")
+    panel = F.try_element_at(C._literal_map(rules.affinity_insurers), stored_affinity)
+    derived_code = classify([(F.coalesce(pn.startswith(p), F.lit(False)), c) for p, c, _ in rules.affinity_prefixes], None)
+    derived_desc = classify([(F.coalesce(pn.startswith(p), F.lit(False)), d) for p, _, d in rules.affinity_prefixes], None)
+    names = [n for n, *_ in S.counter_specs(rules)]
+    gated = dict(zip(names, S.gated_counters(liability, number, rules)))
+    ledger_cols = L.claim_ledger_columns(rules)
+    ph = F.col("ph")
+    return df.select(
         "claim_id", "claim_key", "claim_number", "external_reference",
-        code("status_code").alias("status_code"), "position_code",
-        "transaction_date", "notification_date", "incident_date", "incident_cause_description",
-        "closed_date", "reopened_date", "policy_number",
+        code("status_code").alias("status_code"), "position_code", "transaction_date", "notification_date",
+        "incident_date", "incident_cause_description", "closed_date", "reopened_date", "policy_number",
         C.notification_method(F.col("notification_method")).alias("method"),
         F.when(imported, "YES").otherwise("NO").alias("imported"),
-        code("liability_decision").alias("liability_decision"),
-        "tp_insurer", "subrogated",
-        C.out_of_hours_rule(F.col("claim_number"), F.col("notification_date"), rules).alias("out_of_hours"),
+        F.when(imported, 1).otherwise(2).cast("int").alias("import_sort"),
+        F.coalesce(F.col("_incomplete"), F.lit(0)).cast("int").alias("intake_incomplete"),
+        liability.alias("liability_decision"), "tp_insurer", "subrogated",
+        *[F.when(liability == v, 1).otherwise(0).cast("int").alias(n) for n, v in (("non_fault", "NONFAULT"), ("split", "SPLIT"), ("fault", "FAULT"))],
+        F.when(F.coalesce(code("tp_insurer").startswith(rules.own_brand_prefix), F.lit(False)), 1).otherwise(0).cast("int").alias("own_tp_insurer"),
+        F.when(F.col("subrogated") == F.lit(True), F.lit("N/A")).otherwise(F.col("subro_reject_reason")).alias("reject_reason"),
+        panel.alias("panel_insurer"),
+        F.when(use_stored, stored_affinity).otherwise(derived_code).alias("affinity_code"),
+        F.when(use_stored, panel).otherwise(derived_desc).alias("affinity_description"),
+        C.workstream_rule(number, F.col("policy_number"), F.col("ins.organisation_name"), rules).alias("workstream"),
+        F.col("orig.organisation_name").alias("original_insurer"),
+        creator.alias("creator"), team.alias("creator_team"),
+        F.col("_completer_id").alias("completer_id"), F.col("_completer_name").alias("completer"),
+        F.col("_completer_team").alias("completer_team"),
+        F.nullif(F.col("_tp_n"), F.lit(0)).cast("bigint").alias("tp_count"),
+        F.nullif(F.col("_tpc_n"), F.lit(0)).cast("bigint").alias("tp_contactable"),
+        joined_text([ph["title"], ph["forename"], ph["surname"]]).alias("policyholder_name"),
+        ph["email"].alias("policyholder_email"), ph["mobile"].alias("policyholder_mobile"),
+        ph["postcode"].alias("policyholder_postcode"),
+        elapsed_years(ph["dob"], F.lit(as_of).cast("timestamp_ntz")).alias("policyholder_age"),
+        calendar_days("incident_date", "notification_date").cast("int").alias("days_to_notify"),
+        F.col("veh.vehicle_id").alias("vehicle_id"), F.col("veh.registration").alias("registration"),
+        F.col("veh.vehicle_make").alias("vehicle_make"), F.col("veh.vehicle_model").alias("vehicle_model"),
+        state.alias("repairability"), loss_flag.alias("total_loss_flag"),
+        C.prestige_rule(F.col("veh.vehicle_make"), F.col("veh.vehicle_model"), rules).alias("prestige"),
+        C.out_of_hours_rule(number, F.col("notification_date"), rules).alias("out_of_hours"),
         *C.period_flag_columns(F.col("notification_date"), as_of, rules),
+        *S.uptake_flags(F.col("subrogated"), gated.__getitem__),
+        *S.tow_product_flags(F.col("subrogated"), number, rules, gated.__getitem__),
+        *[gated[n] for n in names if n.startswith("cnt_")],
+        *ledger_cols,
     )
-    liab = C.liability_flags(src, rules)
-    parts = [
-        C.claim_affinity(src, rules),
-        C.claim_workstream(src, rules),
-        C.original_insurer(src),
-        C.intake_incomplete(src, rules),
-        C.claim_creator(src, rules),
-        C.intake_completer(src).drop("session_end"),
-        C.third_party_counts(src),
-        liab.select("claim_id", *[c for c in liab.columns if c not in ("claim_id",)]),
-        _prefixed(C.policyholder_profile(src, as_of), "policyholder_"),
-        C.insured_vehicle(src).drop("repairable", "total_loss"),
-        C.repairability(src),
-        C.prestige_vehicle(src, rules).select("claim_id", "prestige"),
-        S.service_uptake(src, rules),
-        S.tow_products(src, rules),
-        funnel_counters(src, rules),
-        L.reserves_by_head(src, rules),
-        L.payments_by_head(src, rules),
-        L.claim_profit(src, rules),
-    ]
-    df = base
-    for p in parts:
-        df = df.join(p, "claim_id", "left")
-    return df
 
 
 # ---------------------------------------------------------------- deployments
