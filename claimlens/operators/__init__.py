@@ -1,6 +1,7 @@
 """Generic DataFrame operators used by the claims plans."""
 
 from claimlens.operators.relational import (
+    apply_overrides,
     attach_aggregate,
     bucket_sums,
     classify,
@@ -13,6 +14,7 @@ from claimlens.operators.relational import (
 )
 
 __all__ = [
+    "apply_overrides",
     "attach_aggregate",
     "bucket_sums",
     "classify",

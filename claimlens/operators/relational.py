@@ -98,6 +98,37 @@ def bucket_sums(
     return out
 
 
+def apply_overrides(
+    df: DataFrame,
+    key: str,
+    patches: dict[object, dict[str, object]] | None = None,
+    exclusions: Iterable[object] = (),
+) -> DataFrame:
+    """Correct individual records by id and drop excluded ones.
+
+    ``patches`` maps a key value to replacement column values; ``exclusions``
+    lists key values to drop.  Both are small, configuration-sized lists, so
+    they are applied as literal expressions inside the projection and filter
+    (no join, no shuffle).
+    """
+    excluded = list(exclusions)
+    if excluded:
+        df = df.filter(~F.coalesce(F.col(key).isin(*excluded), F.lit(False)))
+    if patches:
+        columns = sorted({c for values in patches.values() for c in values})
+        replaced = {}
+        for c in columns:
+            expr = None
+            for k, values in patches.items():
+                if c in values:
+                    cond = F.col(key) == F.lit(k)
+                    v = F.lit(values[c]).cast(df.schema[c].dataType)
+                    expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+            replaced[c] = expr.otherwise(F.col(c))
+        df = df.withColumns(replaced)
+    return df
+
+
 def count_when(cond: Column) -> Column:
     """Number of rows where ``cond`` is true, as bigint (0 for none)."""
     return F.count(F.when(cond, F.lit(1)))

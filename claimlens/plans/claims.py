@@ -177,20 +177,23 @@ def workstream_rule(claim_number: Column, policy_number: Column, insurer: Column
     )
 
 
-def finance_workstream(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    claims = current_claim_rows(src).select("claim_id", "claim_number")
-    df = claims.join(current_insurer(src), "claim_id", "left")
-    cn = code("claim_number")
+def finance_workstream_rule(claim_number: Column, insurer: Column, rules: Rules) -> Column:
+    cn = code(claim_number)
     override = F.try_element_at(_literal_map(rules.finance_overrides), cn)
-    rule = classify(
+    return classify(
         [
             (override.isNotNull(), override),
-            (cn.startswith(rules.insured_prefix) & _own_brand(F.col("insurer"), rules), "OWN"),
-            (cn.startswith(rules.insured_prefix) & F.col("insurer").isNotNull(), "PANEL"),
+            (cn.startswith(rules.insured_prefix) & _own_brand(insurer, rules), "OWN"),
+            (cn.startswith(rules.insured_prefix) & insurer.isNotNull(), "PANEL"),
         ],
         "MEMBER",
     )
-    return df.select("claim_id", rule.alias("finance_workstream"))
+
+
+def finance_workstream(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    claims = current_claim_rows(src).select("claim_id", "claim_number")
+    df = claims.join(current_insurer(src), "claim_id", "left")
+    return df.select("claim_id", finance_workstream_rule(F.col("claim_number"), F.col("insurer"), rules).alias("finance_workstream"))
 
 
 # ---------------------------------------------------------------- parties

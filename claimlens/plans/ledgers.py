@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
@@ -321,11 +321,18 @@ def signed_payments(src: Tables) -> DataFrame:
 
 def payment_deductions(src: Tables) -> DataFrame:
     """Allocations of the payment summed, less its largest header total, on
-    each of its current rows."""
-    w = Window.partitionBy("claim_id", "payment_id")
-    return current_payments(src).select(
-        "payment_line_key", "claim_id", "payment_id",
-        (F.sum("allocation_amount").over(w) - F.max("payment_total").over(w)).cast(MONEY).alias("deduction"),
+    each of its current rows.
+
+    The payment totals are aggregated first (partial sums before the
+    shuffle) and joined back, so a payment with very many allocations does
+    not gather all its rows into one task.
+    """
+    pay = current_payments(src)
+    totals = pay.groupBy("claim_id", "payment_id").agg(
+        (F.sum("allocation_amount") - F.max("payment_total")).cast(MONEY).alias("deduction")
+    )
+    return pay.select("payment_line_key", "claim_id", "payment_id").join(totals, ["claim_id", "payment_id"], "left").select(
+        "payment_line_key", "claim_id", "payment_id", "deduction"
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from claimlens.functions.columns import code
 from claimlens.operators.relational import classify
-from claimlens.plans.claims import current_claim_rows, finance_workstream
+from claimlens.plans.marts import claim_profile
 from claimlens.plans.funnels import service_progress
 from claimlens.plans.invoices import invoice_demands, invoice_positions
 from claimlens.plans.ledgers import job_financials
@@ -116,16 +116,12 @@ def margin_inputs(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per first-party motor job: ledger, claim state, invoice positions and
     service progress, all joined on claim."""
     fin = job_financials(src, rules)
-    claims = current_claim_rows(src).select(
-        "claim_id", "claim_number", "position_code",
-        code("status_code").alias("status_code"),
-        code("liability_decision").alias("liability_decision"),
-        F.coalesce(F.col("subrogated"), F.lit(False)).alias("subrogated"),
-        "notification_date",
+    claims = claim_profile(src, rules=rules, with_people=False).select(
+        "claim_id", "claim_number", "position_code", "status_code", "liability_decision",
+        F.coalesce(F.col("subrogated"), F.lit(False)).alias("subrogated"), "finance_workstream", "notification_date",
     )
     return (
         fin.join(claims, "claim_id", "inner")
-        .join(finance_workstream(src, rules), "claim_id", "left")
         .join(claim_positions(src), "claim_id", "left")
         .join(service_progress(src), "claim_id", "left")
         .fillna(0, subset=[f"{s}_invoices" for s in SLICES])

@@ -96,15 +96,21 @@ SUMMARY_CLAIM_COLUMNS = [
 ]
 
 
-def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One wide row per current claim.
-
-    Built from a handful of grouped passes, each keyed by claim: claim
-    versions (present version, opener, intake completer), claim parties
-    (insurers, policyholder, own vehicle, third parties), tasks, service
-    components (every funnel counter, gated by the claim's liability after the
-    aggregate) and the three ledgers stacked.  Staff is a fixed reference
-    table and is joined by broadcast.
+def claim_profile(
+    src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, with_people: bool = True
+) -> DataFrame:
+    """One row per current claim with its attributes: state and dates,
+    intake, liability flags, affinity, workstreams, insurers, creator and
+    intake completer, third parties, policyholder, own vehicle and timing
+    flags.
+
+    Built from three grouped passes keyed by claim — claim versions (present
+    version, opener, intake completer), claim parties (insurers, policyholder,
+    own vehicle, third parties) and tasks — with staff, a fixed reference
+    table, joined by broadcast.  Marts select the columns they need; Spark
+    prunes the rest from the aggregates.  ``with_people=False`` leaves out
+    the task pass and the user lookups (creator, team, intake completer) for
+    marts that need only the claim's state and line of business.
     """
     versions = _version_profile(src, SUMMARY_CLAIM_COLUMNS)
     users = C.user_directory(src)
@@ -116,19 +122,25 @@ def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules
             F.col("team_description").alias(f"_{prefix}_team"),
         )
 
-    df = (
-        versions.select("claim_id", "cur.*",
-                        F.col("opener.performed_by").alias("_opener_id"),
-                        F.col("completer.performed_by").alias("_completer_id"))
-        .join(_party_profile(src), "claim_id", "left")
-        .join(_task_profile(src, rules), "claim_id", "left")
-        .join(S.component_counts(src, rules), "claim_id", "left")
-        .join(L.claim_ledger(src, rules), "claim_id", "left")
-        .withColumn("_handler_id", F.col("handler.performed_by"))
-        .join(user_cols("opener"), "_opener_id", "left")
-        .join(user_cols("handler"), "_handler_id", "left")
-        .join(user_cols("completer"), "_completer_id", "left")
-    )
+    df = versions.select(
+        "claim_id", "cur.*",
+        F.col("opener.performed_by").alias("_opener_id"),
+        F.col("completer.performed_by").alias("_completer_id"),
+    ).join(_party_profile(src), "claim_id", "left")
+    if with_people:
+        df = (
+            df.join(_task_profile(src, rules), "claim_id", "left")
+            .withColumn("_handler_id", F.col("handler.performed_by"))
+            .join(user_cols("opener"), "_opener_id", "left")
+            .join(user_cols("handler"), "_handler_id", "left")
+            .join(user_cols("completer"), "_completer_id", "left")
+        )
+    else:
+        df = df.select(
+            "*",
+            F.lit(None).cast("int").alias("_incomplete"),
+            *[F.lit(None).cast("string").alias(f"_{p}_{k}") for p in ("opener", "handler", "completer") for k in ("name", "team")],
+        )
     number, method = F.col("claim_number"), code("notification_method")
     imported = F.coalesce(method == rules.import_method, F.lit(False))
     liability = code("liability_decision")
@@ -150,9 +162,7 @@ def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules
     panel = F.try_element_at(C._literal_map(rules.affinity_insurers), stored_affinity)
     derived_code = classify([(F.coalesce(pn.startswith(p), F.lit(False)), c) for p, c, _ in rules.affinity_prefixes], None)
     derived_desc = classify([(F.coalesce(pn.startswith(p), F.lit(False)), d) for p, _, d in rules.affinity_prefixes], None)
-    names = [n for n, *_ in S.counter_specs(rules)]
-    gated = dict(zip(names, S.gated_counters(liability, number, rules)))
-    ledger_cols = L.claim_ledger_columns(rules)
+    insurer = F.col("ins.organisation_name")
     ph = F.col("ph")
     return df.select(
         "claim_id", "claim_key", "claim_number", "external_reference",
@@ -169,7 +179,8 @@ def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules
         panel.alias("panel_insurer"),
         F.when(use_stored, stored_affinity).otherwise(derived_code).alias("affinity_code"),
         F.when(use_stored, panel).otherwise(derived_desc).alias("affinity_description"),
-        C.workstream_rule(number, F.col("policy_number"), F.col("ins.organisation_name"), rules).alias("workstream"),
+        C.workstream_rule(number, F.col("policy_number"), insurer, rules).alias("workstream"),
+        C.finance_workstream_rule(number, insurer, rules).alias("finance_workstream"),
         F.col("orig.organisation_name").alias("original_insurer"),
         creator.alias("creator"), team.alias("creator_team"),
         F.col("_completer_id").alias("completer_id"), F.col("_completer_name").alias("completer"),
@@ -187,10 +198,27 @@ def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules
         C.prestige_rule(F.col("veh.vehicle_make"), F.col("veh.vehicle_model"), rules).alias("prestige"),
         C.out_of_hours_rule(number, F.col("notification_date"), rules).alias("out_of_hours"),
         *C.period_flag_columns(F.col("notification_date"), as_of, rules),
+    )
+
+
+def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One wide row per current claim: the claim profile, uptake and tow
+    flags, every fixed-width funnel counter and the claim ledger.
+
+    Funnel counters are counted per claim from component columns alone, and
+    the claim's liability gate is applied after the aggregate; the three
+    ledgers are stacked and reduced in one aggregate.
+    """
+    profile = claim_profile(src, as_of, rules)
+    df = profile.join(S.component_counts(src, rules), "claim_id", "left").join(L.claim_ledger(src, rules), "claim_id", "left")
+    names = [n for n, *_ in S.counter_specs(rules)]
+    gated = dict(zip(names, S.gated_counters(F.col("liability_decision"), F.col("claim_number"), rules)))
+    return df.select(
+        *profile.columns,
         *S.uptake_flags(F.col("subrogated"), gated.__getitem__),
-        *S.tow_product_flags(F.col("subrogated"), number, rules, gated.__getitem__),
+        *S.tow_product_flags(F.col("subrogated"), F.col("claim_number"), rules, gated.__getitem__),
         *[gated[n] for n in names if n.startswith("cnt_")],
-        *ledger_cols,
+        *L.claim_ledger_columns(rules),
     )
 
 
@@ -210,49 +238,48 @@ def linked_claims(src: Tables) -> DataFrame:
 
 def deployments(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per current component with its claim, provider, status,
-    routing, milestones, actors and hire vehicle."""
-    comps = S.current_components(src).select(
-        "job_component_id", "claim_id", "job_id", "serviceprovider_key",
+    routing, milestones, actors and hire vehicle.
+
+    Component columns come from one pass over the current rows (providers
+    broadcast); deployer and date added from one grouped pass over the
+    history, which shares the components' partitioning by component id; claim
+    columns from the shared claim profile.
+    """
+    comps = D.components_with_provider(src)
+    reg, cat = D.hire_vehicle_columns()
+    base = comps.select(
+        "claim_id", "job_component_id", "job_id",
         code("job_type").alias("job_type"), code("job_party_type").alias("job_party_type"),
         code("component_type_code").alias("component_type_code"),
         code("status_description").alias("status"), code("tracking_only").alias("tracking_only"),
         code("contact_role").alias("contact_role"), "transaction_date",
+        "provider_party_id", "network_approved", "provider_postcode", "provider_name", "service_type",
+        D.repairer_team_rule(rules).alias("repairer_team"),
+        *D.timeline_columns(rules),
+        D.refuser_column(),
+        reg, cat,
     )
-    prov = src.providers.select(
-        "serviceprovider_key", F.col("serviceprovider_party_id").alias("provider_party_id"),
-        code("network_approved").alias("network_approved"), F.col("postcode").alias("provider_postcode"),
-    )
-    team = D.repairer_team(src, rules).select("job_component_id", "provider_name", "service_type", "repairer_team")
-    timeline = D.service_timeline(src, rules).drop("claim_id")
-    actors = D.deployment_actors(src)
-    hire = D.hire_vehicles(src).select(
-        "job_component_id", F.col("registration").alias("hire_registration"), "hire_category"
-    )
-    claims = C.current_claim_rows(src).select(
-        "claim_id", "claim_number", code("status_code").alias("claim_status"),
-        code("liability_decision").alias("liability_decision"), "notification_date",
+    claims = claim_profile(src, as_of, rules).select(
+        "claim_id", "claim_number", F.col("status_code").alias("claim_status"), "liability_decision",
+        "notification_date", "workstream", "creator", "creator_team",
+        F.col("registration").alias("insured_registration"), "vehicle_make", "vehicle_model", "policyholder_name",
     )
-    linked = linked_claims(src)
-    veh = C.own_vehicle(src).select(
-        "claim_id", F.col("registration").alias("insured_registration"),
-        "vehicle_make", "vehicle_model",
-    )
-    ph = C.policyholder_profile(src, as_of).select("claim_id", F.col("name").alias("policyholder_name"))
     df = (
-        comps.join(prov, "serviceprovider_key", "left")
-        .join(team, "job_component_id", "left")
-        .join(timeline, "job_component_id", "left")
-        .join(actors, "job_component_id", "left")
-        .join(hire, "job_component_id", "left")
+        base.join(D.component_history(src), "job_component_id", "left")
+        .join(D._names(src, "deployer_id", "deployer"), "deployer_id", "left")
+        .join(D._names(src, "refuser_id", "refuser"), "refuser_id", "left")
         .join(claims, "claim_id", "left")
-        .join(C.claim_workstream(src, rules), "claim_id", "left")
-        .join(C.claim_creator(src, rules), "claim_id", "left")
-        .join(veh, "claim_id", "left")
-        .join(ph, "claim_id", "left")
-        .join(linked, code("claim_number") == F.col("_ref"), "left")
-        .drop("_ref", "serviceprovider_key")
+        .join(linked_claims(src), code("claim_number") == F.col("_ref"), "left")
+    )
+    return df.select(
+        "claim_id", "job_component_id", "job_id", "job_type", "job_party_type", "component_type_code", "status",
+        "tracking_only", "contact_role", "transaction_date", "provider_party_id", "network_approved",
+        "provider_postcode", "provider_name", "service_type", "repairer_team", "service_label", "deployed",
+        "accepted", "work_started", "completed", "refused", "repair_days", "hire_days", "deployer_id", "deployer",
+        "date_added", "refuser_id", "refuser", "hire_registration", "hire_category", "claim_number",
+        "claim_status", "liability_decision", "notification_date", "workstream", "creator", "creator_team",
+        "insured_registration", "vehicle_make", "vehicle_model", "policyholder_name", "linked_claim_number",
     )
-    return df
 
 
 # ---------------------------------------------------------------- payments
@@ -277,8 +304,8 @@ def payments_report(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .select("invoice_id", "job_component_id")
         .distinct()
     )
-    claims = C.current_claim_rows(src).select("claim_id", "claim_number")
-    df = (
+    claims = claim_profile(src, rules=rules, with_people=False).select("claim_id", "claim_number", "workstream")
+    return (
         pay.select(
             "payment_line_key", "payment_id", "claim_id", "job_id", "invoice_id", "hod_id", "hod_description",
             "status_description", "payee_party_id", "requested_by", "approved_by", "payment_total",
@@ -286,7 +313,6 @@ def payments_report(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
             "issued_date", "payment_method", "payee_reference",
         )
         .join(claims, "claim_id", "inner")
-        .join(C.claim_workstream(src, rules), "claim_id", "left")
         .join(signed, "payment_line_key", "left")
         .join(ded, "payment_line_key", "left")
         .join(payee, "payment_line_key", "left")
@@ -294,7 +320,6 @@ def payments_report(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .join(appr, "approved_by", "left")
         .join(components, "invoice_id", "left")
     )
-    return df
 
 
 # ---------------------------------------------------------------- invoices
@@ -380,10 +405,9 @@ def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         )
     )
     stacked = inv.unionByName(neg)
-    claims = C.current_claim_rows(src).select("claim_id", "claim_number", "tp_insurer")
+    claims = claim_profile(src, rules=rules, with_people=False).select("claim_id", "claim_number", "tp_insurer", "workstream")
     return (
         stacked.join(claims, "claim_id", "inner")
-        .join(C.claim_workstream(src, rules), "claim_id", "left")
         .join(I.recovery_contacts(src), "claim_id", "left")
         .withColumn("debtor", F.coalesce(F.col("debtor"), F.col("tp_insurer")))
     )

@@ -39,52 +39,52 @@ def _names(src: Tables, key: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- components
 
 
-def repairer_team(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Route each current component's provider to a repair handling team.
-
-    Listed repairers go to their team; unlisted repairers outside the approved
-    network go to the unlisted team; other repairers, and providers with no
-    service type, are OTHER; components of other services get NULL.
-    """
-    comp = current_components(src).select("job_component_id", "claim_id", "serviceprovider_key")
+def components_with_provider(src: Tables) -> DataFrame:
+    """Each component's current row with its provider version (any version,
+    left join: the provider table is a fixed reference table and is
+    broadcast)."""
     prov = src.providers.select(
         "serviceprovider_key",
+        F.lit(True).alias("_has_provider"),
         F.trim("company_name").alias("provider_name"),
         code("service_type").alias("service_type"),
         code("network_approved").alias("network_approved"),
+        F.col("serviceprovider_party_id").alias("provider_party_id"),
+        F.col("postcode").alias("provider_postcode"),
     )
+    return current_components(src).join(prov, "serviceprovider_key", "left")
+
+
+def repairer_team_rule(rules: Rules = DEFAULT_RULES) -> Column:
+    """Listed repairers go to their team; unlisted repairers outside the
+    approved network go to the unlisted team; other repairers, and providers
+    with no service type, are OTHER; other services get NULL; no provider
+    gives NULL."""
     items: list[Column] = []
     for name, team in rules.repairer_teams.items():
         items += [F.lit(name.upper()), F.lit(team)]
     team_map = F.create_map(*items) if items else F.create_map().cast("map<string,string>")
     listed = F.try_element_at(team_map, F.upper(F.col("provider_name")))
     st = F.col("service_type")
-    team = classify(
+    return classify(
         [
+            (F.col("_has_provider").isNull(), None),
             (st.isNotNull() & (st != "REPAIRER"), None),
             (listed.isNotNull(), listed),
             ((st == "REPAIRER") & (F.col("network_approved") == "NO"), rules.unlisted_team),
         ],
         "OTHER",
     )
-    return comp.join(prov, "serviceprovider_key", "inner").select(
-        "job_component_id", "claim_id", "provider_name", "service_type", team.alias("repairer_team")
-    )
 
 
-def service_timeline(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    comp = current_components(src)
-    prov = src.providers.select("serviceprovider_key", F.upper(F.trim("company_name")).alias("_prov"))
-    df = comp.join(prov, "serviceprovider_key", "left")
+def timeline_columns(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Service label, milestone dates and repair or hire duration in days."""
     ctype = code("component_type_code")
     repair = ctype == "MOTOR_REPAIR"
-    label = F.when(
-        repair & F.coalesce(F.col("_prov").isin(*rules.credit_repair_providers), F.lit(False)), F.lit("CREDIT REPAIR")
-    ).otherwise(code("component_type_description"))
+    credit = F.coalesce(F.upper(F.col("provider_name")).isin(*rules.credit_repair_providers), F.lit(False))
+    label = F.when(repair & credit, F.lit("CREDIT REPAIR")).otherwise(code("component_type_description"))
     span = calendar_days("work_started_date", "completed_date").cast("int")
-    return df.select(
-        "job_component_id",
-        "claim_id",
+    return [
         label.alias("service_label"),
         F.to_date("deployed_date").alias("deployed"),
         F.to_date("accepted_date").alias("accepted"),
@@ -93,32 +93,56 @@ def service_timeline(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.to_date("refused_date").alias("refused"),
         F.when(repair, span).alias("repair_days"),
         F.when(ctype == "HIRE", span).alias("hire_days"),
-    )
+    ]
 
 
-def deployment_actors(src: Tables) -> DataFrame:
-    """Deployer (performer of the earliest transaction, known user or not),
-    date added (first transaction key) and refuser of each current component.
+def hire_vehicle_columns() -> list[Column]:
+    """Registration (upper case, spaces removed) and category of a hire
+    component's vehicle; NULL for other components or a blank registration."""
+    reg = F.col("hire_vehicle_reg")
+    has = (code("component_type_code") == "HIRE") & reg.isNotNull() & (F.trim(reg) != "")
+    return [
+        F.when(has, F.upper(F.regexp_replace(reg, " ", ""))).alias("hire_registration"),
+        F.when(has, F.col("hire_category")).alias("hire_category"),
+    ]
 
-    Both picks come from one grouped pass over the full history: ``min`` over
-    a struct takes the first row under the struct's field order.
-    """
+
+def refuser_column() -> Column:
+    return F.when(F.col("refused_date").isNotNull(), F.col("performed_by")).alias("refuser_id")
+
+
+def component_history(src: Tables) -> DataFrame:
+    """Deployer (performer of the earliest transaction, known user or not) and
+    date added (first transaction key) from one grouped pass over the full
+    history: ``min`` over a struct takes the first row in the struct's order."""
     history = src.job_components.groupBy("job_component_id").agg(
         F.min(F.struct("transaction_seq", "component_txn_key", "performed_by")).alias("_first"),
         F.min(F.struct("component_txn_key", "transaction_date")).alias("_added"),
     )
-    cur = current_components(src).select(
+    return history.select(
         "job_component_id",
-        F.when(F.col("refused_date").isNotNull(), F.col("performed_by")).alias("refuser_id"),
+        F.col("_first.performed_by").alias("deployer_id"),
+        F.col("_added.transaction_date").alias("date_added"),
+    )
+
+
+def repairer_team(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Route each current component with a provider to a handling team."""
+    return components_with_provider(src).filter(F.col("_has_provider")).select(
+        "job_component_id", "claim_id", "provider_name", "service_type", repairer_team_rule(rules).alias("repairer_team")
     )
+
+
+def service_timeline(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return components_with_provider(src).select("job_component_id", "claim_id", *timeline_columns(rules))
+
+
+def deployment_actors(src: Tables) -> DataFrame:
+    """Deployer, date added and refuser of each current component."""
     df = (
-        cur.join(history, "job_component_id", "left")
-        .select(
-            "job_component_id",
-            F.col("_first.performed_by").alias("deployer_id"),
-            F.col("_added.transaction_date").alias("date_added"),
-            "refuser_id",
-        )
+        current_components(src)
+        .select("job_component_id", refuser_column())
+        .join(component_history(src), "job_component_id", "left")
         .join(_names(src, "deployer_id", "deployer"), "deployer_id", "left")
         .join(_names(src, "refuser_id", "refuser"), "refuser_id", "left")
     )
@@ -126,15 +150,11 @@ def deployment_actors(src: Tables) -> DataFrame:
 
 
 def hire_vehicles(src: Tables) -> DataFrame:
-    reg = F.col("hire_vehicle_reg")
-    comp = current_components(src).filter(
-        (code("component_type_code") == "HIRE") & reg.isNotNull() & (F.trim(reg) != "")
-    )
-    return comp.select(
-        "job_component_id",
-        "claim_id",
-        F.upper(F.regexp_replace(reg, " ", "")).alias("registration"),
-        "hire_category",
+    reg, cat = hire_vehicle_columns()
+    return (
+        current_components(src)
+        .select("job_component_id", "claim_id", reg.alias("registration"), cat)
+        .filter(F.col("registration").isNotNull())
     )
 
 

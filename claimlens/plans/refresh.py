@@ -70,5 +70,6 @@ def refresh_marts(
     counts = []
     for name in names:
         df = build_mart(name, src, as_of, rules, previous if name == "margins" else None)
-        counts.append((name, storage.materialize(df, f"{root}/{name}")))
+        key = [c for c in ("claim_id",) if c in df.columns]
+        counts.append((name, storage.materialize(df, f"{root}/{name}", sort_within=key or None)))
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")

@@ -85,15 +85,25 @@ def staging_path(target: str, run: str) -> str:
     return f"{parent}/_staging/{name}-{run}"
 
 
-def materialize(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> int:
+def materialize(
+    df: DataFrame,
+    target: str,
+    fmt: str = "parquet",
+    partition_by: list[str] | None = None,
+    sort_within: list[str] | None = None,
+) -> int:
     """Write ``df`` as the new version of ``target`` and return its row count.
 
     The count is observed during the write (no second pass over the data).
+    ``sort_within`` orders rows inside each output file (no global sort), so
+    readers filtering on those columns can skip row groups.
     """
     spark = df.sparkSession
     run = run_id()
     staging = staging_path(target, run)
     obs = Observation(f"rows_{run}")
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -249,3 +249,11 @@ def test_funnel_counts_present_status_only(spark):
     assert set(rows) == {"all", "standard", "ab", "b"}
     b = rows["b"]
     assert (b["total"], b["agreed"], b["declined"], b["refused"], b["complete"], b["assigned"]) == (2, 1, 1, 1, 1, 0)
+
+
+def test_apply_overrides_patches_and_excludes(spark):
+    from claimlens.operators.relational import apply_overrides
+
+    df = spark.createDataFrame([(1, "A", 10), (2, "B", 20), (3, "C", 30)], "id bigint, code string, n int")
+    out = apply_overrides(df, "id", patches={2: {"code": "Z", "n": 99}}, exclusions=[3])
+    assert sorted(map(tuple, out.collect())) == [(1, "A", 10), (2, "Z", 99)]
