@@ -77,9 +77,10 @@ def _user_names(src: Tables, key: str, name: str) -> DataFrame:
     return user_directory(src).select(F.col("user_party_id").alias(key), F.col("full_username").alias(name))
 
 
-def invoice_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Recovery demands raised by authorised sale invoices in the outlay
-    categories, on current claims, raised by a known user."""
+def demand_lines(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Current, effective lines of authorised sale invoices in the outlay
+    categories, on current claims, raised by a known user, with the raiser's
+    name and every column the demand reports read."""
     lines = current_lines(src).filter(
         (F.col("line_effective") == F.lit(True))
         & (code("ledger_type") == "SALE")
@@ -89,20 +90,29 @@ def invoice_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     claims = current_claim_rows(src).select("claim_id")
     users = _user_names(src, "performed_by", "raised_by")
-    df = lines.join(claims, "claim_id", "left_semi").join(users, "performed_by", "inner")
-    return df.select(
-        "invoice_line_key",
-        "claim_id",
-        "invoice_id",
-        "invoice_number",
+    return lines.join(claims, "claim_id", "left_semi").join(users, "performed_by", "inner")
+
+
+def demand_columns() -> list[Column]:
+    return [
+        F.col("invoice_line_key"),
+        F.col("claim_id"),
+        F.col("invoice_id"),
+        F.col("invoice_number"),
         code("invoice_category").alias("category"),
         code("charge_type").alias("charge_type"),
-        "invoice_type",
+        F.col("invoice_type"),
         F.col("gross_amt").alias("demanded"),
         F.col("invoice_date").alias("requested_date"),
-        "raised_by",
+        F.col("raised_by"),
         F.lit("Invoice").alias("channel"),
-    )
+    ]
+
+
+def invoice_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Recovery demands raised by authorised sale invoices in the outlay
+    categories, on current claims, raised by a known user."""
+    return demand_lines(src, rules).select(*demand_columns())
 
 
 def negotiation_demands(src: Tables) -> DataFrame:
@@ -146,11 +156,8 @@ def credit_split(invoice_type: Column, reason: Column, gross: Column) -> tuple[C
 
 
 def credit_notes(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    demands = invoice_demands(src, rules).select("invoice_line_key", "invoice_type")
-    reasons = current_lines(src).select("invoice_line_key", "credit_note_reason", "gross_amt")
-    df = demands.join(reasons, "invoice_line_key", "inner")
     error, abandoned, cleansed = credit_split(F.col("invoice_type"), F.col("credit_note_reason"), F.col("gross_amt"))
-    return df.select(
+    return demand_lines(src, rules).select(
         "invoice_line_key", error.alias("error_amt"), abandoned.alias("abandoned_amt"), cleansed.alias("cleansed_amt")
     )
 

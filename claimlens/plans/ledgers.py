@@ -34,9 +34,17 @@ def current_payments(src: Tables) -> DataFrame:
     return src.payments.filter(is_current())
 
 
-def current_recoveries(src: Tables) -> DataFrame:
-    """Current recovery allocations; copies of one allocation count once."""
-    return src.recoveries.filter(is_current()).dropDuplicates(["recovery_line_key"])
+def current_recoveries(src: Tables, condition: Column | None = None) -> DataFrame:
+    """Current recovery allocations (optionally only those meeting
+    ``condition``); copies of one allocation count once.
+
+    Copies are identical rows, so filtering before removing them gives the
+    same rows and lets the filter reach the Parquet scan.
+    """
+    rec = src.recoveries.filter(is_current())
+    if condition is not None:
+        rec = rec.filter(condition)
+    return rec.dropDuplicates(["recovery_line_key"])
 
 
 # ---------------------------------------------------------------- heads per claim
@@ -189,8 +197,8 @@ def job_ledger(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "claim_id", "job_id", "hod_id", none.alias("pr"), none.alias("rr"),
         F.col("allocation_amount").alias("pp"), none.alias("rp"), no_ts.alias("banked"),
     )
-    rec = current_recoveries(src).filter(
-        (F.col("financial_status_key") == rules.banked_status_key) & (F.col("include_in_total") == F.lit(True))
+    rec = current_recoveries(
+        src, (F.col("financial_status_key") == rules.banked_status_key) & (F.col("include_in_total") == F.lit(True))
     ).select(
         "claim_id", "job_id", "hod_id", none.alias("pr"), none.alias("rr"), none.alias("pp"),
         F.col("allocation_amt").alias("rp"), F.col("banked_date").alias("banked"),

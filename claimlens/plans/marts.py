@@ -383,12 +383,19 @@ def invoice_summary(src: Tables) -> DataFrame:
 def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Invoice demands (with their credit splits) stacked by name on
     negotiation demands, with debtor, workstream and recovery contacts."""
-    inv = I.invoice_demands(src, rules)
-    credits = I.credit_notes(src, rules)
-    addressees = I.invoice_addressees(src).select("invoice_line_key", F.col("addressee").alias("debtor"))
+    error, abandoned, cleansed = I.credit_split(F.col("invoice_type"), F.col("credit_note_reason"), F.col("gross_amt"))
+    party = top_per_key(C.current_links(src), ["party_id"], [F.col("link_key").desc()]).select(
+        F.col("party_id").alias("invoice_to_party_id"),
+        I.addressee_name(
+            F.col("partytype_code"), F.col("organisation_name"), F.col("companyname"), F.col("forename"), F.col("surname")
+        ).alias("debtor"),
+    )
     inv = (
-        inv.join(credits, "invoice_line_key", "left")
-        .join(addressees, "invoice_line_key", "left")
+        I.demand_lines(src, rules)
+        .select(*I.demand_columns(), error.alias("error_amt"), abandoned.alias("abandoned_amt"),
+                cleansed.alias("cleansed_amt"), "invoice_to_party_id")
+        .join(party, "invoice_to_party_id", "left")
+        .drop("invoice_to_party_id")
         .withColumn("negotiation_id", F.lit(None).cast("bigint"))
     )
     zero = F.lit(0).cast("decimal(18,2)")
