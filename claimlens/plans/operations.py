@@ -173,7 +173,7 @@ def complaints_report(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
     not_eod = F.coalesce(reason != "EOD", F.lit(True))
     informal_reason = F.coalesce(~reason.isin("EOD", "FEEDBACK"), F.lit(True))
     df = cur.join(_claim_numbers(src), "claim_id", "left")
-    df = number_within(df, ["claim_id"], [F.col("complaint_id").asc()], "complaint_seq")
+    df = number_within(df, ["claim_id"], ["complaint_id"], "complaint_seq")
     return df.select(
         "complaint_id",
         "claim_id",
@@ -239,7 +239,7 @@ def _parties_on_current_claims(src: Tables, nature: str) -> DataFrame:
 
 
 def witnesses(src: Tables) -> DataFrame:
-    df = number_within(_parties_on_current_claims(src, "WITNESS"), ["claim_id"], [F.col("party_id").asc()], "witness_number")
+    df = number_within(_parties_on_current_claims(src, "WITNESS"), ["claim_id"], ["party_id"], "witness_number")
     return df.select(
         F.col("witness_number").cast("int"),
         "claim_id", "claim_number", "party_id", "forename", "surname", "postal_address", "postcode",
@@ -254,7 +254,7 @@ def third_parties(src: Tables) -> DataFrame:
     when that link's parent is this party, else the claim's stated insurer of
     the other side, so at most one third party per claim gets a linked insurer.
     """
-    tp = number_within(_parties_on_current_claims(src, "THIRD_PARTY"), ["claim_id"], [F.col("party_id").asc()], "tp_number")
+    tp = number_within(_parties_on_current_claims(src, "THIRD_PARTY"), ["claim_id"], ["party_id"], "tp_number")
     newest = top_per_key(
         current_links(src, "THIRD_PARTY_INSURER"),
         ["claim_id"],

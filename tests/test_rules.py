@@ -257,3 +257,17 @@ def test_apply_overrides_patches_and_excludes(spark):
     df = spark.createDataFrame([(1, "A", 10), (2, "B", 20), (3, "C", 30)], "id bigint, code string, n int")
     out = apply_overrides(df, "id", patches={2: {"code": "Z", "n": 99}}, exclusions=[3])
     assert sorted(map(tuple, out.collect())) == [(1, "A", 10), (2, "Z", 99)]
+
+
+def test_number_within_splits_hot_groups(spark):
+    from pyspark.sql import Window
+
+    from claimlens.operators.relational import number_within
+
+    rows = [(1, i) for i in range(200)] + [(2, i) for i in range(5)] + [(None, 7), (3, None)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").asc())))
+    got = number_within(df, ["k"], ["v"], "n", hot_rows=10, pieces=7)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    plain = number_within(df, ["k"], ["v"], "n")
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
