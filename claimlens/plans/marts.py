@@ -96,8 +96,26 @@ SUMMARY_CLAIM_COLUMNS = [
 ]
 
 
+def profile_key(as_of: dt.datetime, rules: Rules) -> tuple:
+    return ("claim_profile", as_of, id(rules))
+
+
 def claim_profile(
     src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, with_people: bool = True
+) -> DataFrame:
+    """One row per current claim with its attributes (see :func:`build_claim_profile`).
+
+    When the full profile has already been built (or written and provided by
+    a refresh run) for these tables, rules and date, it is reused.
+    """
+    key = profile_key(as_of, rules)
+    if with_people or key in src._derived:
+        return src.derived(key, lambda: build_claim_profile(src, as_of, rules, True))
+    return build_claim_profile(src, as_of, rules, False)
+
+
+def build_claim_profile(
+    src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, with_people: bool = True
 ) -> DataFrame:
     """One row per current claim with its attributes: state and dates,
     intake, liability flags, affinity, workstreams, insurers, creator and

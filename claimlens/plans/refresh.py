@@ -67,9 +67,18 @@ def refresh_marts(
     previous = None
     if storage.exists(spark, f"{root}/margins"):
         previous = spark.read.parquet(f"{root}/margins")
+    # The claim profile feeds five marts: build it once, write it, and let
+    # the marts read the written copy (this also cuts their lineage).
+    profile_path = f"{root}/_work/claim_profile-{storage.run_id()}"
+    storage.materialize(marts.claim_profile(src, as_of, rules), profile_path, sort_within=["claim_id"])
+    src.provide(marts.profile_key(as_of, rules), spark.read.parquet(profile_path))
     counts = []
     for name in names:
         df = build_mart(name, src, as_of, rules, previous if name == "margins" else None)
         key = [c for c in ("claim_id",) if c in df.columns]
-        counts.append((name, storage.materialize(df, f"{root}/{name}", sort_within=key or None)))
+        target = f"{root}/{name}"
+        counts.append((name, storage.materialize(df, target, sort_within=key or None)))
+        if name == "job_financials":
+            # Margins are built on the job financials just written.
+            src.provide(("job_financials", id(rules)), spark.read.parquet(target))
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")

@@ -164,6 +164,7 @@ class Tables:
         self.root = root
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._derived: dict[tuple, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
@@ -174,6 +175,19 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.root, name, self.fmt)
         return self._frames[name]
 
+    def derived(self, key: tuple, build) -> DataFrame:
+        """A frame derived from these tables, built once per key.
+
+        A job that writes a derived frame (to cut its lineage and share it
+        between reports) registers the read-back copy with :meth:`provide`.
+        """
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
+    def provide(self, key: tuple, df: DataFrame) -> None:
+        self._derived[key] = df
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames[name] = conform(df, name)

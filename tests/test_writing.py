@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.plans import claims, operations
+from claimlens.plans import claims, margins, marts, operations
 from claimlens.plans.refresh import MART_ORDER, refresh_marts
 from claimlens.sources import landing, snapshots, storage
 from claimlens.sources.tables import RAW_TABLES, MissingColumnError, Tables, read_table
@@ -115,6 +115,13 @@ def test_refresh_writes_every_mart_and_reruns(spark, sf001, scratch_dir):
         assert spark.read.parquet(os.path.join(scratch_dir, name)).count() == n
     second = {r["mart_name"]: r["row_count"] for r in refresh_marts(src, scratch_dir).collect()}
     assert second == first
+    # Marts built on the written claim profile and job financials equal the
+    # ones built straight from the raw tables.
+    fresh = Tables(spark, sf001)
+    for name, build in (("margins", lambda t: margins.margins(t)), ("deployments", lambda t: marts.deployments(t)),
+                        ("payments_report", lambda t: marts.payments_report(t))):
+        written = spark.read.parquet(os.path.join(scratch_dir, name))
+        assert rows_of(written) == rows_of(build(fresh).select(*written.columns)), name
 
 
 def test_stream_restart_matches_batch(spark, sf001, scratch_dir):
