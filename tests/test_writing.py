@@ -113,15 +113,20 @@ def test_refresh_writes_every_mart_and_reruns(spark, sf001, scratch_dir):
     assert set(first) == set(MART_ORDER)
     for name, n in first.items():
         assert spark.read.parquet(os.path.join(scratch_dir, name)).count() == n
-    second = {r["mart_name"]: r["row_count"] for r in refresh_marts(src, scratch_dir).collect()}
-    assert second == first
     # Marts built on the written claim profile and job financials equal the
-    # ones built straight from the raw tables.
+    # ones built straight from the raw tables (first run: seed rates).
     fresh = Tables(spark, sf001)
     for name, build in (("margins", lambda t: margins.margins(t)), ("deployments", lambda t: marts.deployments(t)),
                         ("payments_report", lambda t: marts.payments_report(t))):
         written = spark.read.parquet(os.path.join(scratch_dir, name))
         assert rows_of(written) == rows_of(build(fresh).select(*written.columns)), name
+    first_margins = spark.read.parquet(os.path.join(scratch_dir, "margins"))
+    expected_rates = margins.wip_rates(first_margins)
+    second = {r["mart_name"]: r["row_count"] for r in refresh_marts(src, scratch_dir).collect()}
+    assert second == first
+    # The second run learns its work-in-progress rates from the first.
+    rerun = spark.read.parquet(os.path.join(scratch_dir, "margins"))
+    assert {r["repair_wip_rate"] for r in rerun.select("repair_wip_rate").distinct().collect()} == {expected_rates.repair}
 
 
 def test_stream_restart_matches_batch(spark, sf001, scratch_dir):
