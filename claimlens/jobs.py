@@ -317,6 +317,14 @@ def repair_days_quantiles(spark: SparkSession, path: str) -> DataFrame:
     return analytics.repair_days_quantiles(_src(spark, path))
 
 
+def claim_lifecycle(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.claim_lifecycle(_src(spark, path))
+
+
+def provider_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.provider_scorecard(_src(spark, path))
+
+
 # ---------------------------------------------------------------- margins
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from claimlens.functions.columns import calendar_days, code
+from claimlens.functions.columns import calendar_days, code, is_current
 from claimlens.plans.claims import current_claim_rows, current_tasks, finance_workstream, notification_method
 from claimlens.plans.funnels import current_components
 from claimlens.plans.ledgers import repair_debt
@@ -84,3 +84,68 @@ def repair_days_quantiles(src: Tables, accuracy: int = QUANTILE_ACCURACY) -> Dat
         F.percentile_approx("_d", 0.5, accuracy).cast("int").alias("median_days"),
         F.percentile_approx("_d", 0.9, accuracy).cast("int").alias("p90_days"),
     )
+
+
+def claim_lifecycle(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Cycle time of each current claim: versions written, times reopened, and
+    calendar days from notification to closing (or to the reporting date
+    while the claim is not closed).
+
+    One grouped pass over the version history: the present version is the
+    maximum of a struct led by sequence and version key.
+    """
+    cv = src.claim_versions
+    status = code("status_code")
+    per_claim = cv.groupBy("claim_id").agg(
+        F.max(
+            F.when(
+                is_current(),
+                F.struct("transaction_seq", "claim_key", "claim_number", status.alias("status_code"),
+                         "notification_date", "closed_date"),
+            )
+        ).alias("cur"),
+        F.count(F.lit(1)).alias("versions"),
+        F.count(F.when(status == "REOPENED", 1)).alias("reopened"),
+    ).filter(F.col("cur").isNotNull())
+    closed = F.col("cur.status_code") == "CLOSED"
+    end = F.when(closed, F.col("cur.closed_date")).otherwise(_ts(as_of))
+    return per_claim.select(
+        "claim_id",
+        F.col("cur.claim_number").alias("claim_number"),
+        F.col("cur.status_code").alias("status_code"),
+        F.col("cur.notification_date").alias("notification_date"),
+        F.col("cur.closed_date").alias("closed_date"),
+        "versions",
+        "reopened",
+        calendar_days(F.col("cur.notification_date"), end).cast("int").alias("days_open"),
+    )
+
+
+ACCEPTED_STATES = ("ACCEPTED", "ESTIMATED", "ESTIMATE AUTHORISED", "IN PROGRESS", "INVOICE ENTERED", "INVOICED", "COMPLETE", "SETTLED")
+
+
+def provider_scorecard(src: Tables) -> DataFrame:
+    """Per provider and service type, over current components: placements,
+    how many were accepted (now in an accepted or later state), refused,
+    cancelled and completed, the acceptance rate and the average calendar
+    days from deployment to acceptance."""
+    comp = current_components(src)
+    prov = src.providers.select(
+        "serviceprovider_key", F.trim("company_name").alias("provider_name"), code("service_type").alias("service_type")
+    )
+    status = code("status_description")
+    days = calendar_days("deployed_date", "accepted_date")
+    df = comp.join(prov, "serviceprovider_key", "left")
+    agg = df.groupBy("provider_name", "service_type").agg(
+        F.count(F.lit(1)).alias("components"),
+        F.count(F.when(status.isin(*ACCEPTED_STATES), 1)).alias("accepted"),
+        F.count(F.when(status.isin("REFUSED", "REPUDIATED"), 1)).alias("refused"),
+        F.count(F.when(status == "CANCELLED", 1)).alias("cancelled"),
+        F.count(F.when(status.isin("COMPLETE", "SETTLED"), 1)).alias("completed"),
+        F.avg(days).alias("_days"),
+    )
+    return agg.select(
+        "provider_name", "service_type", "components", "accepted", "refused", "cancelled", "completed",
+        F.round(F.col("accepted") / F.col("components"), 4).alias("acceptance_rate"),
+        F.round("_days", 2).alias("avg_days_to_accept"),
+    )
