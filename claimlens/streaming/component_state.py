@@ -8,7 +8,9 @@ so a late row with a lower sequence never replaces a newer one and exact
 repeats change nothing.  Each micro-batch's updated components are written
 to a change log partitioned by batch id; replaying a batch after a restart
 rewrites exactly that batch's partition.  The current-state table is the
-newest logged row per component.
+newest logged row per component.  :func:`compact_component_state` folds the
+log into a base tagged with the last batch it covers, so reads stay
+proportional to the state plus the batches since the last fold.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.functions.columns import code
 from claimlens.operators.relational import top_per_key
+from claimlens.sources import storage
 from claimlens.sources.tables import declared_schema
 
 STATE_COLUMNS = ("job_component_id", "claim_id", "status", "transaction_seq", "transaction_date", "component_txn_key")
@@ -73,15 +76,56 @@ def start_component_state(
     return writer.start()
 
 
+def _latest_base(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted base and the last batch id it covers."""
+    if not storage.exists(spark, f"{root}/base"):
+        return None, -1
+    bases = spark.read.parquet(f"{root}/base")
+    upto = bases.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return bases.filter(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def current_component_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current-state table: one row per component."""
-    changes = spark.read.parquet(f"{state_root.rstrip('/')}/changes")
-    latest = top_per_key(
-        changes, ["job_component_id"], [F.col("transaction_seq").desc(), F.col("component_txn_key").desc()]
-    )
+    """The current-state table: one row per component.
+
+    Reads the newest compacted base (if any) and only the change-log
+    partitions written after it.
+    """
+    root = state_root.rstrip("/")
+    base, upto = _latest_base(spark, root)
+    parts = [] if base is None else [base.select(*STATE_COLUMNS)]
+    if storage.exists(spark, f"{root}/changes"):
+        parts.append(spark.read.parquet(f"{root}/changes").filter(F.col("batch_id") > upto).select(*STATE_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], declared_state_schema())
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    latest = top_per_key(rows, ["job_component_id"], [F.col("transaction_seq").desc(), F.col("component_txn_key").desc()])
     return latest.select(*STATE_COLUMNS)
 
 
+def declared_state_schema() -> str:
+    return (
+        "job_component_id bigint, claim_id bigint, status string, transaction_seq bigint, "
+        "transaction_date timestamp_ntz, component_txn_key bigint"
+    )
+
+
+def compact_component_state(spark: SparkSession, state_root: str) -> int:
+    """Fold the change log into a new base covering every batch so far; later
+    reads skip the folded batches.  Returns the last batch id covered."""
+    root = state_root.rstrip("/")
+    if not storage.exists(spark, f"{root}/changes"):
+        return -1
+    upto = spark.read.parquet(f"{root}/changes").agg(F.max("batch_id")).first()[0]
+    state = current_component_state(spark, root)
+    storage.materialize(state, f"{root}/base/upto={int(upto)}")
+    return int(upto)
+
+
 def run_component_state(spark: SparkSession, source_dir: str, state_root: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Process everything available now, then return the current state."""
     q = start_component_state(spark, source_dir, state_root, max_files_per_trigger)

@@ -17,7 +17,11 @@ from claimlens.plans.refresh import MART_ORDER, refresh_marts
 from claimlens.sources import landing, snapshots, storage
 from claimlens.sources.tables import RAW_TABLES, MissingColumnError, Tables, read_table
 from claimlens.sources.upsert import merge_batches, merge_by_key
-from claimlens.streaming.component_state import current_component_state, start_component_state
+from claimlens.streaming.component_state import (
+    compact_component_state,
+    current_component_state,
+    start_component_state,
+)
 
 
 def rows_of(df):
@@ -141,6 +145,12 @@ def test_stream_restart_matches_batch(spark, sf001, scratch_dir):
         p.unionByName(parts[0].limit(50)).write.mode("append").parquet(src_dir)  # late repeats
     start_component_state(spark, src_dir, state, max_files_per_trigger=3).awaitTermination()
     got = current_component_state(spark, state)
+    folded = compact_component_state(spark, state)
+    assert folded >= 1
+    for p in parts[:2]:
+        p.write.mode("append").parquet(src_dir)  # replayed files after compaction
+    start_component_state(spark, src_dir, state, max_files_per_trigger=3).awaitTermination()
+    after = current_component_state(spark, state)
     want = (
         jc.withColumn("_r", F.row_number().over(
             __import__("pyspark.sql.window", fromlist=["Window"]).Window.partitionBy("job_component_id")
@@ -150,6 +160,7 @@ def test_stream_restart_matches_batch(spark, sf001, scratch_dir):
                 "transaction_seq", "transaction_date", "component_txn_key")
     )
     assert rows_of(got) == rows_of(want)
+    assert rows_of(after) == rows_of(want)
 
 
 def test_work_root_uses_session_setting(spark):
