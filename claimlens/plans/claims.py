@@ -29,7 +29,7 @@ def _ts(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _literal_map(mapping: dict[str, str]) -> Column:
+def literal_map(mapping: dict[str, str]) -> Column:
     items: list[Column] = []
     for k, v in mapping.items():
         items += [F.lit(k.upper()), F.lit(v)]
@@ -86,6 +86,12 @@ def user_directory(src: Tables) -> DataFrame:
     return picked.select("user_party_id", "username", "full_username", "team_description")
 
 
+def user_names(src: Tables, key: str, name: str) -> DataFrame:
+    """User id and display name under the given column names, for joining
+    the fixed staff table onto any user-id column."""
+    return user_directory(src).select(F.col("user_party_id").alias(key), F.col("full_username").alias(name))
+
+
 def current_tasks(src: Tables) -> DataFrame:
     """Each task's current row: latest ``transaction_date``, then ``task_txn_key``."""
     t = src.tasks.filter(is_current())
@@ -179,7 +185,7 @@ def workstream_rule(claim_number: Column, policy_number: Column, insurer: Column
 
 def finance_workstream_rule(claim_number: Column, insurer: Column, rules: Rules) -> Column:
     cn = code(claim_number)
-    override = F.try_element_at(_literal_map(rules.finance_overrides), cn)
+    override = F.try_element_at(literal_map(rules.finance_overrides), cn)
     return classify(
         [
             (override.isNotNull(), override),
@@ -468,7 +474,7 @@ def claim_affinity(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     pn = code("policy_number")
     derived_code = classify([(F.coalesce(pn.startswith(p), F.lit(False)), c) for p, c, _ in rules.affinity_prefixes], None)
     derived_desc = classify([(F.coalesce(pn.startswith(p), F.lit(False)), d) for p, _, d in rules.affinity_prefixes], None)
-    insurer = F.try_element_at(_literal_map(rules.affinity_insurers), stored)
+    insurer = F.try_element_at(literal_map(rules.affinity_insurers), stored)
     use_stored = stored.isNotNull() & (stored != "")
     return claims.select(
         "claim_id",

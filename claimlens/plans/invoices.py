@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimlens.config import DEFAULT_RULES, Rules
 from claimlens.functions.columns import code, is_current, joined_text
 from claimlens.operators.relational import classify, top_per_key
-from claimlens.plans.claims import current_claim_rows, current_links, user_directory
+from claimlens.plans.claims import current_claim_rows, current_links, user_names
 from claimlens.sources.tables import Tables
 
 MONEY = "decimal(28,2)"
@@ -73,10 +73,6 @@ def invoice_charges(src: Tables, keys: tuple[str, ...] = ("invoice_id",)) -> Dat
     )
 
 
-def _user_names(src: Tables, key: str, name: str) -> DataFrame:
-    return user_directory(src).select(F.col("user_party_id").alias(key), F.col("full_username").alias(name))
-
-
 def demand_lines(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Current, effective lines of authorised sale invoices in the outlay
     categories, on current claims, raised by a known user, with the raiser's
@@ -89,7 +85,7 @@ def demand_lines(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         & code("invoice_category").isin(*rules.outlay_categories)
     )
     claims = current_claim_rows(src).select("claim_id")
-    users = _user_names(src, "performed_by", "raised_by")
+    users = user_names(src, "performed_by", "raised_by")
     return lines.join(claims, "claim_id", "left_semi").join(users, "performed_by", "inner")
 
 
@@ -127,7 +123,7 @@ def negotiation_demands(src: Tables) -> DataFrame:
         & (F.col("demand_amt") != 0)
     )
     claims = current_claim_rows(src).select("claim_id")
-    users = _user_names(src, "handler_id", "handler")
+    users = user_names(src, "handler_id", "handler")
     cand = neg.join(claims, "claim_id", "left_semi").join(users, "handler_id", "inner")
     first = top_per_key(
         cand, ["claim_id"], [F.col("transaction_date").asc_nulls_first(), F.col("negotiation_txn_key").asc()]
@@ -171,7 +167,7 @@ def recovery_contacts(src: Tables) -> DataFrame:
         ["claim_id"],
         [F.col("eff_start").desc_nulls_last(), F.col("eff_end").desc_nulls_last(), F.col("link_key").desc()],
     ).select("claim_id", F.col("party_id").alias("_handler_id"))
-    names = _user_names(src, "_handler_id", "_handler_name")
+    names = user_names(src, "_handler_id", "_handler_name")
     # One row per insurer name: the highest audit key wins.  Reducing before
     # the join keeps a popular insurer (many links) from skewing it.
     insurers = top_per_key(

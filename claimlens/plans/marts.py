@@ -24,14 +24,6 @@ from claimlens.plans import operations as D
 from claimlens.sources.tables import Tables
 
 
-def _drop_key(df: DataFrame, key: str = "claim_id") -> list[str]:
-    return [c for c in df.columns if c != key]
-
-
-def _prefixed(df: DataFrame, prefix: str, key: str = "claim_id") -> DataFrame:
-    return df.select(key, *[F.col(c).alias(f"{prefix}{c}") for c in _drop_key(df, key)])
-
-
 # ---------------------------------------------------------------- claim summary
 
 
@@ -177,7 +169,7 @@ def build_claim_profile(
     stored_affinity = code("affinity_code")
     pn = code("policy_number")
     use_stored = stored_affinity.isNotNull() & (stored_affinity != "")
-    panel = F.try_element_at(C._literal_map(rules.affinity_insurers), stored_affinity)
+    panel = F.try_element_at(C.literal_map(rules.affinity_insurers), stored_affinity)
     derived_code = classify([(F.coalesce(pn.startswith(p), F.lit(False)), c) for p, c, _ in rules.affinity_prefixes], None)
     derived_desc = classify([(F.coalesce(pn.startswith(p), F.lit(False)), d) for p, _, d in rules.affinity_prefixes], None)
     insurer = F.col("ins.organisation_name")
@@ -284,8 +276,8 @@ def deployments(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
     )
     df = (
         base.join(D.component_history(src), "job_component_id", "left")
-        .join(D._names(src, "deployer_id", "deployer"), "deployer_id", "left")
-        .join(D._names(src, "refuser_id", "refuser"), "refuser_id", "left")
+        .join(C.user_names(src, "deployer_id", "deployer"), "deployer_id", "left")
+        .join(C.user_names(src, "refuser_id", "refuser"), "refuser_id", "left")
         .join(claims, "claim_id", "left")
         .join(linked_claims(src), code("claim_number") == F.col("_ref"), "left")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, OPEN_END, Rules
 from claimlens.functions.columns import calendar_days, code, is_current, working_days
 from claimlens.operators.relational import classify, number_within, top_per_key
-from claimlens.plans.claims import current_claim_rows, current_links, current_tasks, user_directory
+from claimlens.plans.claims import current_claim_rows, current_links, current_tasks, user_names
 from claimlens.plans.funnels import current_components
 from claimlens.sources.tables import Tables
 
@@ -32,10 +32,6 @@ def _claim_numbers(src: Tables) -> DataFrame:
     return current_claim_rows(src).select("claim_id", "claim_number")
 
 
-def _names(src: Tables, key: str, name: str) -> DataFrame:
-    return user_directory(src).select(F.col("user_party_id").alias(key), F.col("full_username").alias(name))
-
-
 # ---------------------------------------------------------------- components
 
 
@@ -143,8 +139,8 @@ def deployment_actors(src: Tables) -> DataFrame:
         current_components(src)
         .select("job_component_id", refuser_column())
         .join(component_history(src), "job_component_id", "left")
-        .join(_names(src, "deployer_id", "deployer"), "deployer_id", "left")
-        .join(_names(src, "refuser_id", "refuser"), "refuser_id", "left")
+        .join(user_names(src, "deployer_id", "deployer"), "deployer_id", "left")
+        .join(user_names(src, "refuser_id", "refuser"), "refuser_id", "left")
     )
     return df.select("job_component_id", "deployer_id", "deployer", "date_added", "refuser_id", "refuser")
 
@@ -212,7 +208,7 @@ def handler_spells(src: Tables) -> DataFrame:
     df = (
         spells.join(ends, ["claim_id", "party_id", "eff_start"], "left")
         .join(_claim_numbers(src), "claim_id", "left")
-        .join(_names(src, "party_id", "handler"), "party_id", "left")
+        .join(user_names(src, "party_id", "handler"), "party_id", "left")
     )
     open_end = F.col("_end") == _ts(OPEN_END)
     return df.select(
@@ -301,7 +297,7 @@ def task_history(src: Tables) -> DataFrame:
     deferrer, as the report has always shown it."""
     t = code("transaction_type")
     rows = src.tasks.select("task_id", "transaction_date", "performed_by", t.alias("_t"))
-    rows = rows.join(_names(src, "performed_by", "_name"), "performed_by", "left")
+    rows = rows.join(user_names(src, "performed_by", "_name"), "performed_by", "left")
     return rows.groupBy("task_id").agg(
         F.min(F.when(F.col("_t") == "CREATED", F.col("transaction_date"))).alias("first_created"),
         F.max(F.when(F.col("_t") == "DEFERRED", F.col("transaction_date"))).alias("last_deferred"),

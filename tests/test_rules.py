@@ -271,3 +271,15 @@ def test_number_within_splits_hot_groups(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     plain = number_within(df, ["k"], ["v"], "n")
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_generic_lookup_operators(spark):
+    from claimlens.operators.relational import attach_aggregate, current_rows, flag_exists, sum_or_zero
+
+    parent = spark.createDataFrame([(1,), (2,)], "id bigint")
+    child = spark.createDataFrame([(1, 5, "Y"), (1, 7, " y"), (1, 100, "N")], "id bigint, v int, current_flag string")
+    cur = current_rows(child)
+    got = attach_aggregate(parent, cur, ["id"], [sum_or_zero(F.col("v"), "bigint").alias("s")])
+    assert sorted(map(tuple, got.collect())) == [(1, 12), (2, None)]
+    flagged = flag_exists(parent, cur, ["id"], "has")
+    assert sorted(map(tuple, flagged.collect())) == [(1, 1), (2, 0)]
