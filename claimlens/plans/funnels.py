@@ -432,20 +432,26 @@ def counter_specs(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column, str,
     return specs
 
 
-def component_counts(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+CounterSpec = tuple[str, Column, str, bool]
+
+
+def component_counts(src: Tables, rules: Rules = DEFAULT_RULES, specs: list[CounterSpec] | None = None) -> DataFrame:
     """Ungated counters per claim with a service component: one conditional
     aggregate over the components, which never touch the claims table."""
     comps = service_components(src, rules, with_claims=False)
-    return comps.groupBy("claim_id").agg(*[count_when(cond).alias(n) for n, cond, _, _ in counter_specs(rules)])
+    specs = specs if specs is not None else counter_specs(rules)
+    return comps.groupBy("claim_id").agg(*[count_when(cond).alias(n) for n, cond, _, _ in specs])
 
 
-def gated_counters(liability: Column, claim_number: Column, rules: Rules = DEFAULT_RULES) -> list[Column]:
+def gated_counters(
+    liability: Column, claim_number: Column, rules: Rules = DEFAULT_RULES, specs: list[CounterSpec] | None = None
+) -> list[Column]:
     """Apply each counter's claim gate on a frame holding the claim's
     liability and number next to :func:`component_counts`.  A claim without
     components keeps NULL counters; a failed gate gives 0."""
     out = []
     naf = not_at_fault(liability)
-    for name, _, gate, needs_naf in counter_specs(rules):
+    for name, _, gate, needs_naf in specs if specs is not None else counter_specs(rules):
         ok = claim_gate(gate, liability, claim_number, rules)
         if needs_naf:
             ok = ok & naf
@@ -515,12 +521,13 @@ def tow_product_flags(
 
 
 def _claims_with_counters(src: Tables, rules: Rules) -> DataFrame:
+    specs = counter_specs(rules)
     claims = current_claim_rows(src).select(
         "claim_id", "subrogated", "claim_number", code("liability_decision").alias("liability")
     )
-    df = claims.join(component_counts(src, rules), "claim_id", "left")
+    df = claims.join(component_counts(src, rules, specs), "claim_id", "left")
     return df.select(
-        "claim_id", "subrogated", "claim_number", *gated_counters(F.col("liability"), F.col("claim_number"), rules)
+        "claim_id", "subrogated", "claim_number", *gated_counters(F.col("liability"), F.col("claim_number"), rules, specs)
     )
 
 
