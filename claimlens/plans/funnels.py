@@ -449,14 +449,16 @@ def gated_counters(
     """Apply each counter's claim gate on a frame holding the claim's
     liability and number next to :func:`component_counts`.  A claim without
     components keeps NULL counters; a failed gate gives 0."""
-    out = []
     naf = not_at_fault(liability)
+    gates: dict[tuple[str, bool], Column] = {}
+    null_count, zero = F.lit(None).cast("bigint"), F.lit(0).cast("bigint")
+    out = []
     for name, _, gate, needs_naf in specs if specs is not None else counter_specs(rules):
-        ok = claim_gate(gate, liability, claim_number, rules)
-        if needs_naf:
-            ok = ok & naf
+        if (gate, needs_naf) not in gates:
+            ok = claim_gate(gate, liability, claim_number, rules)
+            gates[(gate, needs_naf)] = ok & naf if needs_naf else ok
         c = F.col(name)
-        out.append(F.when(c.isNull(), F.lit(None).cast("bigint")).when(ok, c).otherwise(F.lit(0).cast("bigint")).alias(name))
+        out.append(F.when(c.isNull(), null_count).when(gates[(gate, needs_naf)], c).otherwise(zero).alias(name))
     return out
 
 
