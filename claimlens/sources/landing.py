@@ -3,6 +3,8 @@
 * :func:`ingest_tables` is the full refresh: each raw table is read with its
   declared schema, its column names are normalised, and the landed copy is
   replaced (staging, then swap).  Row counts are observed during the write.
+* :func:`ingest_to_catalog` does the same into catalog tables, bucketed by
+  claim id, so claim-keyed reports read co-located data.
 * :func:`validate_landed` checks landed tables against their promises and
   quarantines rows that break the key or flag rules.
 * :func:`compact_table` rewrites a table into files near a target size.
@@ -14,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import code
@@ -93,6 +95,59 @@ def ingest_tables(
     return spark.createDataFrame(counts, "table_name string, rows_landed bigint")
 
 
+# Tables keyed by claim: landed bucketed by claim id so that claim-keyed
+# aggregates and joins between them need no shuffle.
+CLAIM_BUCKETED = (
+    "claim_versions", "claim_parties", "job_components", "reserves", "payments", "recoveries",
+    "invoice_lines", "negotiations", "complaints", "tasks",
+)
+
+
+def ingest_to_catalog(
+    spark: SparkSession,
+    reader: Callable[[str], DataFrame],
+    database: str,
+    location: str,
+    buckets: int = 64,
+    tables: Iterable[str] = RAW_TABLES,
+    bucketed: Iterable[str] = CLAIM_BUCKETED,
+) -> DataFrame:
+    """Full refresh of landed copies as external catalog tables.
+
+    Claim-scoped tables are bucketed and sorted by ``claim_id`` into
+    ``buckets`` files per table, so reports reading them through
+    ``Tables(spark, database=...)`` group and join by claim without a
+    shuffle.  Each table is written as a new staging table at a new location;
+    the previous table is then dropped from the catalog (its files stay, as it
+    is external) and the staging table renamed into place.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    keyed = set(bucketed)
+    counts = []
+    for name in tables:
+        raw = normalize_columns(reader(name))
+        declared = conform(raw, name)
+        extras = [c for c in raw.columns if c not in set(declared.columns)]
+        landed = declared.select("*", *[F.col(f"`{c}`") for c in extras]) if extras else declared
+        run = storage.run_id()
+        staging = f"{database}.{name}__staging_{run}"
+        obs = Observation(f"rows_{name}_{run}")
+        writer = (
+            landed.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.format("parquet")
+            .option("path", f"{location.rstrip('/')}/{name}-{run}")
+        )
+        if name in keyed:
+            writer = writer.bucketBy(buckets, "claim_id").sortBy("claim_id")
+        writer.saveAsTable(staging)
+        target = f"{database}.{name}"
+        if spark.catalog.tableExists(target):
+            spark.sql(f"DROP TABLE {target}")
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+        counts.append((name.lower(), int(obs.get["rows"])))
+    return spark.createDataFrame(counts, "table_name string, rows_landed bigint")
+
+
 def parquet_reader(spark: SparkSession, root: str) -> Callable[[str], DataFrame]:
     """Raw tables stored as ``<root>/<table>.parquet``, read as they are."""
 

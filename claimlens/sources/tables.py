@@ -154,15 +154,18 @@ class Tables:
     """Lazy, memoised access to the raw tables below one folder.
 
     ``Tables(spark, root).claim_versions`` is the conformed DataFrame of that
-    table.  A dict of DataFrames may be given instead of a folder, which is how
-    tests and the streaming jobs feed in-memory inputs.
+    table.  ``Tables(spark, database=db)`` reads catalog tables instead (for
+    example the claim-bucketed copies written by the catalog landing).  A dict
+    of DataFrames may be given instead, which is how tests feed in-memory
+    inputs.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet",
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, database: str | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.database = database
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[tuple, DataFrame] = {}
 
@@ -170,9 +173,12 @@ class Tables:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
-            if self.root is None:
+            if self.database is not None:
+                self._frames[name] = conform(self.spark.table(f"{self.database}.{name}"), name)
+            elif self.root is None:
                 raise KeyError(f"no source for table {name}")
-            self._frames[name] = read_table(self.spark, self.root, name, self.fmt)
+            else:
+                self._frames[name] = read_table(self.spark, self.root, name, self.fmt)
         return self._frames[name]
 
     def derived(self, key: tuple, build) -> DataFrame:
@@ -191,4 +197,4 @@ class Tables:
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames[name] = conform(df, name)
-        return Tables(self.spark, self.root, self.fmt, frames)
+        return Tables(self.spark, self.root, self.fmt, frames, self.database)

@@ -167,3 +167,19 @@ def test_work_root_uses_session_setting(spark):
     root = storage.work_root(spark)
     assert root.endswith("/claimlens")
     assert spark.sparkContext.getConf().get("spark.checkpoint.dir") in root
+
+
+def test_catalog_landing_buckets_by_claim(spark, sf001, scratch_dir):
+    from claimlens.plans import ledgers, marts
+
+    db = "landed_" + os.path.basename(scratch_dir).replace("-", "_")
+    counts = {r["table_name"]: r["rows_landed"] for r in landing.ingest_to_catalog(
+        spark, landing.parquet_reader(spark, sf001), db, os.path.join(scratch_dir, "cat"), buckets=8).collect()}
+    assert counts["job_components"] == read_table(spark, sf001, "job_components").count()
+    # A rerun replaces the tables in place.
+    landing.ingest_to_catalog(spark, landing.parquet_reader(spark, sf001), db, os.path.join(scratch_dir, "cat"), buckets=8)
+    bucketed, plain = Tables(spark, database=db), Tables(spark, sf001)
+    assert rows_of(ledgers.job_financials(bucketed)) == rows_of(ledgers.job_financials(plain))
+    assert rows_of(marts.claim_summary(bucketed)) == rows_of(marts.claim_summary(plain))
+    plan = marts._version_profile(bucketed, ["claim_number"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(claim_id" not in plan
