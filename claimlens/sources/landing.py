@@ -190,6 +190,29 @@ def compact_table(
 # ---------------------------------------------------------------- validation
 
 CLAIM_SCOPED = tuple(t for t in RAW_TABLES if t not in ("providers", "staff", "claim_versions"))
+# Largest set of repeated keys that is broadcast when looking for copies.
+BROADCAST_KEYS = 1_000_000
+
+
+def repeated_rows(df: DataFrame) -> int:
+    """Rows identical in every column to an earlier row (copies beyond the first).
+
+    Identical rows share the first (key) column, so keys are counted first —
+    a shuffle of one column, with partial counts before it — and whole rows
+    are compared only for keys that occur more than once (NULL keys
+    included).  That set is broadcast when it is small enough, else joined
+    by shuffle.
+    """
+    key = df.columns[0]
+    k = F.col(f"`{key}`")
+    repeated = df.groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_k")
+    n_keys = repeated.count()
+    if n_keys == 0:
+        return 0
+    side = F.broadcast(repeated) if n_keys <= BROADCAST_KEYS else repeated
+    suspects = df.join(side, k.eqNullSafe(F.col("_k")), "left_semi")
+    copies = suspects.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    return int(copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0])
 
 
 def validate_landed(
@@ -217,21 +240,19 @@ def validate_landed(
         key = df.columns[0]
         null_key = F.col(key).isNull()
         bad_flag = F.coalesce(~code("current_flag").isin("Y", "N"), F.lit(True))
-        # One pass per table: identical rows are grouped (their count gives
-        # the repeats), and the other rules are evaluated once per group.
-        grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
         check_orphans = name in CLAIM_SCOPED and "claim_id" in df.columns
         if check_orphans:
-            grouped = grouped.join(claim_ids, "claim_id", "left")
+            marked = df.join(claim_ids, "claim_id", "left")
             orphan = F.col("claim_id").isNotNull() & F.col("_known").isNull()
         else:
+            marked = df
             orphan = F.lit(False)
-        stats = grouped.agg(
-            F.coalesce(F.sum(F.when(null_key, F.col("_n"))), F.lit(0)).alias("null_key"),
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"),
-            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).alias("orphan_claim"),
-            F.coalesce(F.sum(F.when(bad_flag, F.col("_n"))), F.lit(0)).alias("bad_flag"),
-        ).first()
+        stats = marked.agg(
+            F.count(F.when(null_key, 1)).alias("null_key"),
+            F.count(F.when(orphan, 1)).alias("orphan_claim"),
+            F.count(F.when(bad_flag, 1)).alias("bad_flag"),
+        ).first().asDict()
+        stats["repeated_row"] = repeated_rows(df)
         for rule in ("null_key", "repeated_row", "orphan_claim", "bad_flag"):
             if stats[rule]:
                 results.append((name, rule, int(stats[rule])))
