@@ -44,8 +44,8 @@ def number_within(
     keys: Sequence[str],
     order: Sequence[str],
     name: str,
-    hot_rows: int = HOT_GROUP_ROWS,
-    pieces: int = HOT_GROUP_PIECES,
+    hot_rows: int | None = None,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Number rows 1..n within each key group, ascending by ``order``.
 
@@ -57,6 +57,8 @@ def number_within(
     hot keys' quantile boundaries come back to the driver.
     """
     spark = df.sparkSession
+    hot_rows = HOT_GROUP_ROWS if hot_rows is None else hot_rows
+    pieces = HOT_GROUP_PIECES if pieces is None else pieces
     lead = order[0]
     hot = (
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows).select(*keys)

@@ -22,3 +22,13 @@ def test_matches_sql(spark, request, name, folder):
     n = assert_matches_sql(df, path, sql_text(name))
     if folder == "sf001":
         assert n > 0, f"{name} returned no rows"
+
+
+@pytest.mark.parametrize("name", ["witnesses", "third_parties", "complaints_report"])
+def test_numbering_with_every_group_split(spark, sf001, monkeypatch, name):
+    """Force the split path for every claim with more than one row."""
+    from claimlens.operators import relational
+
+    monkeypatch.setattr(relational, "HOT_GROUP_ROWS", 1)
+    monkeypatch.setattr(relational, "HOT_GROUP_PIECES", 3)
+    assert_matches_sql(getattr(jobs, name)(spark, sf001), sf001, sql_text(name))
