@@ -81,6 +81,25 @@ class Rules:
     tow_prepaid: str = "PREPAID TOW NETWORK"
     recovery_manager: str = "PENNANT LEGAL LLP"
     salvage_agent: str = "IRONBRIDGE SALVAGE"
+    # Hire suppliers with their own claim-summary counters: (column label, name).
+    hire_suppliers: tuple[tuple[str, str], ...] = (
+        ("brightwheel", "BRIGHTWHEEL HIRE"),
+        ("carrick", "CARRICK CAR RENTAL"),
+        ("whitlock", "WHITLOCK HIRE 3"),
+        ("coldharbour", "COLDHARBOUR HIRE 4"),
+        ("meridian", "MERIDIAN CREDIT HIRE"),
+        ("de_vries", "DE VRIES CREDIT HIRE 3"),
+    )
+    # Injury solicitor firms with their own counters: (column label, name,
+    # matched as a name prefix).
+    injury_firms: tuple[tuple[str, str, bool], ...] = (
+        ("pennant", "PENNANT LEGAL LLP", False),
+        ("ashdown_reeve", "ASHDOWN & REEVE", True),
+        ("muller_hart", "MÜLLER-HART LAW 3", False),
+        ("eastleigh", "EASTLEIGH LAW 4", False),
+        ("lanyard", "LANYARD LAW 5", False),
+        ("de_vries", "DE VRIES LAW 7", False),
+    )
 
     # Ledgers.
     heads: HeadBuckets = field(default_factory=HeadBuckets)

@@ -428,10 +428,47 @@ def counter_specs(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column, str,
         in_group = tow.component & _c(prov.isin(*members))
         for st in tow.stages:
             specs.append((f"cnt_tow_{group}_{st.name}", in_group & st.cond, "all", False))
+    hire = fams["hire_supplier_funnel"]
+    for label, name in rules.hire_suppliers:
+        for kind, slug in (("HIRE CAR", "hire"), ("CREDIT HIRE", "credit_hire")):
+            own = hire.component & _c(prov == name) & _c(F.col("service_type") == kind)
+            for st in hire.stages:
+                specs.append((f"cnt_supplier_{label}_{slug}_{st.name}", own & st.cond, hire.gate, False))
+    injury = fams["injury_funnel"]
+    for label, name, by_prefix in rules.injury_firms:
+        firm = _c(prov.startswith(name)) if by_prefix else _c(prov == name)
+        for st in injury.stages:
+            specs.append((f"cnt_injury_{label}_{st.name}", injury.component & firm & st.cond, injury.gate, False))
+    old = at_fault_old_process(rules)
+    for st in old.stages:
+        specs.append((f"cnt_at_fault_old_{st.name}", old.component & st.cond, old.gate, False))
     specs += [(n, cond, gate, False) for n, cond, gate in uptake_counters(rules)]
     return specs
 
 
+def at_fault_old_process(rules: Rules = DEFAULT_RULES) -> Family:
+    """At-fault member repairs under the old process (repair or work-provider
+    components): outcome and network counters.  Kept for the claim summary."""
+    p = _predicates(rules)
+    managed_plain = p["managed"] & ~p["credit"]
+    network = managed_plain & _c(F.col("network_approved") == "YES")
+    non_network = managed_plain & _c(F.col("network_approved") == "NO")
+    return Family(
+        "at_fault_old_process",
+        p["fpm"] & _c(F.col("component_type_code").isin("MOTOR_REPAIR", "WORK_PROVIDER")),
+        "member_at_fault",
+        (
+            Stage("total", F.lit(True)),
+            Stage("agreed", p["agreed"]),
+            Stage("declined", p["declined"]),
+            Stage("network_total", network),
+            Stage("network_agreed", network & p["agreed"]),
+            Stage("non_network_total", non_network),
+            Stage("non_network_agreed", non_network & p["agreed"]),
+        ),
+    )
+
+
 CounterSpec = tuple[str, Column, str, bool]
 
 

@@ -213,7 +213,9 @@ def build_claim_profile(
 
 def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One wide row per current claim: the claim profile, uptake and tow
-    flags, every fixed-width funnel counter and the claim ledger.
+    flags, the 247 funnel counters (families, tow groups, listed hire
+    suppliers and injury firms, the old at-fault process) and the claim
+    ledger.
 
     Funnel counters are counted per claim from component columns alone, and
     the claim's liability gate is applied after the aggregate; the three

@@ -86,3 +86,29 @@ def test_summary_counters_match_family_reports(spark, request, folder):
         bad = {k: v for k, v in j.agg(*checks).first().asDict().items() if v}
         assert not bad, (group, bad)
     summary.unpersist()
+
+
+def test_summary_supplier_and_firm_counters(spark, sf001):
+    from claimlens.config import DEFAULT_RULES
+
+    src = Tables(spark, sf001)
+    summary = marts.claim_summary(src).cache()
+    cnt = [c for c in summary.columns if c.startswith("cnt_")]
+    assert len(cnt) == 247
+    hire = funnels.family_report(src, "hire_supplier_funnel")
+    for label, name in DEFAULT_RULES.hire_suppliers:
+        for kind, slug in (("HIRE CAR", "hire"), ("CREDIT HIRE", "credit_hire")):
+            part = hire.filter((F.upper("supplier") == name) & (F.col("hire_kind") == kind))
+            for st in ("total", "assigned", "accepted", "refused", "complete", "cancelled"):
+                want = part.groupBy("claim_id").agg(F.sum(st).alias("w"))
+                j = summary.join(want, "claim_id", "left")
+                col = f"cnt_supplier_{label}_{slug}_{st}"
+                bad = j.filter(F.coalesce("w", F.lit(0)) != F.coalesce(col, F.lit(0))).count()
+                assert bad == 0, col
+    injury = funnels.family_report(src, "injury_funnel")
+    for label, name, by_prefix in DEFAULT_RULES.injury_firms:
+        firm = F.upper("firm").startswith(name) if by_prefix else F.upper("firm") == name
+        want = injury.filter(firm).groupBy("claim_id").agg(F.sum("accepted").alias("w"))
+        j = summary.join(want, "claim_id", "left")
+        assert j.filter(F.coalesce("w", F.lit(0)) != F.coalesce(f"cnt_injury_{label}_accepted", F.lit(0))).count() == 0
+    summary.unpersist()
