@@ -46,6 +46,7 @@ def service_components(
     prov = src.providers.select(
         "serviceprovider_key",
         F.trim("company_name").alias("provider_name"),
+        code("company_name").alias("provider_code"),
         code("service_type").alias("service_type"),
         code("network_approved").alias("network_approved"),
     )
@@ -53,7 +54,7 @@ def service_components(
         "claim_id", code("liability_decision").alias("liability"), "claim_number"
     )
     df = comp.join(prov, "serviceprovider_key", "inner").filter(
-        ~F.coalesce(F.upper(F.col("provider_name")).isin(*rules.excluded_providers), F.lit(False))
+        ~F.coalesce(F.col("provider_code").isin(*rules.excluded_providers), F.lit(False))
     )
     if with_claims:
         df = df.join(claims, "claim_id", "left")
@@ -72,6 +73,8 @@ def service_components(
         "service_type",
         "network_approved",
     ]
+    if not with_claims:
+        cols.append("provider_code")
     if with_claims:
         cols.append("liability")
     if with_claims and with_claim_number:
@@ -118,9 +121,15 @@ def _c(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _predicates(rules: Rules) -> dict[str, Column]:
+def _provider_code() -> Column:
+    """Provider name, trimmed and upper-cased: a column of the counting input
+    (computed once per row), else derived from ``provider_name``."""
+    return F.upper(F.col("provider_name"))
+
+
+def _predicates(rules: Rules, prov: Column | None = None) -> dict[str, Column]:
     """Component-level predicates (no claim columns)."""
-    prov = F.upper(F.col("provider_name"))
+    prov = _provider_code() if prov is None else prov
     return {
         "fpm": _c((F.col("job_party_type") == "FIRST PARTY") & (F.col("job_type") == "MOTOR")),
         "agreed": _c(F.col("status").isNotNull() & ~F.col("status").isin(*DECLINED)),
@@ -153,8 +162,8 @@ def _stage(name: str, needs_not_at_fault: bool = False) -> Stage:
     return Stage(name.lower().replace(" ", "_"), _status(name), needs_not_at_fault)
 
 
-def families(rules: Rules = DEFAULT_RULES) -> dict[str, Family]:
-    p = _predicates(rules)
+def families(rules: Rules = DEFAULT_RULES, prov: Column | None = None) -> dict[str, Family]:
+    p = _predicates(rules, prov)
     fpm, agreed, declined = p["fpm"], p["agreed"], p["declined"]
     prov = p["prov"]
     total = Stage("total", F.lit(True))
@@ -375,10 +384,10 @@ def _live(kind: str) -> Column:
     return _status("ASSIGNED", "DEPLOYED", "ACCEPTED", "IN PROGRESS", "COMPLETE")
 
 
-def uptake_counters(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column, str]]:
-    """(name, component condition, claim gate) of the counters that the
-    uptake and tow-product flags read."""
-    p = _predicates(rules)
+def uptake_counters(rules: Rules = DEFAULT_RULES, prov: Column | None = None) -> list[tuple[str, Column, Column, str]]:
+    """(name, component condition, stage condition, claim gate) of the
+    counters that the uptake and tow-product flags read."""
+    p = _predicates(rules, prov)
     fpm, agreed, repair, credit = p["fpm"], p["agreed"], p["repair"], p["credit"]
     hire = fpm & _c(F.col("service_type") == "HIRE CAR")
     chire = fpm & _c(F.col("service_type") == "CREDIT HIRE")
@@ -388,21 +397,25 @@ def uptake_counters(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column, str
     prepaid = tow & _c(p["prov"].isin(*groups["p"]))
     scheme = fpm & _c(F.col("component_type_description") == "AT FAULT SCHEME")
     offered = (fpm & repair) | hire | chire
+    plain_repair = fpm & repair & ~credit
+    credit_repair = fpm & repair & credit
+    every = F.lit(True)
+    live_repair, live_hire = _live("repair"), _live("hire")
     return [
-        ("n_total", offered, "not_at_fault"),
-        ("n_agreed", offered & agreed, "not_at_fault"),
-        ("n_sub_live", fpm & repair & ~credit & _live("repair"), "not_at_fault"),
-        ("n_hire_live", hire & _live("hire"), "not_at_fault"),
-        ("n_credit_live", fpm & repair & credit & _live("repair"), "not_at_fault"),
-        ("n_chire_live", chire & _live("hire"), "not_at_fault"),
-        ("n_credit_total", fpm & repair & credit, "not_at_fault"),
-        ("n_chire_total", chire, "not_at_fault"),
-        ("n_std_total", standard, "all"),
-        ("n_std_agreed", standard & agreed, "all"),
-        ("n_pre_total", prepaid, "all"),
-        ("n_pre_agreed", prepaid & agreed, "all"),
-        ("n_scheme_total", scheme, "member_at_fault"),
-        ("n_scheme_agreed", scheme & agreed, "member_at_fault"),
+        ("n_total", offered, every, "not_at_fault"),
+        ("n_agreed", offered, agreed, "not_at_fault"),
+        ("n_sub_live", plain_repair, live_repair, "not_at_fault"),
+        ("n_hire_live", hire, live_hire, "not_at_fault"),
+        ("n_credit_live", credit_repair, live_repair, "not_at_fault"),
+        ("n_chire_live", chire, live_hire, "not_at_fault"),
+        ("n_credit_total", credit_repair, every, "not_at_fault"),
+        ("n_chire_total", chire, every, "not_at_fault"),
+        ("n_std_total", standard, every, "all"),
+        ("n_std_agreed", standard, agreed, "all"),
+        ("n_pre_total", prepaid, every, "all"),
+        ("n_pre_agreed", prepaid, agreed, "all"),
+        ("n_scheme_total", scheme, every, "member_at_fault"),
+        ("n_scheme_agreed", scheme, agreed, "member_at_fault"),
     ]
 
 
@@ -412,44 +425,57 @@ SUMMARY_FAMILIES = (
 )
 
 
-def counter_specs(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column, str, bool]]:
-    """Every fixed-width claim counter: (column, component condition, claim
-    gate, also needs not-at-fault)."""
-    fams = families(rules)
-    specs: list[tuple[str, Column, str, bool]] = []
+CounterPart = tuple[str, Column, Column, str, bool]
+
+
+def counter_parts(rules: Rules = DEFAULT_RULES) -> list[CounterPart]:
+    """Every fixed-width claim counter as (column, component condition, stage
+    condition, claim gate, also needs not-at-fault).
+
+    Conditions read the normalised provider name from the ``provider_code``
+    column of the counting input, so it is computed once per component.
+    """
+    prov = F.col("provider_code")
+    fams = families(rules, prov)
+    parts: list[CounterPart] = []
     for name in SUMMARY_FAMILIES:
         fam = fams[name]
         prefix = "cnt_" + name.replace("_funnel", "")
         for st in fam.stages:
-            specs.append((f"{prefix}_{st.name}", fam.component & st.cond, fam.gate, st.needs_not_at_fault))
+            parts.append((f"{prefix}_{st.name}", fam.component, st.cond, fam.gate, st.needs_not_at_fault))
     tow = fams["tow_funnel"]
-    prov = F.upper(F.col("provider_name"))
     for group, members in tow_groups(rules):
         in_group = tow.component & _c(prov.isin(*members))
         for st in tow.stages:
-            specs.append((f"cnt_tow_{group}_{st.name}", in_group & st.cond, "all", False))
+            parts.append((f"cnt_tow_{group}_{st.name}", in_group, st.cond, "all", False))
     hire = fams["hire_supplier_funnel"]
     for label, name in rules.hire_suppliers:
         for kind, slug in (("HIRE CAR", "hire"), ("CREDIT HIRE", "credit_hire")):
             own = hire.component & _c(prov == name) & _c(F.col("service_type") == kind)
             for st in hire.stages:
-                specs.append((f"cnt_supplier_{label}_{slug}_{st.name}", own & st.cond, hire.gate, False))
+                parts.append((f"cnt_supplier_{label}_{slug}_{st.name}", own, st.cond, hire.gate, False))
     injury = fams["injury_funnel"]
     for label, name, by_prefix in rules.injury_firms:
-        firm = _c(prov.startswith(name)) if by_prefix else _c(prov == name)
+        firm = injury.component & (_c(prov.startswith(name)) if by_prefix else _c(prov == name))
         for st in injury.stages:
-            specs.append((f"cnt_injury_{label}_{st.name}", injury.component & firm & st.cond, injury.gate, False))
-    old = at_fault_old_process(rules)
+            parts.append((f"cnt_injury_{label}_{st.name}", firm, st.cond, injury.gate, False))
+    old = at_fault_old_process(rules, prov)
     for st in old.stages:
-        specs.append((f"cnt_at_fault_old_{st.name}", old.component & st.cond, old.gate, False))
-    specs += [(n, cond, gate, False) for n, cond, gate in uptake_counters(rules)]
-    return specs
+        parts.append((f"cnt_at_fault_old_{st.name}", old.component, st.cond, old.gate, False))
+    parts += [(n, comp, stage, gate, False) for n, comp, stage, gate in uptake_counters(rules, prov)]
+    return parts
 
 
-def at_fault_old_process(rules: Rules = DEFAULT_RULES) -> Family:
+def counter_specs(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column, str, bool]]:
+    """Every claim counter as (column, condition, claim gate, also needs
+    not-at-fault)."""
+    return [(n, comp & stage, gate, naf) for n, comp, stage, gate, naf in counter_parts(rules)]
+
+
+def at_fault_old_process(rules: Rules = DEFAULT_RULES, prov: Column | None = None) -> Family:
     """At-fault member repairs under the old process (repair or work-provider
     components): outcome and network counters.  Kept for the claim summary."""
-    p = _predicates(rules)
+    p = _predicates(rules, prov)
     managed_plain = p["managed"] & ~p["credit"]
     network = managed_plain & _c(F.col("network_approved") == "YES")
     non_network = managed_plain & _c(F.col("network_approved") == "NO")
@@ -472,16 +498,37 @@ def at_fault_old_process(rules: Rules = DEFAULT_RULES) -> Family:
 CounterSpec = tuple[str, Column, str, bool]
 
 
-def component_counts(src: Tables, rules: Rules = DEFAULT_RULES, specs: list[CounterSpec] | None = None) -> DataFrame:
+def component_counts(src: Tables, rules: Rules = DEFAULT_RULES, parts: list[CounterPart] | None = None) -> DataFrame:
     """Ungated counters per claim with a service component: one conditional
-    aggregate over the components, which never touch the claims table."""
+    aggregate over the components, which never touch the claims table.
+
+    Each distinct component condition and stage condition is evaluated once
+    per row into a boolean column (a narrow projection that stays within
+    whole-stage code generation); each counter is then the count of rows
+    where its two flags hold.
+    """
     comps = service_components(src, rules, with_claims=False)
-    specs = specs if specs is not None else counter_specs(rules)
-    return comps.groupBy("claim_id").agg(*[count_when(cond).alias(n) for n, cond, _, _ in specs])
+    flags: dict[str, tuple[str, Column]] = {}
+
+    def flag(c: Column) -> str:
+        key = str(c)
+        if key not in flags:
+            flags[key] = (f"_f{len(flags)}", c)
+        return flags[key][0]
+
+    parts = parts if parts is not None else counter_parts(rules)
+    pairs = [(n, flag(comp), flag(stage)) for n, comp, stage, _, _ in parts]
+    marked = comps.select("claim_id", *[c.alias(a) for a, c in flags.values()])
+    return marked.groupBy("claim_id").agg(
+        *[count_when(F.col(a) & F.col(b)).alias(n) for n, a, b in pairs]
+    )
 
 
 def gated_counters(
-    liability: Column, claim_number: Column, rules: Rules = DEFAULT_RULES, specs: list[CounterSpec] | None = None
+    liability: Column,
+    claim_number: Column,
+    rules: Rules = DEFAULT_RULES,
+    specs: list[CounterPart] | list[CounterSpec] | None = None,
 ) -> list[Column]:
     """Apply each counter's claim gate on a frame holding the claim's
     liability and number next to :func:`component_counts`.  A claim without
@@ -490,7 +537,7 @@ def gated_counters(
     gates: dict[tuple[str, bool], Column] = {}
     null_count, zero = F.lit(None).cast("bigint"), F.lit(0).cast("bigint")
     out = []
-    for name, _, gate, needs_naf in specs if specs is not None else counter_specs(rules):
+    for name, *_, gate, needs_naf in specs if specs is not None else counter_parts(rules):
         if (gate, needs_naf) not in gates:
             ok = claim_gate(gate, liability, claim_number, rules)
             gates[(gate, needs_naf)] = ok & naf if needs_naf else ok
@@ -560,7 +607,7 @@ def tow_product_flags(
 
 
 def _claims_with_counters(src: Tables, rules: Rules) -> DataFrame:
-    specs = counter_specs(rules)
+    specs = counter_parts(rules)
     claims = current_claim_rows(src).select(
         "claim_id", "subrogated", "claim_number", code("liability_decision").alias("liability")
     )

@@ -222,7 +222,7 @@ def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules
     ledgers are stacked and reduced in one aggregate.
     """
     profile = claim_profile(src, as_of, rules)
-    specs = S.counter_specs(rules)
+    specs = S.counter_parts(rules)
     df = profile.join(S.component_counts(src, rules, specs), "claim_id", "left").join(L.claim_ledger(src, rules), "claim_id", "left")
     names = [n for n, *_ in specs]
     gated = dict(zip(names, S.gated_counters(F.col("liability_decision"), F.col("claim_number"), rules, specs)))
