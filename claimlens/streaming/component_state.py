@@ -5,9 +5,9 @@ The stream is read from a folder of Parquet files with the declared schema.
 A streaming aggregation keeps, per component, the transaction with the
 highest sequence (then transaction key) in Spark's checkpointed state store,
 so a late row with a lower sequence never replaces a newer one and exact
-repeats change nothing.  Each micro-batch's updated components are written
-to a change log partitioned by batch id; replaying a batch after a restart
-rewrites exactly that batch's partition.  The current-state table is the
+repeats change nothing.  Each micro-batch's updated components are appended
+to a change log partitioned by batch id; a batch replayed after a restart
+appends copies that the newest-row view collapses.  The current-state table is the
 newest logged row per component.  :func:`compact_component_state` folds the
 log into a base tagged with the last batch it covers, so reads stay
 proportional to the state plus the batches since the last fold.
@@ -58,12 +58,10 @@ def start_component_state(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{root}/changes")
+        # Appending never removes earlier output; a batch replayed after a
+        # restart only adds copies of rows the state view already collapses.
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
+            f"{root}/changes"
         )
 
     writer = (

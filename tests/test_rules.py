@@ -1,4 +1,7 @@
-"""Hand-worked cases for the business rules, one per branch or edge."""
+"""Hand-worked cases for the business rules, one per branch or edge.
+
+All names, ids and amounts are made up for the tests.
+"""
 
 from __future__ import annotations
 
