@@ -371,6 +371,10 @@ def recovery_demands(spark: SparkSession, path: str) -> DataFrame:
     return marts.recovery_demands(_src(spark, path))
 
 
+def complaints_detail(spark: SparkSession, path: str) -> DataFrame:
+    return marts.complaints_detail(_src(spark, path))
+
+
 # ---------------------------------------------------------------- writing jobs
 # These write below the session's shared work folder (``spark.checkpoint.dir``),
 # in a fresh run folder per call, and return what they report.

@@ -431,3 +431,38 @@ def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .join(I.recovery_contacts(src), "claim_id", "left")
         .withColumn("debtor", F.coalesce(F.col("debtor"), F.col("tp_insurer")))
     )
+
+
+# ---------------------------------------------------------------- complaints
+
+
+def complaints_detail(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The complaints report widened with the claim's line of business and
+    policy, the complainant's name, the creating, resolving and handling
+    users, and the complaint's origin, reason, type, outcome and
+    compensation."""
+    report = D.complaints_report(src, as_of)
+    cur = top_per_key(src.complaints.filter(is_current()), ["complaint_id"], [F.col("complaint_key").desc()]).select(
+        "complaint_id", "from_party_id", "created_by_id", "resolved_by_id", "handler_id", "justified", "origin",
+        "complaint_reason", "type_description", "concluded_date", "compensation",
+    )
+    party = top_per_key(C.current_links(src), ["party_id"], [F.col("link_key").desc()]).select(
+        F.col("party_id").alias("from_party_id"),
+        F.coalesce(
+            F.col("organisation_name"), F.col("companyname"), joined_text([F.col("forename"), F.col("surname")])
+        ).alias("complainant"),
+    )
+    claims = claim_profile(src, as_of, rules, with_people=False).select("claim_id", "workstream", "policy_number")
+    return (
+        report.join(cur, "complaint_id", "left")
+        .join(party, "from_party_id", "left")
+        .join(C.user_names(src, "created_by_id", "created_by"), "created_by_id", "left")
+        .join(C.user_names(src, "resolved_by_id", "resolved_by"), "resolved_by_id", "left")
+        .join(C.user_names(src, "handler_id", "complaint_handler"), "handler_id", "left")
+        .join(claims, "claim_id", "left")
+        .select(
+            *report.columns, "workstream", "policy_number", "from_party_id", "complainant", "created_by_id",
+            "created_by", "resolved_by_id", "resolved_by", "handler_id", "complaint_handler", "justified", "origin",
+            "complaint_reason", "type_description", "concluded_date", "compensation",
+        )
+    )

@@ -88,3 +88,13 @@ def test_reordered_input_changes_nothing(spark, sf001):
     a = funnels.family_report(src, "subrogated_repair_funnel")
     b = funnels.family_report(shuffled, "subrogated_repair_funnel")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_complaints_detail_extends_the_report(spark, sf001):
+    report = jobs.complaints_report(spark, sf001)
+    detail = jobs.complaints_detail(spark, sf001)
+    assert detail.columns[: len(report.columns)] == report.columns
+    base = detail.select(*report.columns)
+    assert sorted(map(tuple, base.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
+    named = detail.filter(F.col("created_by_id").isNotNull())
+    assert named.filter(F.col("created_by").isNull()).count() < named.count()
