@@ -238,12 +238,11 @@ def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules
 # ---------------------------------------------------------------- deployments
 
 
-def linked_claims(src: Tables) -> DataFrame:
+def linked_claims(profile: DataFrame) -> DataFrame:
     """For each claim number, the lowest current claim that cites it as its
     external reference (reduced per reference before joining)."""
-    cur = C.current_claim_rows(src)
     return (
-        cur.filter(F.col("external_reference").isNotNull())
+        profile.filter(F.col("external_reference").isNotNull())
         .groupBy(code("external_reference").alias("_ref"))
         .agg(F.min("claim_number").alias("linked_claim_number"))
     )
@@ -272,7 +271,8 @@ def deployments(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
         D.refuser_column(),
         reg, cat,
     )
-    claims = claim_profile(src, as_of, rules).select(
+    profile = claim_profile(src, as_of, rules)
+    claims = profile.select(
         "claim_id", "claim_number", F.col("status_code").alias("claim_status"), "liability_decision",
         "notification_date", "workstream", "creator", "creator_team",
         F.col("registration").alias("insured_registration"), "vehicle_make", "vehicle_model", "policyholder_name",
@@ -282,7 +282,7 @@ def deployments(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
         .join(C.user_names(src, "deployer_id", "deployer"), "deployer_id", "left")
         .join(C.user_names(src, "refuser_id", "refuser"), "refuser_id", "left")
         .join(claims, "claim_id", "left")
-        .join(linked_claims(src), code("claim_number") == F.col("_ref"), "left")
+        .join(linked_claims(profile), code("claim_number") == F.col("_ref"), "left")
     )
     return df.select(
         "claim_id", "job_component_id", "job_id", "job_type", "job_party_type", "component_type_code", "status",
