@@ -7,6 +7,7 @@ from claimlens.functions.columns import (
     is_current,
     joined_text,
     minute_of_day,
+    ntz_literal,
     starts_with_any,
     sunday_weeks,
     working_days,
@@ -19,6 +20,7 @@ __all__ = [
     "is_current",
     "joined_text",
     "minute_of_day",
+    "ntz_literal",
     "starts_with_any",
     "sunday_weeks",
     "working_days",

@@ -7,6 +7,7 @@ expression.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -20,6 +21,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp without time zone, built from its text so that neither the
+    Python process's nor the session's time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def code(c: str | Column) -> Column:
     """Normalised code: trimmed and upper-cased, NULL stays NULL."""
     return F.upper(F.trim(_col(c)))

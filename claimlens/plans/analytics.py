@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from claimlens.functions.columns import calendar_days, code, is_current
+from claimlens.functions.columns import calendar_days, code, is_current, ntz_literal
 from claimlens.plans.claims import current_claim_rows, current_tasks, finance_workstream, notification_method
 from claimlens.plans.funnels import current_components
 from claimlens.plans.ledgers import repair_debt
@@ -28,9 +28,6 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
 
 def daily_intake_counts(src: Tables) -> DataFrame:
     claims = current_claim_rows(src)
@@ -55,7 +52,7 @@ def handler_workload(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFra
     open_rows = current_tasks(src).filter(~t.isin("COMPLETED", "CANCELLED"))
     return open_rows.groupBy("user_party_id", "workgroup").agg(
         F.count(F.lit(1)).alias("open_tasks"),
-        F.count(F.when(F.col("due_date") < _ts(as_of), 1)).alias("overdue"),
+        F.count(F.when(F.col("due_date") < ntz_literal(as_of), 1)).alias("overdue"),
     )
 
 
@@ -108,7 +105,7 @@ def claim_lifecycle(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFram
         F.count(F.when(status == "REOPENED", 1)).alias("reopened"),
     ).filter(F.col("cur").isNotNull())
     closed = F.col("cur.status_code") == "CLOSED"
-    end = F.when(closed, F.col("cur.closed_date")).otherwise(_ts(as_of))
+    end = F.when(closed, F.col("cur.closed_date")).otherwise(ntz_literal(as_of))
     return per_claim.select(
         "claim_id",
         F.col("cur.claim_number").alias("claim_number"),

@@ -19,15 +19,13 @@ from claimlens.functions.columns import (
     is_current,
     joined_text,
     minute_of_day,
+    ntz_literal,
     starts_with_any,
 )
 from claimlens.operators.relational import classify, count_when, top_per_key
 from claimlens.sources.tables import Tables
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
 
 def literal_map(mapping: dict[str, str]) -> Column:
     items: list[Column] = []
@@ -64,7 +62,7 @@ def claims_as_of(src: Tables, t: dt.datetime = DEFAULT_POINT_IN_TIME) -> DataFra
     Flags are ignored: history is read on purpose.
     """
     cv = src.claim_versions
-    valid = cv.filter((F.col("eff_start") <= _ts(t)) & (_ts(t) <= F.col("eff_end")))
+    valid = cv.filter((F.col("eff_start") <= ntz_literal(t)) & (ntz_literal(t) <= F.col("eff_end")))
     picked = top_per_key(valid, ["claim_id"], [F.col("transaction_seq").desc(), F.col("claim_key").desc()])
     return picked.select(
         "claim_id",
@@ -251,7 +249,7 @@ def policyholder_profile(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> Dat
         "email",
         "mobile",
         "postcode",
-        elapsed_years(F.col("dob"), _ts(as_of)).alias("age"),
+        elapsed_years(F.col("dob"), ntz_literal(as_of)).alias("age"),
     )
     claims = current_claim_rows(src).select(
         "claim_id", calendar_days("incident_date", "notification_date").cast("int").alias("days_to_notify")
@@ -348,7 +346,7 @@ def out_of_hours(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def period_flag_columns(notified: Column, as_of: dt.datetime, rules: Rules) -> list[Column]:
-    g = calendar_days(notified, _ts(as_of))
+    g = calendar_days(notified, ntz_literal(as_of))
     bound = rules.week_to_date_bound[as_of.isoweekday() % 7]
 
     def flag(c: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from claimlens.functions.columns import calendar_days, code, is_current, joined_text
+from claimlens.functions.columns import calendar_days, code, is_current, joined_text, ntz_literal
 from claimlens.operators.relational import bucket_sums, classify, top_per_key
 from claimlens.plans.claims import current_claim_rows, current_links
 from claimlens.sources.tables import Tables
@@ -22,9 +22,6 @@ from claimlens.sources.tables import Tables
 MONEY = "decimal(28,2)"
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
 
 def current_reserves(src: Tables) -> DataFrame:
     return src.reserves.filter(is_current())
@@ -247,7 +244,7 @@ def last_recovery_negotiation(src: Tables) -> DataFrame:
 
 
 def recovery_status_rule(pr: Column, rr: Column, pp: Column, rp: Column, d: Column, as_of: dt.datetime, rules: Rules) -> Column:
-    days = calendar_days(d, _ts(as_of))
+    days = calendar_days(d, ntz_literal(as_of))
     fees = [F.lit(v).cast("decimal(18,2)") for v in rules.fee_amounts]
     rules_list = [
         ((pr > 0) & d.isNull(), "Reserved"),

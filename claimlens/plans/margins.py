@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from claimlens.functions.columns import code
+from claimlens.functions.columns import code, ntz_literal
 from claimlens.operators.relational import classify
 from claimlens.plans.marts import claim_profile
 from claimlens.plans.funnels import service_progress
@@ -42,9 +42,6 @@ class WipRates:
     hire: Decimal
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
 
 def wip_rates(previous: DataFrame | None, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> WipRates:
     """Margin over cost of the previous run's invoiced jobs dated within the
@@ -56,7 +53,7 @@ def wip_rates(previous: DataFrame | None, as_of: dt.datetime = DEFAULT_AS_OF, ru
     seed = WipRates(Decimal(rules.seed_repair_rate), Decimal(rules.seed_hire_rate))
     if previous is None:
         return seed
-    since = _ts(months_before(as_of, rules.rate_window_months))
+    since = ntz_literal(months_before(as_of, rules.rate_window_months))
 
     def rate(kind: str) -> Column:
         ok = (F.col(f"{kind}_summary") == "Invoiced") & (F.col(f"{kind}_date") >= since)

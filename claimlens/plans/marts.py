@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from claimlens.functions.columns import calendar_days, code, elapsed_years, is_current, joined_text
+from claimlens.functions.columns import calendar_days, code, elapsed_years, is_current, joined_text, ntz_literal
 from claimlens.operators.relational import classify, top_per_key
 from claimlens.plans import claims as C
 from claimlens.plans import funnels as S
@@ -200,7 +200,7 @@ def build_claim_profile(
         joined_text([ph["title"], ph["forename"], ph["surname"]]).alias("policyholder_name"),
         ph["email"].alias("policyholder_email"), ph["mobile"].alias("policyholder_mobile"),
         ph["postcode"].alias("policyholder_postcode"),
-        elapsed_years(ph["dob"], F.lit(as_of).cast("timestamp_ntz")).alias("policyholder_age"),
+        elapsed_years(ph["dob"], ntz_literal(as_of)).alias("policyholder_age"),
         calendar_days("incident_date", "notification_date").cast("int").alias("days_to_notify"),
         F.col("veh.vehicle_id").alias("vehicle_id"), F.col("veh.registration").alias("registration"),
         F.col("veh.vehicle_make").alias("vehicle_make"), F.col("veh.vehicle_model").alias("vehicle_model"),

@@ -10,16 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, OPEN_END, Rules
-from claimlens.functions.columns import calendar_days, code, is_current, working_days
+from claimlens.functions.columns import calendar_days, code, is_current, ntz_literal, working_days
 from claimlens.operators.relational import classify, number_within, top_per_key
 from claimlens.plans.claims import current_claim_rows, current_links, current_tasks, user_names
 from claimlens.plans.funnels import current_components
 from claimlens.sources.tables import Tables
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
 
 def months_before(t: dt.datetime, months: int) -> dt.datetime:
     """Same clock time ``months`` calendar months earlier (day clamped to the month's end)."""
@@ -181,7 +178,7 @@ def complaints_report(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
         yn(calendar_days(created, resolved) <= 1).alias("resolved_1_day"),
         yn(calendar_days(created, resolved) <= 4).alias("resolved_4_days"),
         within3.alias("within_3_working_days"),
-        (calendar_days(received, F.coalesce(resolved, _ts(as_of))) + 1).cast("int").alias("days_open"),
+        (calendar_days(received, F.coalesce(resolved, ntz_literal(as_of))) + 1).cast("int").alias("days_open"),
         F.col("complaint_seq").cast("int"),
         F.when(status.isin("RESOLVED", "CONCLUDED") & not_eod, 1).otherwise(0).cast("int").alias("resolved_count"),
         F.when((within3 == "Y") & F.coalesce(status != "ERRONEOUS", F.lit(True)) & informal_reason, 1)
@@ -210,7 +207,7 @@ def handler_spells(src: Tables) -> DataFrame:
         .join(_claim_numbers(src), "claim_id", "left")
         .join(user_names(src, "party_id", "handler"), "party_id", "left")
     )
-    open_end = F.col("_end") == _ts(OPEN_END)
+    open_end = F.col("_end") == ntz_literal(OPEN_END)
     return df.select(
         "claim_id",
         "claim_number",
@@ -271,7 +268,7 @@ def third_parties(src: Tables) -> DataFrame:
 def open_tasks(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     cur = current_tasks(src)
     t = code("transaction_type")
-    cutoff = _ts(months_before(as_of, rules.task_recent_months))
+    cutoff = ntz_literal(months_before(as_of, rules.task_recent_months))
     keep = F.coalesce(~t.isin("COMPLETED", "CANCELLED"), F.lit(False)) | F.coalesce(F.col("date_completed") >= cutoff, F.lit(False))
     df = cur.filter(keep).join(_claim_numbers(src), "claim_id", "left")
     return df.select(

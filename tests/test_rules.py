@@ -286,3 +286,14 @@ def test_generic_lookup_operators(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 12), (2, None)]
     flagged = flag_exists(parent, cur, ["id"], "has")
     assert sorted(map(tuple, flagged.collect())) == [(1, 1), (2, 0)]
+
+
+def test_reporting_date_ignores_session_time_zone(spark):
+    src = tables(spark, claim_versions=[claim(1, notification_date=ts(2024, 7, 2, 23, 30))])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        row = claims.period_flags(src).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row["yesterday"], row["week_to_date"]) == (1, 0)
