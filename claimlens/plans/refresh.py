@@ -10,6 +10,7 @@ the wall clock: ``as_of`` is the only time input.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame
 
@@ -60,25 +61,51 @@ def refresh_marts(
     as_of: dt.datetime = DEFAULT_AS_OF,
     rules: Rules = DEFAULT_RULES,
     names: tuple[str, ...] = MART_ORDER,
+    parallel: int = 4,
 ) -> DataFrame:
-    """Write every mart below ``target_root``; one row per mart with the rows written."""
+    """Write every mart below ``target_root``; one row per mart with the rows written.
+
+    The shared claim profile is written first and read back by the marts.
+    Independent marts are then written by up to ``parallel`` concurrent Spark
+    jobs (so small marts do not leave a large cluster idle); margins follow
+    the job financials they are built on.  A mart whose write fails keeps its
+    previous version; the run raises after the other marts are written.
+    """
     spark = src.spark
     root = target_root.rstrip("/")
     previous = None
     if storage.exists(spark, f"{root}/margins"):
         previous = spark.read.parquet(f"{root}/margins")
-    # The claim profile feeds five marts: build it once, write it, and let
-    # the marts read the written copy (this also cuts their lineage).
     profile_path = f"{root}/_work/claim_profile-{storage.run_id()}"
     storage.materialize(marts.claim_profile(src, as_of, rules), profile_path, sort_within=["claim_id"])
     src.provide(marts.profile_key(as_of, rules), spark.read.parquet(profile_path))
-    counts = []
-    for name in names:
+
+    def write(name: str) -> int:
         df = build_mart(name, src, as_of, rules, previous if name == "margins" else None)
         key = [c for c in ("claim_id",) if c in df.columns]
-        target = f"{root}/{name}"
-        counts.append((name, storage.materialize(df, target, sort_within=key or None)))
-        if name == "job_financials":
+        return storage.materialize(df, f"{root}/{name}", sort_within=key or None)
+
+    counts: dict[str, int] = {}
+    failures: dict[str, BaseException] = {}
+    first = [n for n in names if n != "margins"]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {pool.submit(write, n): n for n in first}
+        for fut in as_completed(futures):
+            name = futures[fut]
+            try:
+                counts[name] = fut.result()
+            except Exception as exc:  # the other marts still complete
+                failures[name] = exc
+    if "margins" in names:
+        if "job_financials" in counts:
             # Margins are built on the job financials just written.
-            src.provide(("job_financials", id(rules)), spark.read.parquet(target))
-    return spark.createDataFrame(counts, "mart_name string, row_count bigint")
+            src.provide(("job_financials", id(rules)), spark.read.parquet(f"{root}/job_financials"))
+        try:
+            counts["margins"] = write("margins")
+        except Exception as exc:
+            failures["margins"] = exc
+    if failures:
+        raise RuntimeError(f"marts not refreshed (previous versions kept): {sorted(failures)}") from next(
+            iter(failures.values())
+        )
+    return spark.createDataFrame([(n, counts[n]) for n in names], "mart_name string, row_count bigint")

@@ -183,3 +183,23 @@ def test_catalog_landing_buckets_by_claim(spark, sf001, scratch_dir):
     assert rows_of(marts.claim_summary(bucketed)) == rows_of(marts.claim_summary(plain))
     plan = marts._version_profile(bucketed, ["claim_number"])._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(claim_id" not in plan
+
+
+def test_failed_mart_keeps_previous_version(spark, sf001, scratch_dir, monkeypatch):
+    from claimlens.plans import refresh
+
+    src = Tables(spark, sf001)
+    names = ("witnesses", "open_tasks", "reserve_lines")
+    first = {r["mart_name"]: r["row_count"] for r in refresh.refresh_marts(src, scratch_dir, names=names).collect()}
+    real = refresh.build_mart
+
+    def flaky(name, *args):
+        if name == "witnesses":
+            raise ValueError("made-up failure for the test")
+        return real(name, *args)
+
+    monkeypatch.setattr(refresh, "build_mart", flaky)
+    with pytest.raises(RuntimeError, match="witnesses"):
+        refresh.refresh_marts(Tables(spark, sf001), scratch_dir, names=names)
+    assert spark.read.parquet(os.path.join(scratch_dir, "witnesses")).count() == first["witnesses"]
+    assert spark.read.parquet(os.path.join(scratch_dir, "open_tasks")).count() == first["open_tasks"]
