@@ -30,6 +30,7 @@ QUANTILE_ACCURACY = 10000
 
 
 def daily_intake_counts(src: Tables) -> DataFrame:
+    """Current claims per notification day, channel and claim-number prefix."""
     claims = current_claim_rows(src)
     return claims.groupBy(
         F.to_date("notification_date").alias("notified"),
@@ -39,6 +40,7 @@ def daily_intake_counts(src: Tables) -> DataFrame:
 
 
 def debt_ageing_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Repair-debt jobs and recovery reserve per status band and finance workstream."""
     debt = repair_debt(src, as_of, rules).select("claim_id", "recovery_status", "rr_repair")
     df = debt.join(finance_workstream(src, rules), "claim_id", "left")
     return df.groupBy("recovery_status", "finance_workstream").agg(
@@ -48,6 +50,7 @@ def debt_ageing_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules:
 
 
 def handler_workload(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open and overdue tasks per user and workgroup at the reporting date."""
     t = code("transaction_type")
     open_rows = current_tasks(src).filter(~t.isin("COMPLETED", "CANCELLED"))
     return open_rows.groupBy("user_party_id", "workgroup").agg(
@@ -57,6 +60,8 @@ def handler_workload(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFra
 
 
 def provider_claims_approx(src: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Rows and an approximate distinct-claim count per provider and month
+    (mergeable sketch, partially aggregated)."""
     rows = src.job_components.filter(F.col("claim_id").isNotNull() & F.col("serviceprovider_key").isNotNull())
     return rows.groupBy(
         "serviceprovider_key", F.trunc(F.to_date("transaction_date"), "month").alias("month")
@@ -67,6 +72,8 @@ def provider_claims_approx(src: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
 
 
 def repair_days_quantiles(src: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Repairs and approximate median and 90th-percentile repair days per
+    provider."""
     comp = current_components(src).filter(
         (code("component_type_code") == "MOTOR_REPAIR")
         & F.col("work_started_date").isNotNull()

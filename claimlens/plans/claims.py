@@ -45,6 +45,7 @@ def current_claim_rows(src: Tables) -> DataFrame:
 
 
 def current_claims(src: Tables) -> DataFrame:
+    """Present version of each claim, with status and liability normalised."""
     return current_claim_rows(src).select(
         "claim_id",
         "claim_key",
@@ -114,6 +115,8 @@ def notification_method(c: Column) -> Column:
 
 
 def intake_channel(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Notification method (blank is voice, the portal is ENOL, others upper-cased) and
+    whether the claim was imported (YES sorts first)."""
     claims = current_claim_rows(src)
     imported = code("notification_method") == rules.import_method
     return claims.select(
@@ -125,6 +128,8 @@ def intake_channel(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def intake_incomplete(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """1 when the claim has a task whose current row is an intake-incomplete task
+    not yet completed (completion key 0), else 0."""
     tasks = current_tasks(src).filter(
         code("task_name").isin(*rules.intake_incomplete_tasks) & (F.col("completed_date_key") == 0)
     )
@@ -160,6 +165,9 @@ def _own_brand(name: Column, rules: Rules) -> Column:
 
 
 def claim_workstream(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Member claims are MEMBER; insured claims with a policy number are OWN for the
+    own policy prefixes, else PANEL; without one, OWN for an own-brand current
+    insurer, PANEL for any other named insurer; otherwise NULL."""
     claims = current_claim_rows(src).select("claim_id", "claim_number", "policy_number")
     df = claims.join(current_insurer(src), "claim_id", "left")
     return df.select("claim_id", workstream_rule(F.col("claim_number"), F.col("policy_number"), F.col("insurer"), rules).alias("workstream"))
@@ -195,6 +203,8 @@ def finance_workstream_rule(claim_number: Column, insurer: Column, rules: Rules)
 
 
 def finance_workstream(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Overrides first; insured claims are OWN or PANEL by the current insurer's
+    name; everything else is MEMBER."""
     claims = current_claim_rows(src).select("claim_id", "claim_number")
     df = claims.join(current_insurer(src), "claim_id", "left")
     return df.select("claim_id", finance_workstream_rule(F.col("claim_number"), F.col("insurer"), rules).alias("finance_workstream"))
@@ -204,6 +214,8 @@ def finance_workstream(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def third_party_counts(src: Tables) -> DataFrame:
+    """Distinct current third parties per claim, and those drivers or owners with a
+    phone number; NULL instead of 0."""
     tp = current_links(src, "THIRD_PARTY")
     phone = F.lit(False)
     for c in ("mobile", "daytime_phone", "evening_phone"):
@@ -226,6 +238,8 @@ def third_party_counts(src: Tables) -> DataFrame:
 
 
 def liability_flags(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """0/1 flags for the normalised liability decision, own-brand other-side
+    insurer, and the rejection reason (N/A when subrogated)."""
     claims = current_claim_rows(src)
     ld = code("liability_decision")
 
@@ -243,6 +257,8 @@ def liability_flags(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def policyholder_profile(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Name, contacts and age (whole years at the reporting date) of the
+    latest current policyholder link; days from incident to notification."""
     ph = _latest_link(current_links(src, "POLICYHOLDER"), ["claim_id"]).select(
         "claim_id",
         joined_text(["title", "forename", "surname"]).alias("name"),
@@ -270,6 +286,7 @@ def own_vehicle(src: Tables) -> DataFrame:
 
 
 def insured_vehicle(src: Tables) -> DataFrame:
+    """The claim's own vehicle, for current claims that have one."""
     claims = current_claim_rows(src).select("claim_id")
     veh = own_vehicle(src).select(
         "claim_id", "vehicle_id", "registration", "vehicle_make", "vehicle_model", "repairable", "total_loss"
@@ -292,6 +309,8 @@ def repairability_rule(repairable: Column, total_loss: Column, has_vehicle: Colu
 
 
 def repairability(src: Tables) -> DataFrame:
+    """REPAIRABLE, TOTAL LOSS or UNKNOWN from the own vehicle's condition fields,
+    first matching rule wins; the total-loss flag defaults to NO."""
     veh = own_vehicle(src).select("claim_id", "repairable", "total_loss", F.lit(True).alias("_has"))
     df = current_claim_rows(src).select("claim_id").join(veh, "claim_id", "left")
     state, flag = repairability_rule(F.col("repairable"), F.col("total_loss"), F.coalesce(F.col("_has"), F.lit(False)))
@@ -340,6 +359,7 @@ def out_of_hours_rule(number: Column, notified: Column, rules: Rules) -> Column:
 
 
 def out_of_hours(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """YES when notified inside the insured or member out-of-hours windows."""
     return current_claim_rows(src).select(
         "claim_id", out_of_hours_rule(F.col("claim_number"), F.col("notification_date"), rules).alias("out_of_hours")
     )
@@ -361,6 +381,8 @@ def period_flag_columns(notified: Column, as_of: dt.datetime, rules: Rules) -> l
 
 
 def period_flags(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Yesterday, week-to-date (today and yesterday excluded), month- and
+    year-to-date flags against the reporting date."""
     return current_claim_rows(src).select("claim_id", *period_flag_columns(F.col("notification_date"), as_of, rules))
 
 

@@ -42,6 +42,7 @@ def addressee_name(partytype: Column, organisation: Column, company: Column, for
 
 
 def invoice_addressees(src: Tables) -> DataFrame:
+    """Display name of each current line's addressee by its party type."""
     party = _party_by_id(src).select(
         F.col("party_id").alias("invoice_to_party_id"),
         addressee_name(
@@ -152,6 +153,7 @@ def credit_split(invoice_type: Column, reason: Column, gross: Column) -> tuple[C
 
 
 def credit_notes(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Credit splits of each invoice demand line (zero for non-credit lines)."""
     error, abandoned, cleansed = credit_split(F.col("invoice_type"), F.col("credit_note_reason"), F.col("gross_amt"))
     return demand_lines(src, rules).select(
         "invoice_line_key", error.alias("error_amt"), abandoned.alias("abandoned_amt"), cleansed.alias("cleansed_amt")

@@ -48,6 +48,7 @@ def current_recoveries(src: Tables, condition: Column | None = None) -> DataFram
 
 
 def reserves_by_head(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Current reserve and recovery reserve per claim in head buckets (empty is 0)."""
     cat = code("hod_description")
     return current_reserves(src).groupBy("claim_id").agg(
         *bucket_sums(
@@ -74,6 +75,8 @@ def payments_by_head(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def recoveries_by_head(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Recovered amounts per claim in head buckets, any status; copies count once
+    and a missing claim id counts as claim 0."""
     cat = code("hod_description")
     rec = current_recoveries(src).withColumn("claim_id", F.coalesce(F.col("claim_id"), F.lit(0).cast("bigint")))
     return rec.groupBy("claim_id").agg(

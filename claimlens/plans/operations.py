@@ -127,6 +127,7 @@ def repairer_team(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def service_timeline(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Service label, milestone dates and repair or hire days per current component."""
     return components_with_provider(src).select("job_component_id", "claim_id", *timeline_columns(rules))
 
 
@@ -155,6 +156,8 @@ def hire_vehicles(src: Tables) -> DataFrame:
 
 
 def complaints_report(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One row per current complaint: timeliness flags, days open (plus one),
+    sequence within the claim, and resolved and informal counters."""
     cur = top_per_key(src.complaints.filter(is_current()), ["complaint_id"], [F.col("complaint_key").desc()])
     created, received, resolved = F.col("created_date"), F.col("received_date"), F.col("resolution_date")
 
@@ -232,6 +235,7 @@ def _parties_on_current_claims(src: Tables, nature: str) -> DataFrame:
 
 
 def witnesses(src: Tables) -> DataFrame:
+    """Witnesses of each current claim numbered by party id, with contact details."""
     df = number_within(_parties_on_current_claims(src, "WITNESS"), ["claim_id"], ["party_id"], "witness_number")
     return df.select(
         F.col("witness_number").cast("int"),
@@ -266,6 +270,8 @@ def third_parties(src: Tables) -> DataFrame:
 
 
 def open_tasks(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Current tasks still open, or completed or cancelled within the recent months
+    before the reporting date."""
     cur = current_tasks(src)
     t = code("transaction_type")
     cutoff = ntz_literal(months_before(as_of, rules.task_recent_months))
@@ -278,6 +284,8 @@ def open_tasks(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = D
 
 
 def task_diary(src: Tables) -> DataFrame:
+    """Diary date (due or deferral date) and activation time by the kind of the
+    task's current transaction."""
     t = code("transaction_type")
     return current_tasks(src).select(
         "task_id",
@@ -319,6 +327,7 @@ def sub_claim_type(party_type: Column, job_type: Column) -> Column:
 
 
 def reserve_lines(src: Tables) -> DataFrame:
+    """Current reserve lines on current claims with the job's sub-claim type."""
     res = src.reserves.filter(is_current())
     jobs = top_per_key(
         src.job_components.filter(is_current()), ["job_id"], [F.col("component_txn_key").desc()]
