@@ -5,9 +5,13 @@ Examples (with ``spark-submit`` or plain ``python -m``)::
     python -m claimlens report job_financials --input /data/claims --output /lake/job_financials
     python -m claimlens refresh --input /data/claims --target /lake/marts --as-of 2024-07-03T12:00:00
     python -m claimlens ingest --input /raw/claims --target /lake/landed
+    python -m claimlens catalog-ingest --input /raw/claims --database landed --target /lake/landed_tables
+    python -m claimlens refresh --database landed --target /lake/marts
     python -m claimlens snapshot --input /data/claims --target /lake/snapshots --as-of 2024-07-03T12:00:00
 
-``--input`` is a folder of ``<table>.parquet`` raw tables.  Reports write
+``--input`` is a folder of ``<table>.parquet`` raw tables; ``--database``
+reads catalog tables instead (for example the claim-bucketed copies written
+by ``catalog-ingest``).  Reports write
 Parquet through the staging-then-swap writer; the refresh and snapshot print
 the rows they wrote.
 """
@@ -45,22 +49,33 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--output", required=True)
     for name in ("refresh", "snapshot"):
         p = sub.add_parser(name)
-        p.add_argument("--input", required=True)
+        source = p.add_mutually_exclusive_group(required=True)
+        source.add_argument("--input")
+        source.add_argument("--database")
         p.add_argument("--target", required=True)
         p.add_argument("--as-of", type=dt.datetime.fromisoformat, default=DEFAULT_AS_OF)
     ing = sub.add_parser("ingest", help="full refresh of the landed copies")
     ing.add_argument("--input", required=True)
     ing.add_argument("--target", required=True)
+    cat = sub.add_parser("catalog-ingest", help="land claim-scoped tables bucketed by claim id")
+    cat.add_argument("--input", required=True)
+    cat.add_argument("--database", required=True)
+    cat.add_argument("--target", required=True)
+    cat.add_argument("--buckets", type=int, default=64)
     args = parser.parse_args(argv)
 
+    def source(spark: SparkSession) -> Tables:
+        return Tables(spark, database=args.database) if args.database else Tables(spark, args.input)
+
+
     spark = SparkSession.builder.appName(f"claimlens-{args.command}").getOrCreate()
     if args.command == "report":
         rows = storage.materialize(getattr(jobs, args.name)(spark, args.input), args.output)
         print(f"{args.name}: {rows} rows")
     elif args.command == "refresh":
-        refresh.refresh_marts(Tables(spark, args.input), args.target, as_of=args.as_of).show(truncate=False)
+        refresh.refresh_marts(source(spark), args.target, as_of=args.as_of).show(truncate=False)
     elif args.command == "snapshot":
-        src = Tables(spark, args.input)
+        src = source(spark)
         todays = {
             "claim_summary": marts.claim_summary(src, args.as_of),
             "complaints_report": operations.complaints_report(src, args.as_of),
@@ -68,6 +83,10 @@ def main(argv: list[str] | None = None) -> int:
         snapshots.snapshot_marts(spark, todays, args.target, args.as_of.date()).show(truncate=False)
     elif args.command == "ingest":
         landing.ingest_tables(spark, landing.parquet_reader(spark, args.input), args.target).show(truncate=False)
+    elif args.command == "catalog-ingest":
+        landing.ingest_to_catalog(
+            spark, landing.parquet_reader(spark, args.input), args.database, args.target, buckets=args.buckets
+        ).show(truncate=False)
     return 0
 
 
