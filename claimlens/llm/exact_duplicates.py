@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.work import written
+from claimlens.llm.work import salted_join, written
 
 PREFIX_CHARS = 256
 
@@ -36,9 +36,10 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     hashed = rows.join(shared, (F.col("length") == F.col("l")) & (F.col("prefix") == F.col("p")), "left")
     table = written(hashed.select("row", F.when(F.col("l").isNotNull(), F.unhex(F.sha2("body", 256))).alias("digest")), "digests")
     groups = table.where("digest is not null").groupBy("digest").agg(F.max("row.id").alias("keep"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    found = table.join(groups.withColumnRenamed("digest", "of"), F.col("digest") == F.col("of"), "left")
+    found = salted_join(table.where("digest is not null"), groups, "digest").select("row", F.when(F.col("size") > 1, F.lit(True)).alias("of"), "keep", "size")
+    single = table.where("digest is null").select("row", *(F.lit(None).cast(t).alias(c) for c, t in found.dtypes[1:]))
     keep = F.when(F.col("of").isNotNull(), F.col("keep")).otherwise(F.col("row.id"))
-    return found.select(
+    return found.unionByName(single).select(
         F.col("row.id").alias(id_column), keep.alias("keep_id"), F.coalesce("size", F.lit(1).cast("long")).alias("group_size"),
         F.col("row.id").eqNullSafe(keep).alias("kept"), *(F.col("row")[c].alias(c) for c in carry),
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import exact_duplicates as exact
-from claimlens.llm import quality, warc
+from claimlens.llm import byte_bpe, packing, quality, repeated_passages, similarity_join, token_files, warc
 from claimlens.llm.work import work_path
 
 
@@ -14,6 +16,32 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+#: How the vocabularies of rank files split text.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    return packing.packed_sequences(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), end=1)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as token files and tells what is read back of each."""
+    path = work_path(spark, "token_files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, _vocabulary("word_bpe_49k.json"), end=2)
+    return token_files.read_token_files(spark, path).drop("ids")
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes and decodes each document by the many-language byte vocabulary."""
+    tokens = byte_bpe.read_ranks(_vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return byte_bpe.encoded_documents(_table(spark, folder, "documents"), tokens, SPLIT_PATTERN, digests=True)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, distances from the language's usual text, and verdict of each document."""
     return quality.quality_rules(_table(spark, folder, "documents"))
@@ -25,6 +53,17 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact.exact_duplicates(docs, carry=("text_sha256",))
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier ones have already said, and a digest of the rest."""
+    found = repeated_passages.without_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are nearly the same, by class, and how many each is linked to."""
+    return similarity_join.similar_documents(_table(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages as WARC archives and tells what each record, read back, says of its page."""
     path = work_path(spark, "archives")

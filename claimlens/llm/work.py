@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.sources.storage import work_root
 
@@ -19,3 +20,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def salted_join(many: DataFrame, one: DataFrame, key: str, parts: int = 16) -> DataFrame:
+    """Left join of ``many`` to ``one``, which has a row per key at most; the rows of a frequent key are spread over ``parts`` tasks."""
+    copies = one.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = many.withColumn("_part", F.pmod(F.xxhash64(*many.columns), F.lit(parts)).cast("int"))
+    return dealt.join(copies, [key, "_part"], "left").drop("_part")
