@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import exact_duplicates as exact
-from claimlens.llm import byte_bpe, packing, quality, repeated_passages, similarity_join, token_files, warc
+from claimlens.llm import byte_bpe, packing, quality, repeated_passages, similarity_join, token_files, toxicity, warc
 from claimlens.llm.work import work_path
 
 
@@ -64,6 +64,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return similarity_join.similar_documents(_table(spark, folder, "documents"))
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores all documents by a model that has not seen the labels of every fifth one."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, folder, "labels").where(~held_out)
+    model = toxicity.train(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    return toxicity.toxicity(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages as WARC archives and tells what each record, read back, says of its page."""
     path = work_path(spark, "archives")

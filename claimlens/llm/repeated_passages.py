@@ -122,20 +122,25 @@ def _repeated(window: int, width: int):
     return pick
 
 
-def _kept_words(texts: Texts, words: Words, removed: np.ndarray) -> pa.Array:
-    """The words not removed of each text, joined by single spaces."""
+def _kept_words(texts: Texts, words: Words, removed: np.ndarray, spacing: bool) -> pa.Array:
+    """The words not removed of each text, joined by single spaces or, with ``spacing``, each with the white space after it."""
     kept = np.flatnonzero(~removed)
     text = np.searchsorted(words.bounds, kept, "right") - 1
     last = np.append(text[1:] != text[:-1], True)[: len(kept)]
-    sizes = (words.ends - words.begins)[kept] + ~last
+    if spacing:
+        follows = np.minimum(np.append(words.begins[1:], len(texts.data))[kept], texts.offsets[text + 1])
+        sizes = follows - words.begins[kept]
+    else:
+        sizes = (words.ends - words.begins)[kept] + ~last
     body = np.append(texts.data, np.uint8(32))[ragged(words.begins[kept], sizes)]
     ends = np.cumsum(sizes)
-    body[ends[~last] - 1] = 32
+    if not spacing:
+        body[ends[~last] - 1] = 32
     offsets = np.append(0, ends)[np.searchsorted(kept, words.bounds)].astype(np.int64)
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(body))).cast(pa.string())
 
 
-def _without(window: int):
+def _without(window: int, spacing: bool):
     def remove(documents: pa.Table, repeats: pa.Table) -> pa.Table:
         bucket = Bucket(documents, window)
         again = np.ones(len(bucket.first), bool)
@@ -148,7 +153,7 @@ def _without(window: int):
         for part, words in bucket.slices():
             a, b = np.searchsorted(document, [row, row + part.num_rows])
             removed = covered(words.bounds[document[a:b] - row] + start[a:b], window, len(words.begins))
-            columns = [part.column("row"), pa.array(words.counts), pa.array(sums(removed, words.bounds)), _kept_words(words.texts, words, removed)]
+            columns = [part.column("row"), pa.array(words.counts), pa.array(sums(removed, words.bounds)), _kept_words(words.texts, words, removed, spacing)]
             out.append(pa.RecordBatch.from_arrays(columns, names=["row", "n_words", "n_removed", "kept_text"]))
             row += part.num_rows
         return pa.Table.from_batches(out)
@@ -156,12 +161,13 @@ def _without(window: int):
     return remove
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = (), spacing: bool = False) -> DataFrame:
     """One row per input row: the id, n_words, n_removed, ``kept_text``, and the columns in ``carry``.
 
     A word goes if a window over it has the same words as one that starts
     earlier, in a text of smaller id or before it in the same text. All windows
-    are judged on the input. Kept words are joined by single spaces.
+    are judged on the input. Kept words are joined by single spaces, or keep the
+    white space that follows them if ``spacing`` is set.
 
     Null text counts as empty; texts shorter than a window stay whole. Of rows
     with the same id, that whose text has the smaller hash is earlier; null ids
@@ -184,5 +190,5 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
     order = Window.partitionBy("first", "second").orderBy(F.col("id").asc_nulls_last(), "tie", "document", "start")
     repeats = maybe.withColumn("nth", F.row_number().over(order)).where("nth > 1").select("bucket", "document", "start")
     row = rows.schema["row"].dataType.simpleString()
-    out = buckets.cogroup(repeats.groupBy("bucket")).applyInArrow(_without(window), f"row {row}, n_words long, n_removed long, kept_text string")
+    out = buckets.cogroup(repeats.groupBy("bucket")).applyInArrow(_without(window, spacing), f"row {row}, n_words long, n_removed long, kept_text string")
     return out.select(F.col("row.id").alias(id_column), "n_words", "n_removed", "kept_text", *(F.col("row")[c].alias(c) for c in carry))

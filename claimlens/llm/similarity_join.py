@@ -172,8 +172,8 @@ def _compared(threshold: float, tolerance: float):
     return compare
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per input row: the id, ``class_id`` and ``n_links``.
+def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per input row: the id, ``class_id``, ``n_links``, and the columns in ``carry``.
 
     ``n_links`` is the number of other rows whose text is similar enough, copies
     included. Rows connected by links form a class, named by its smallest id.
@@ -209,6 +209,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     told = written(told, "classes")
     names = told.groupBy("class").agg(F.min("least").alias("class_id"))
     nodes = told.join(names, "class").select("node", "class_id", (F.col("copies") - 1 + F.col("links")).alias("n_links"))
-    wordless = ~F.col("worded")
-    out = salted_join(rows.select("id", "node", F.col("text").rlike("[^\\x20\\x09-\\x0D]").alias("worded")), nodes, "node")
-    return out.select(F.col("id").alias(id_column), F.when(wordless, F.col("id")).otherwise(F.col("class_id")).alias("class_id"), F.when(wordless, 0).otherwise(F.col("n_links")).alias("n_links"))
+    row = F.struct(F.col(id_column).alias("id"), *(F.col(c) for c in carry)).alias("row")
+    out = salted_join(docs.select(row, F.xxhash64(text).alias("node"), text.rlike("[^\\x20\\x09-\\x0D]").alias("worded")), nodes, "node")
+    told = lambda c, alone: F.when(F.col("worded"), F.col(c)).otherwise(alone).alias(c)
+    return out.select(F.col("row.id").alias(id_column), told("class_id", F.col("row.id")), told("n_links", F.lit(0)), *(F.col("row")[c].alias(c) for c in carry))

@@ -90,7 +90,7 @@ class Words:
         starts = np.flatnonzero(np.arange(len(words)) <= last)
         if not len(starts):
             return starts, np.zeros(0, np.uint64)
-        return starts, mixed(_rolled(words, n, _odd(seed + 100))[starts])
+        return starts, mixed(rolled(words, n, _odd(seed + 100))[starts])
 
 
 def spans_hash(body: np.ndarray, at: np.ndarray, sizes: np.ndarray, seed: int, void: int | None = None) -> np.ndarray:
@@ -130,7 +130,7 @@ def _odd(seed: int) -> np.uint64:
     return np.uint64(int(np.random.default_rng(seed + 1000).integers(1 << 60, 1 << 62)) * 4 + 3)
 
 
-def _rolled(x: np.ndarray, n: int, factor: np.uint64) -> np.ndarray:
+def rolled(x: np.ndarray, n: int, factor: np.uint64) -> np.ndarray:
     """Hash of the ``n`` values from each place on, by joining runs of doubling length; the last n - 1 are void."""
     with np.errstate(over="ignore"):
         out, done, run, size = None, 0, x, 1
