@@ -20,7 +20,7 @@ import pyarrow as pa
 from claimlens.llm.text_arrays import Texts, sums
 
 #: Pieces whose ids a worker remembers; beyond it, it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 TEXT_BYTES = 4 << 20
 
 

@@ -4,7 +4,7 @@ A passage is a window of 20 words. Few windows repeat, so a count-min sketch
 sorts out which may: documents are dealt into buckets, each bucket sketches its
 windows, and the sketches are merged a range of cells at a time. A count from
 it is never too low. Only windows whose smallest count exceeds one are then
-grouped exactly, by a 128-bit hash; so none that repeats is lost. Sketch and
+grouped exactly, by a 96-bit hash; so none that repeats is lost. Sketch and
 messages grow with the corpus and are spread over all tasks; nothing is broadcast.
 """
 
@@ -115,8 +115,8 @@ def _repeated(window: int, width: int):
         at = bucket.distinct[may]
         document = bucket.document[at]
         return pa.table({
-            "first": bucket.first[at].view(np.int64), "second": bucket.second[at].view(np.int64), "id": bucket.rows.column("id").take(pa.array(document, pa.int64())),
-            "tie": bucket.rows.column("tie").take(pa.array(document, pa.int64())), "bucket": np.full(len(at), key[0].as_py(), np.int64), "document": document.astype(np.int32), "start": bucket.start[at].astype(np.int32),
+            "first": bucket.first[at].view(np.int64), "second": bucket.second[at].astype(np.uint32).view(np.int32), "id": bucket.rows.column("id").take(pa.array(document, pa.int64())),
+            "bucket": np.full(len(at), key[0].as_py(), np.int64), "document": document.astype(np.int32), "start": bucket.start[at].astype(np.int32),
         })
 
     return pick
@@ -169,9 +169,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
     are judged on the input. Kept words are joined by single spaces, or keep the
     white space that follows them if ``spacing`` is set.
 
-    Null text counts as empty; texts shorter than a window stay whole. Of rows
-    with the same id, that whose text has the smaller hash is earlier; null ids
-    are later than all others. Other columns are ignored, whatever their names;
+    Null text counts as empty; texts shorter than a window stay whole. Which of
+    several rows with the same id is earlier is fixed by a hash of id and text;
+    null ids are later than all others. Other columns are ignored, whatever their names;
     an empty table gives no rows.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
@@ -186,8 +186,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
     cells = "bucket long, row int, block long, cells binary"
     masks = buckets.applyInArrow(_sketches(window, width), cells).groupBy("row", "block").applyInArrow(_merged, cells)
     kind = rows.schema["id"].dataType.simpleString()
-    maybe = buckets.cogroup(masks.groupBy("bucket")).applyInArrow(_repeated(window, width), f"first long, second long, id {kind}, tie long, bucket long, document int, start int")
-    order = Window.partitionBy("first", "second").orderBy(F.col("id").asc_nulls_last(), "tie", "document", "start")
+    maybe = buckets.cogroup(masks.groupBy("bucket")).applyInArrow(_repeated(window, width), f"first long, second int, id {kind}, bucket long, document int, start int")
+    order = Window.partitionBy("first", "second").orderBy(F.col("id").asc_nulls_last(), "bucket", "document", "start")
     repeats = maybe.withColumn("nth", F.row_number().over(order)).where("nth > 1").select("bucket", "document", "start")
     row = rows.schema["row"].dataType.simpleString()
     out = buckets.cogroup(repeats.groupBy("bucket")).applyInArrow(_without(window, spacing), f"row {row}, n_words long, n_removed long, kept_text string")
