@@ -31,67 +31,29 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
 
 
-# A group with more rows than this is split into pieces before numbering.
-HOT_GROUP_ROWS = 1_000_000
-# Number of pieces a hot group is split into.
-HOT_GROUP_PIECES = 64
-# Largest piece-offset table that is broadcast; above it Spark picks the join.
-BROADCAST_OFFSET_ROWS = 100_000
+# Ids in a range of this width are numbered together.
+RANGE_WIDTH = 100_000
 
 
-def number_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    hot_rows: int | None = None,
-    pieces: int | None = None,
-) -> DataFrame:
-    """Number rows 1..n within each key group, ascending by ``order``.
-
-    A plain window puts each group in one task.  Groups above ``hot_rows``
-    rows are found first (a partial count per key); each is cut into
-    ``pieces`` ranges of its first order column at approximate quantiles, the
-    window numbers rows within (key, piece), and each piece adds the row
-    count of the pieces before it.  Small groups keep one piece.  Only the
-    hot keys' quantile boundaries come back to the driver.
+def number_within(df: DataFrame, keys: Sequence[str], order: str, name: str, width: int = RANGE_WIDTH) -> DataFrame:
+    """Number rows 1..n within each key group, ascending by the unique id ``order``.
+
+    Ids are cut into ranges of ``width``; rows are numbered within (key,
+    range), and each range adds the row count of the key's earlier ranges. So
+    no group, that of NULL keys included, meets in one task, and every group is
+    treated alike.  NULL ids come first.
     """
-    spark = df.sparkSession
-    hot_rows = HOT_GROUP_ROWS if hot_rows is None else hot_rows
-    pieces = HOT_GROUP_PIECES if pieces is None else pieces
-    lead = order[0]
-    hot = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows).select(*keys)
-    )
-    probs = [i / pieces for i in range(1, pieces)]
-    bounds = (
-        df.join(hot, list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(lead, probs, 10000).alias("_bounds"))
-        .collect()
-    )
-    w = Window.partitionBy(*keys, "_piece").orderBy(*[F.col(c).asc() for c in order])
-    if not bounds:
-        out = df.withColumn("_piece", F.lit(0)).withColumn(name, F.row_number().over(w))
-        return out.drop("_piece")
-    schema = df.select(*keys, F.array(F.col(lead)).alias("_bounds")).schema
-    bounds_df = spark.createDataFrame([tuple(r) for r in bounds], schema)
-    small = len(bounds) * pieces <= BROADCAST_OFFSET_ROWS
-    bounds_side = F.broadcast(bounds_df) if small else bounds_df
-    pieced = df.join(bounds_side, list(keys), "left").withColumn(
-        "_piece",
-        F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col(lead))), F.lit(0)),
-    ).drop("_bounds")
-    sizes = pieced.join(bounds_side.select(*keys), list(keys), "left_semi").groupBy(*keys, "_piece").agg(
-        F.count(F.lit(1)).alias("_size")
-    )
-    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_piece", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    offsets = F.broadcast(offsets) if small else offsets
-    numbered = pieced.withColumn("_local", F.row_number().over(w)).join(offsets, [*keys, "_piece"], "left")
-    return numbered.withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")).drop(
-        "_piece", "_local", "_offset"
-    )
+    piece = F.coalesce(F.floor(F.col(order) / width), F.lit(-(2**62)))
+    pieced = df.withColumn("_piece", piece)
+    local = pieced.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(F.col(order).asc())))
+    before = Window.partitionBy(*[f"_{k}" for k in keys]).orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pieced.groupBy(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_piece").alias("_of")).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    same = F.col("_piece") == F.col("_of")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    numbered = local.join(offsets, same, "left")
+    return numbered.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).select(*df.columns, name)
 
 
 def classify(rules: Iterable[tuple[Column, Column | str | int | None]], default=None) -> Column:

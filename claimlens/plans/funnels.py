@@ -410,6 +410,7 @@ def uptake_counters(rules: Rules = DEFAULT_RULES, prov: Column | None = None) ->
         ("n_chire_live", chire, live_hire, "not_at_fault"),
         ("n_credit_total", credit_repair, every, "not_at_fault"),
         ("n_chire_total", chire, every, "not_at_fault"),
+        ("n_credit_done", credit_repair, _status("COMPLETE"), "all"),
         ("n_std_total", standard, every, "all"),
         ("n_std_agreed", standard, agreed, "all"),
         ("n_pre_total", prepaid, every, "all"),
@@ -557,14 +558,15 @@ def uptake_flags(subrogated: Column, counter: Callable[[str], Column] = F.col) -
     def n(c: str) -> Column:
         return F.coalesce(counter(c), F.lit(0))
 
-    sub = F.coalesce(subrogated, F.lit(False))
+    # An unknown decision is neither subrogated nor not.
+    sub, unsub = F.coalesce(subrogated, F.lit(False)), F.coalesce(~subrogated, F.lit(False))
     return [
         _flag(n("n_total") > 0).alias("services_offered"),
         _flag(n("n_agreed") > 0).alias("services_accepted"),
         _flag(sub & (n("n_sub_live") > 0)).alias("subrogated_repair"),
         _flag(sub & (n("n_hire_live") > 0)).alias("subrogated_hire"),
         _flag(sub & ((n("n_sub_live") > 0) | (n("n_hire_live") > 0))).alias("subrogated_either"),
-        _flag(~sub & (n("n_credit_live") > 0)).alias("credit_repair_accepted"),
+        _flag(unsub & ((n("n_credit_live") > 0) | (n("n_credit_done") > 0))).alias("credit_repair_accepted"),
         _flag(n("n_chire_live") > 0).alias("credit_hire_accepted"),
         _flag((n("n_credit_total") > 0) | (n("n_chire_total") > 0)).alias("any_credit"),
         _flag(n("n_std_agreed") > 0).alias("standard_tow_agreed"),
@@ -580,7 +582,8 @@ def tow_product_flags(
     def n(c: str) -> Column:
         return F.coalesce(counter(c), F.lit(0))
 
-    sub = F.coalesce(subrogated, F.lit(False))
+    # An unknown decision is neither subrogated nor not.
+    sub, unsub = F.coalesce(subrogated, F.lit(False)), F.coalesce(~subrogated, F.lit(False))
     member = _c(F.upper(F.trim(claim_number)).startswith(rules.member_prefix))
     out = []
     for kind, std, pre, scheme in (
@@ -590,7 +593,7 @@ def tow_product_flags(
         at_fault = member & (n(scheme) > 0) & (n(std) > 0)
         prepaid = member & (n(pre) > 0)
         subrogated_tow = sub & (n(std) > 0) & (n(pre) == 0)
-        free = ~sub & (n(std) > 0) & (n(scheme) == 0)
+        free = unsub & (n(std) > 0) & (n(scheme) == 0)
         out += [
             _flag(at_fault).alias(f"at_fault_tow_{kind}"),
             _flag(prepaid).alias(f"prepaid_tow_{kind}"),

@@ -220,7 +220,7 @@ def job_financials(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per first-party motor job on a current claim: reserve, recovery
     reserve, paid and recovered for repair, hire, tow and storage (0 when
     there is nothing), all heads recovered and the last banked date."""
-    return src.derived(("job_financials", id(rules)), lambda: _job_financials(src, rules))
+    return src.derived(("job_financials", repr(rules)), lambda: _job_financials(src, rules))
 
 
 def _job_financials(src: Tables, rules: Rules) -> DataFrame:

@@ -89,7 +89,7 @@ SUMMARY_CLAIM_COLUMNS = [
 
 
 def profile_key(as_of: dt.datetime, rules: Rules) -> tuple:
-    return ("claim_profile", as_of, id(rules))
+    return ("claim_profile", as_of, repr(rules))
 
 
 def claim_profile(
@@ -418,7 +418,7 @@ def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .select(
             F.lit(None).cast("bigint").alias("invoice_line_key"), "claim_id",
             F.lit(None).cast("bigint").alias("invoice_id"), F.lit(None).cast("string").alias("invoice_number"),
-            F.lit("RECOVERY").alias("category"), F.lit(None).cast("string").alias("charge_type"),
+            F.lit("NEGOTIATION").alias("category"), F.lit(None).cast("string").alias("charge_type"),
             F.lit(None).cast("string").alias("invoice_type"), "demanded", "requested_date", "raised_by", "channel",
             zero.alias("error_amt"), zero.alias("abandoned_amt"), zero.alias("cleansed_amt"),
             F.lit(None).cast("string").alias("debtor"), "negotiation_id",
@@ -429,7 +429,7 @@ def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return (
         stacked.join(claims, "claim_id", "inner")
         .join(I.recovery_contacts(src), "claim_id", "left")
-        .withColumn("debtor", F.coalesce(F.col("debtor"), F.col("tp_insurer")))
+        .withColumn("debtor", F.when(F.col("negotiation_id").isNotNull(), F.col("tp_insurer")).otherwise(F.col("debtor")))
     )
 
 

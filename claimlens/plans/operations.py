@@ -6,7 +6,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, OPEN_END, Rules
@@ -49,22 +49,19 @@ def components_with_provider(src: Tables) -> DataFrame:
 
 
 def repairer_team_rule(rules: Rules = DEFAULT_RULES) -> Column:
-    """Listed repairers go to their team; unlisted repairers outside the
-    approved network go to the unlisted team; other repairers, and providers
-    with no service type, are OTHER; other services get NULL; no provider
-    gives NULL."""
+    """Repairs by listed providers go to their team; those by unlisted ones
+    outside the approved network go to the unlisted team; other repairs are
+    OTHER.  Jobs that are no repair get NULL."""
     items: list[Column] = []
     for name, team in rules.repairer_teams.items():
         items += [F.lit(name.upper()), F.lit(team)]
     team_map = F.create_map(*items) if items else F.create_map().cast("map<string,string>")
     listed = F.try_element_at(team_map, F.upper(F.col("provider_name")))
-    st = F.col("service_type")
     return classify(
         [
-            (F.col("_has_provider").isNull(), None),
-            (st.isNotNull() & (st != "REPAIRER"), None),
+            (~code("component_type_code").eqNullSafe("MOTOR_REPAIR"), None),
             (listed.isNotNull(), listed),
-            ((st == "REPAIRER") & (F.col("network_approved") == "NO"), rules.unlisted_team),
+            (F.col("network_approved") == "NO", rules.unlisted_team),
         ],
         "OTHER",
     )
@@ -169,7 +166,7 @@ def complaints_report(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
     not_eod = F.coalesce(reason != "EOD", F.lit(True))
     informal_reason = F.coalesce(~reason.isin("EOD", "FEEDBACK"), F.lit(True))
     df = cur.join(_claim_numbers(src), "claim_id", "left")
-    df = number_within(df, ["claim_id"], ["complaint_id"], "complaint_seq")
+    df = number_within(df, ["claim_id"], "complaint_id", "complaint_seq")
     return df.select(
         "complaint_id",
         "claim_id",
@@ -234,9 +231,14 @@ def _parties_on_current_claims(src: Tables, nature: str) -> DataFrame:
     return picked.join(current_claim_rows(src).select("claim_id", "claim_number", "tp_insurer"), "claim_id", "inner")
 
 
+def _nth_party() -> Column:
+    """Number of a party within its claim; a claim has few parties."""
+    return F.row_number().over(Window.partitionBy("claim_id").orderBy("party_id"))
+
+
 def witnesses(src: Tables) -> DataFrame:
     """Witnesses of each current claim numbered by party id, with contact details."""
-    df = number_within(_parties_on_current_claims(src, "WITNESS"), ["claim_id"], ["party_id"], "witness_number")
+    df = _parties_on_current_claims(src, "WITNESS").withColumn("witness_number", _nth_party())
     return df.select(
         F.col("witness_number").cast("int"),
         "claim_id", "claim_number", "party_id", "forename", "surname", "postal_address", "postcode",
@@ -251,7 +253,7 @@ def third_parties(src: Tables) -> DataFrame:
     when that link's parent is this party, else the claim's stated insurer of
     the other side, so at most one third party per claim gets a linked insurer.
     """
-    tp = number_within(_parties_on_current_claims(src, "THIRD_PARTY"), ["claim_id"], ["party_id"], "tp_number")
+    tp = _parties_on_current_claims(src, "THIRD_PARTY").withColumn("tp_number", _nth_party())
     newest = top_per_key(
         current_links(src, "THIRD_PARTY_INSURER"),
         ["claim_id"],

@@ -72,6 +72,7 @@ def refresh_marts(
     previous version; the run raises after the other marts are written.
     """
     spark = src.spark
+    src.forget()
     root = target_root.rstrip("/")
     previous = None
     if storage.exists(spark, f"{root}/margins"):
@@ -99,7 +100,7 @@ def refresh_marts(
     if "margins" in names:
         if "job_financials" in counts:
             # Margins are built on the job financials just written.
-            src.provide(("job_financials", id(rules)), spark.read.parquet(f"{root}/job_financials"))
+            src.provide(("job_financials", repr(rules)), spark.read.parquet(f"{root}/job_financials"))
         try:
             counts["margins"] = write("margins")
         except Exception as exc:

@@ -44,6 +44,7 @@ WITH comp AS (
     count(*) FILTER (WHERE naf AND rep AND NOT credit AND live_repair) AS n_sub_live,
     count(*) FILTER (WHERE naf AND hire AND live_hire) AS n_hire_live,
     count(*) FILTER (WHERE naf AND rep AND credit AND live_repair) AS n_credit_live,
+    count(*) FILTER (WHERE rep AND credit AND status = 'COMPLETE') AS n_credit_done,
     count(*) FILTER (WHERE naf AND chire AND live_hire) AS n_chire_live,
     count(*) FILTER (WHERE naf AND rep AND credit) AS n_credit_total,
     count(*) FILTER (WHERE naf AND chire) AS n_chire_total,
@@ -57,7 +58,7 @@ SELECT cc.claim_id,
   CAST(CASE WHEN coalesce(cc.subrogated, false) AND coalesce(n.n_sub_live, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS subrogated_repair,
   CAST(CASE WHEN coalesce(cc.subrogated, false) AND coalesce(n.n_hire_live, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS subrogated_hire,
   CAST(CASE WHEN coalesce(cc.subrogated, false) AND (coalesce(n.n_sub_live, 0) > 0 OR coalesce(n.n_hire_live, 0) > 0) THEN 1 ELSE 0 END AS INTEGER) AS subrogated_either,
-  CAST(CASE WHEN NOT coalesce(cc.subrogated, false) AND coalesce(n.n_credit_live, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS credit_repair_accepted,
+  CAST(CASE WHEN coalesce(NOT cc.subrogated, false) AND (coalesce(n.n_credit_live, 0) > 0 OR coalesce(n.n_credit_done, 0) > 0) THEN 1 ELSE 0 END AS INTEGER) AS credit_repair_accepted,
   CAST(CASE WHEN coalesce(n.n_chire_live, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS credit_hire_accepted,
   CAST(CASE WHEN coalesce(n.n_credit_total, 0) > 0 OR coalesce(n.n_chire_total, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS any_credit,
   CAST(CASE WHEN coalesce(n.n_std_agreed, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS standard_tow_agreed,

@@ -41,7 +41,7 @@ WITH comp AS (
     count(*) FILTER (WHERE scheme) AS n_scheme_total, count(*) FILTER (WHERE scheme AND agreed) AS n_scheme_agreed
   FROM g GROUP BY claim_id
 ), x AS (
-  SELECT cc.claim_id, coalesce(cc.subrogated, false) AS sub,
+  SELECT cc.claim_id, cc.subrogated AS sub,
     coalesce(starts_with(upper(trim(cc.claim_number)), 'MC'), false) AS member,
     coalesce(n.n_std_total, 0) AS std_total, coalesce(n.n_std_agreed, 0) AS std_agreed,
     coalesce(n.n_pre_total, 0) AS pre_total, coalesce(n.n_pre_agreed, 0) AS pre_agreed,

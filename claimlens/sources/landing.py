@@ -30,7 +30,7 @@ class ColumnCollisionError(ValueError):
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Lower-case column names with spaces replaced by underscores."""
-    names = [c.strip().lower().replace(" ", "_") for c in df.columns]
+    names = [c.lower().replace(" ", "_") for c in df.columns]
     seen: dict[str, str] = {}
     for orig, new in zip(df.columns, names):
         if new in seen:
@@ -190,8 +190,6 @@ def compact_table(
 # ---------------------------------------------------------------- validation
 
 CLAIM_SCOPED = tuple(t for t in RAW_TABLES if t not in ("providers", "staff", "claim_versions"))
-# Largest set of repeated keys that is broadcast when looking for copies.
-BROADCAST_KEYS = 1_000_000
 
 
 def repeated_rows(df: DataFrame) -> int:
@@ -200,17 +198,12 @@ def repeated_rows(df: DataFrame) -> int:
     Identical rows share the first (key) column, so keys are counted first —
     a shuffle of one column, with partial counts before it — and whole rows
     are compared only for keys that occur more than once (NULL keys
-    included).  That set is broadcast when it is small enough, else joined
-    by shuffle.
+    included).
     """
     key = df.columns[0]
     k = F.col(f"`{key}`")
     repeated = df.groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_k")
-    n_keys = repeated.count()
-    if n_keys == 0:
-        return 0
-    side = F.broadcast(repeated) if n_keys <= BROADCAST_KEYS else repeated
-    suspects = df.join(side, k.eqNullSafe(F.col("_k")), "left_semi")
+    suspects = df.join(repeated, k.eqNullSafe(F.col("_k")), "left_semi")
     copies = suspects.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return int(copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0])
 

@@ -38,7 +38,7 @@ def snapshot_counts(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
         if not storage.exists(spark, path):
             continue
         frames.append(
-            spark.read.parquet(path)
+            spark.read.schema("snapshot_date date").parquet(path)  # a cleared mart has no file to tell its columns
             .groupBy("snapshot_date")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("mart_name"), F.col("snapshot_date").cast("date"), "row_count")

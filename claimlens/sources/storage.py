@@ -76,8 +76,13 @@ def retire(spark: SparkSession, target: str, run: str) -> str | None:
 
 def replace_with(spark: SparkSession, staging: str, target: str, run: str) -> None:
     """Swap a fully written staging folder into place."""
-    retire(spark, target, run)
-    rename(spark, staging, target)
+    aside = retire(spark, target, run)
+    try:
+        rename(spark, staging, target)
+    except Exception:
+        if aside:
+            rename(spark, aside, target)
+        raise
 
 
 def staging_path(target: str, run: str) -> str:

@@ -191,6 +191,10 @@ class Tables:
             self._derived[key] = build()
         return self._derived[key]
 
+    def forget(self) -> None:
+        """Drop what earlier reports built, so that the next read the tables anew."""
+        self._derived.clear()
+
     def provide(self, key: tuple, df: DataFrame) -> None:
         self._derived[key] = df
 

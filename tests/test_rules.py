@@ -270,9 +270,9 @@ def test_number_within_splits_hot_groups(spark):
     rows = [(1, i) for i in range(200)] + [(2, i) for i in range(5)] + [(None, 7), (3, None)]
     df = spark.createDataFrame(rows, "k bigint, v bigint")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").asc())))
-    got = number_within(df, ["k"], ["v"], "n", hot_rows=10, pieces=7)
+    got = number_within(df, ["k"], "v", "n", width=7)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    plain = number_within(df, ["k"], ["v"], "n")
+    plain = number_within(df, ["k"], "v", "n")
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
