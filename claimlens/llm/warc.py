@@ -45,8 +45,6 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     narrow = rows.where((F.col("bytes") >= MIN_REVISIT_BYTES) & F.col("page").isNotNull()).select("page", "digest")
     first = narrow.groupBy("digest").agg(F.min("page").alias("refers_to"), F.max("page").alias("last")).where("last > refers_to").drop("last")
     again = narrow.join(first, "digest").where("page > refers_to").groupBy(F.col("page").alias("copy"), F.col("digest").alias("same")).agg(F.first("refers_to").alias("refers_to"))
-    known = rows.join(again, (F.col("page") == F.col("copy")) & (F.col("digest") == F.col("same")), "left").drop("copy", "same")
-
     kind = F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
     head = F.concat_ws(
         _BREAK, F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), kind),
@@ -56,18 +54,25 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
         F.when(F.col("refers_to").isNotNull(), F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("refers_to"), F.lit(">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         F.lit("Content-Type: text/html"), F.concat(F.lit("Content-Length: "), F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(0)),
     )
-    records = known.select("page", "url", "digest", kind.alias("kind"), F.concat(head, F.lit(_END), F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise("")).alias("value"))
-    records = written(records.withColumn("length", F.octet_length("value").cast("long") + len(_END)), "records")
+    end = len(_END)
+    size = F.octet_length(head) + 2 * end + F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(0)
 
-    total = records.agg(F.sum("length")).first()[0] or 0
-    archives = 1 + total // archive_bytes
+    plain = rows.drop("payload")
+    archives = 1 + (plain.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes
     # Dealt by a hash of the page, so each archive is of about the same size whatever the ids.
-    placed = records.withColumn("archive", F.pmod(F.xxhash64("page", "digest"), F.lit(archives)))
+    archive = F.pmod(F.xxhash64("page", "digest"), F.lit(archives))
+    known = plain.join(again, (F.col("page") == F.col("copy")) & (F.col("digest") == F.col("same")), "left")
     order = Window.partitionBy("archive").orderBy("page", "digest", "url")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    index = placed.select("page", "url", "digest", "kind", "length", "archive").withColumns({"position": F.row_number().over(order), "offset": F.coalesce(F.sum("length").over(before), F.lit(0))})
-    index = written(index, "index")
-    placed.repartition(int(archives), "archive").sortWithinPartitions("archive", "page", "digest", "url").select("value", "archive").write.partitionBy("archive").option("lineSep", _END).text(path)
+    index = known.select("page", "url", "digest", kind.alias("kind"), size.cast("long").alias("length"), archive.alias("archive"))
+    index = written(index.withColumns({"position": F.row_number().over(order), "offset": F.coalesce(F.sum("length").over(before), F.lit(0))}), "index")
+
+    # Revisits travel with the pages, as rows without a payload, so payloads are shuffled once.
+    marks = again.select(F.col("copy").alias("page"), F.col("same").alias("digest"), "refers_to")
+    both = rows.unionByName(marks, allowMissingColumns=True).withColumn("archive", archive).repartition(int(archives), "archive")
+    told = both.withColumn("refers_to", F.max("refers_to").over(Window.partitionBy("archive", "page", "digest"))).where("payload is not null")
+    value = F.concat(head, F.lit(_END), F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(""))
+    told.sortWithinPartitions("archive", "page", "digest", "url").select(value.alias("value"), "archive").write.partitionBy("archive").option("lineSep", _END).text(path)
     return index
 
 
