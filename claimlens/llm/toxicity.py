@@ -22,7 +22,7 @@ BUCKETS = 1 << 19
 #: An n-gram is used if so many labelled texts hold it and its ratio is at least this far from even.
 MIN_TEXTS = 5
 MIN_RATIO = 1.0
-#: Labelled texts that the weights are fitted on: those of the smallest hashes.
+#: Distinct labelled texts that the weights are fitted on, about: those whose hash lies in a range of that share.
 FITTED_TEXTS = 30_000
 SMOOTHING = 1.0
 PENALTY = 1e-3
@@ -105,8 +105,8 @@ def fitted(text: np.ndarray, feature: np.ndarray, value: np.ndarray, label: np.n
 def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", most: int = FITTED_TEXTS) -> Model:
     """Learns from texts labelled 1 (toxic) or 0; rows with other labels are left out, null text counts as empty.
 
-    Repeated rows count as often as they occur. Without both labels the model
-    scores every text by the share of toxic ones.
+    Repeated rows count as often as they occur in the ratios, and once in the
+    fit. Without both labels the model scores every text by the share of toxic ones.
     """
     rows = labelled.where(F.col(label_column).isin(0, 1)).select(F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), F.col(label_column).cast("int").alias("label"))
     # At most a row per bucket comes to the driver.
@@ -121,7 +121,9 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
         return Model(weights, bias)
     scale = np.zeros(BUCKETS)
     scale[ratio.index] = ratio
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(most).mapInArrow(_featured(scale != 0), "label int, grams array<int>").toArrow()
+    span = 1 << 31
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(span)) < int(span * min(1.0, most / (clean + toxic)))).distinct()
+    sample = chosen.mapInArrow(_featured(scale != 0), "label int, grams array<int>").toArrow()
     lists = sample.column("grams").combine_chunks()
     text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
     bucket = lists.flatten().to_numpy()
