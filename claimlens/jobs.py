@@ -223,8 +223,11 @@ def claim_profit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def job_financials(spark: SparkSession, path: str) -> DataFrame:
-    """Reserve, recovery reserve, paid and recovered per first-party motor job."""
-    return ledgers.job_financials(_src(spark, path))
+    """Writes the financials mart and reads it back: reserve, recovery reserve,
+    paid and recovered per first-party motor job."""
+    target = f"{_run_folder(spark, 'financials')}/job_financials"
+    storage.materialize(ledgers.job_financials(_src(spark, path)), target)
+    return spark.read.parquet(target)
 
 
 def recovery_status(spark: SparkSession, path: str) -> DataFrame:

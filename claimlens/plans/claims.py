@@ -486,19 +486,28 @@ def intake_completer(src: Tables) -> DataFrame:
 # ---------------------------------------------------------------- affinity
 
 
+def affinity_rule(policy_number: str, affinity_code: str, rules: Rules) -> tuple[Column, Column, Column]:
+    """Panel insurer, affinity code and its description.
+
+    The code is settled first: the stored one or, where the claim has none, that
+    of the policy-number prefix. Insurer and description then follow from it, so
+    each code has one of each; codes without a description of their own are
+    described by the insurer's name.
+    """
+    stored, policy = code(affinity_code), code(policy_number)
+    derived = classify([(F.coalesce(policy.startswith(p), F.lit(False)), c) for p, c, _ in rules.affinity_prefixes], None)
+    settled = F.coalesce(F.nullif(stored, F.lit("")), derived)
+    descriptions = rules.affinity_insurers | {c: d for _, c, d in rules.affinity_prefixes}
+    return (
+        F.try_element_at(literal_map(rules.affinity_insurers), settled),
+        settled,
+        F.try_element_at(literal_map(descriptions), settled),
+    )
+
+
 def claim_affinity(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Panel insurer from the stored affinity code; when the claim has no code,
-    code and description are derived from the policy-number prefix."""
-    claims = current_claim_rows(src).select("claim_id", "policy_number", "affinity_code")
-    stored = code("affinity_code")
-    pn = code("policy_number")
-    derived_code = classify([(F.coalesce(pn.startswith(p), F.lit(False)), c) for p, c, _ in rules.affinity_prefixes], None)
-    derived_desc = classify([(F.coalesce(pn.startswith(p), F.lit(False)), d) for p, _, d in rules.affinity_prefixes], None)
-    insurer = F.try_element_at(literal_map(rules.affinity_insurers), stored)
-    use_stored = stored.isNotNull() & (stored != "")
-    return claims.select(
-        "claim_id",
-        insurer.alias("panel_insurer"),
-        F.when(use_stored, stored).otherwise(derived_code).alias("affinity_code"),
-        F.when(use_stored, insurer).otherwise(derived_desc).alias("affinity_description"),
+    """Panel insurer, affinity code and description per current claim (see :func:`affinity_rule`)."""
+    insurer, settled, description = affinity_rule("policy_number", "affinity_code", rules)
+    return current_claim_rows(src).select(
+        "claim_id", insurer.alias("panel_insurer"), settled.alias("affinity_code"), description.alias("affinity_description")
     )

@@ -166,12 +166,7 @@ def build_claim_profile(
         F.col("_handler_team"),
     )
     state, loss_flag = C.repairability_rule(F.col("veh.repairable"), F.col("veh.total_loss"), F.col("veh").isNotNull())
-    stored_affinity = code("affinity_code")
-    pn = code("policy_number")
-    use_stored = stored_affinity.isNotNull() & (stored_affinity != "")
-    panel = F.try_element_at(C.literal_map(rules.affinity_insurers), stored_affinity)
-    derived_code = classify([(F.coalesce(pn.startswith(p), F.lit(False)), c) for p, c, _ in rules.affinity_prefixes], None)
-    derived_desc = classify([(F.coalesce(pn.startswith(p), F.lit(False)), d) for p, _, d in rules.affinity_prefixes], None)
+    panel, affinity, affinity_description = C.affinity_rule("policy_number", "affinity_code", rules)
     insurer = F.col("ins.organisation_name")
     ph = F.col("ph")
     return df.select(
@@ -187,8 +182,7 @@ def build_claim_profile(
         F.when(F.coalesce(code("tp_insurer").startswith(rules.own_brand_prefix), F.lit(False)), 1).otherwise(0).cast("int").alias("own_tp_insurer"),
         F.when(F.col("subrogated") == F.lit(True), F.lit("N/A")).otherwise(F.col("subro_reject_reason")).alias("reject_reason"),
         panel.alias("panel_insurer"),
-        F.when(use_stored, stored_affinity).otherwise(derived_code).alias("affinity_code"),
-        F.when(use_stored, panel).otherwise(derived_desc).alias("affinity_description"),
+        affinity.alias("affinity_code"), affinity_description.alias("affinity_description"),
         C.workstream_rule(number, F.col("policy_number"), insurer, rules).alias("workstream"),
         C.finance_workstream_rule(number, insurer, rules).alias("finance_workstream"),
         F.col("orig.organisation_name").alias("original_insurer"),

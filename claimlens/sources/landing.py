@@ -174,16 +174,24 @@ def compact_table(
 ) -> DataFrame:
     """Rewrite ``source`` into ``target`` as files of about ``file_mb`` each.
 
-    The number of output files is the stored size over the target size, and
-    rows are spread evenly over them (a round-robin shuffle, so no file is
-    much smaller than the others).  Rows, repeats, nulls, column names, order
-    and types are unchanged.  The new copy is written to staging and swapped
-    into place only after the write succeeds.
+    Rows are spread evenly over the files (a round-robin shuffle, so no file is
+    much smaller than the others).  Small files store the same rows in more
+    bytes, so the number of files that their size suggests is only a first
+    guess; where the bytes really written call for fewer, the staged copy is
+    rewritten once.  Rows, repeats, nulls, column names, order and types are
+    unchanged.  The copy is swapped into place only after all writes succeed; a
+    first copy that was rewritten stays in ``_staging``.
     """
-    df = spark.read.format(fmt).load(source)
-    size = _content_bytes(spark, source)
-    files = max(1, math.ceil(size / (file_mb * 1024 * 1024)))
-    storage.materialize(df.repartition(files), target, fmt)
+    wanted = file_mb * 1024 * 1024
+    files = max(1, math.ceil(_content_bytes(spark, source) / wanted))
+    run = storage.run_id()
+    staging = storage.staging_path(target, run)
+    spark.read.format(fmt).load(source).repartition(files).write.format(fmt).save(staging)
+    needed = max(1, round(_content_bytes(spark, staging) / wanted))
+    if needed < files:
+        storage.materialize(spark.read.format(fmt).load(staging).repartition(needed), target, fmt)
+    else:
+        storage.replace_with(spark, staging, target, run)
     return spark.read.format(fmt).load(target)
 
 

@@ -297,3 +297,21 @@ def test_reporting_date_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row["yesterday"], row["week_to_date"]) == (1, 0)
+
+
+def test_each_affinity_code_has_one_insurer_and_description(spark):
+    src = tables(spark, claim_versions=[
+        claim(1, affinity_code="af01 ", policy_number="X1"),
+        claim(2, affinity_code=None, policy_number="LGX-77"),   # the prefix stands for AF01
+        claim(3, affinity_code="", policy_number="NWP1"),       # own cover: no panel insurer
+        claim(4, affinity_code="AF02", policy_number="LGX-78"),  # a stored code comes first
+        claim(5, affinity_code=None, policy_number=None),
+    ])
+    got = {r["claim_id"]: tuple(r)[1:] for r in claims.claim_affinity(src).collect()}
+    assert got == {
+        1: ("Lantern General", "AF01", "LANTERN GENERAL AFFINITY"),
+        2: ("Lantern General", "AF01", "LANTERN GENERAL AFFINITY"),
+        3: (None, "OWN1", "OWN COVER PERSONAL"),
+        4: ("Quayline Underwriting", "AF02", "Quayline Underwriting"),
+        5: (None, None, None),
+    }

@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.plans import claims, margins, marts, operations
+from claimlens import jobs
+from claimlens.plans import claims, ledgers, margins, marts, operations
 from claimlens.plans.refresh import MART_ORDER, refresh_marts
 from claimlens.sources import landing, snapshots, storage
 from claimlens.sources.tables import RAW_TABLES, MissingColumnError, Tables, read_table
@@ -62,6 +63,23 @@ def test_compaction_keeps_rows_and_sizes_files(spark, sf001, scratch_dir):
     assert 1 <= len(files) < 40
 
 
+def test_compaction_counts_files_by_what_it_writes(spark, scratch_dir):
+    # Made-up rows of one repeated text: tiny files hold far more bytes than one file of all rows.
+    source, target = os.path.join(scratch_dir, "tiny"), os.path.join(scratch_dir, "whole")
+    spark.range(60_000).selectExpr("id", "sha2(cast(id % 700 as string), 512) AS mark").repartition(300).write.parquet(source)
+    landing.compact_table(spark, source, target, file_mb=1)
+    sizes = sorted(os.path.getsize(f) for f in glob.glob(os.path.join(target, "*.parquet")))
+    assert len(sizes) == 1 or sizes[1] >= 512 * 1024
+    assert spark.read.parquet(target).count() == 60_000
+
+
+def test_job_financials_writes_its_mart(spark, sf001):
+    out = jobs.job_financials(spark, sf001)
+    (folder,) = {os.path.dirname(f) for f in out.inputFiles()}
+    assert folder.endswith("/job_financials")
+    assert rows_of(out) == rows_of(ledgers.job_financials(Tables(spark, sf001)))
+
+
 def test_validation_counts_and_quarantine(spark, odd, scratch_dir):
     tabs = landing.landed_tables(spark, odd)
     report = {(r["table_name"], r["rule"]): r["bad_rows"] for r in landing.validate_landed(spark, tabs, scratch_dir).collect()}
