@@ -11,6 +11,7 @@ vocabularies) or is dropped.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Callable
 
@@ -21,7 +22,7 @@ from claimlens.llm.text_arrays import Texts, sums
 
 #: Pieces whose ids a worker remembers; beyond it, it starts anew.
 REMEMBERED = 1_000_000
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 12 << 20
 
 
 def _table(*ranges: tuple[int, int]) -> np.ndarray:
@@ -57,18 +58,18 @@ class ChunkIds:
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.begins: list[int] = []
-        self.sizes: list[int] = []
+        #: Where the ids of each known piece begin; the last is where they end.
+        self.begins = np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        for piece, ids in zip(pieces, self.encode(pieces)):
-            self.known[piece] = len(self.begins)
-            self.begins.append(self.used)
-            self.sizes.append(len(ids))
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.used += len(ids)
+        found = self.encode(pieces)
+        ends = self.used + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.begins = np.concatenate([self.begins, ends])
+        while ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used : ends[-1]] = np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(ends[-1]) - self.used)
+        self.used = int(ends[-1])
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after another, and how many each text has."""
@@ -84,8 +85,9 @@ class ChunkIds:
             self._learn(new)
         place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         place = place[pieces.indices.to_numpy()]
-        sizes = np.array(self.sizes)[place]
-        out = self.ids[ragged(np.array(self.begins)[place], sizes)]
+        begins = self.begins[place]
+        sizes = self.begins[place + 1] - begins
+        out = self.ids[ragged(begins, sizes)]
         return out, sums(sizes, np.searchsorted(starts, texts.offsets))
 
 
