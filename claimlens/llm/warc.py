@@ -3,13 +3,17 @@
 The index says, before anything is written, which archive holds each record,
 at what offset and how long it is. The archives then follow the index, and
 readers fetch selected records by sorted byte ranges, joining ranges that lie
-close together into one read. Archives are plain WARC 1.1, one file for each
-folder ``archive=N``.
+close together into one read. Archives are WARC 1.1, each record a gzip member
+of its own, one file for each folder ``archive=N``. A record's head is stored
+in its member uncompressed, so its length follows from that of its payload.
 """
 
 from __future__ import annotations
 
+import gzip
 import re
+import struct
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,17 +24,53 @@ from claimlens.llm.work import written
 
 #: Payloads shorter than this are always written; a record that points elsewhere would be longer.
 MIN_REVISIT_BYTES = 100
+#: Payload bytes of an archive, about, before compression.
 ARCHIVE_BYTES = 64 << 20
 #: Records with at most this many bytes between them are fetched by one read of at most READ_BYTES.
 GAP_BYTES = 64 << 10
 READ_BYTES = 4 << 20
 _BREAK, _END = "\r\n", "\r\n\r\n"
+_GZIP = b"\x1f\x8b\x08" + bytes(6) + b"\xff"
+#: A member of nothing. It follows records whose last byte isn't zero, those of 16 MB or more, as that byte ends each line.
+_NOTHING = _GZIP + b"\x03" + bytes(9)
+_STORED = 0xFFFF
 
 
 def _clean(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), "[\\r\\n]+", " ")
 
 
+def _deflated(body: bytes) -> bytes:
+    packer = zlib.compressobj(1, zlib.DEFLATED, -zlib.MAX_WBITS)
+    return packer.compress(body) + packer.flush()
+
+
+def member(head: bytes, body: bytes) -> bytes:
+    """A gzip member of both, ``head`` in blocks that are not compressed; its last byte is always zero."""
+    blocks = [head[k : k + _STORED] for k in range(0, len(head), _STORED)]
+    stored = b"".join(struct.pack("<BHH", 0, len(b), len(b) ^ _STORED) + b for b in blocks)
+    closing = struct.pack("<II", zlib.crc32(body, zlib.crc32(head)), (len(head) + len(body)) & 0xFFFFFFFF)
+    return _GZIP + stored + _deflated(body) + closing + (_NOTHING if closing[-1] else b"")
+
+
+def _member_length(head: Column, body: Column, deflated: Column) -> Column:
+    """How long a member is, from the lengths of its head, its body, and the latter deflated."""
+    closed = F.pmod(head + body, F.lit(1 << 32)) < 1 << 24
+    return len(_GZIP) + head + 5 * F.ceil(head / _STORED) + deflated + 8 + F.when(closed, 0).otherwise(len(_NOTHING))
+
+
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = [len(_deflated(p.as_buffer().to_pybytes() + _END.encode())) for p in batch.column("payload")]
+        yield batch.drop_columns(["payload"]).append_column("deflated", pa.array(sizes, pa.int64()))
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        records = [member(h.as_buffer().to_pybytes(), b.as_buffer().to_pybytes()) for h, b in zip(batch.column("head"), batch.column("body"))]
+        yield batch.drop_columns(["head", "body"]).append_column("value", pa.array([x[:-1] for x in records], pa.binary()))
+
+
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes one record per row and returns the index: page, url, digest, archive, position, offset, length, kind.
 
@@ -54,11 +94,11 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
         F.when(F.col("refers_to").isNotNull(), F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("refers_to"), F.lit(">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         F.lit("Content-Type: text/html"), F.concat(F.lit("Content-Length: "), F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(0)),
     )
-    end = len(_END)
-    size = F.octet_length(head) + 2 * end + F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(0)
+    end, whole = len(_END), F.col("refers_to").isNull()
+    size = _member_length(F.octet_length(head) + end, F.when(whole, F.col("bytes")).otherwise(0) + end, F.when(whole, F.col("deflated")).otherwise(len(_deflated(_END.encode()))))
 
-    plain = rows.drop("payload")
-    archives = 1 + (plain.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes
+    plain = rows.mapInArrow(_measured, "page long, url string, digest string, bytes long, deflated long")
+    archives = 1 + (rows.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes
     # Dealt by a hash of the page, so each archive is of about the same size whatever the ids.
     archive = F.pmod(F.xxhash64("page", "digest"), F.lit(archives))
     known = plain.join(again, (F.col("page") == F.col("copy")) & (F.col("digest") == F.col("same")), "left")
@@ -71,8 +111,11 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     marks = again.select(F.col("copy").alias("page"), F.col("same").alias("digest"), "refers_to")
     both = rows.unionByName(marks, allowMissingColumns=True).withColumn("archive", archive).repartition(int(archives), "archive")
     told = both.withColumn("refers_to", F.max("refers_to").over(Window.partitionBy("archive", "page", "digest"))).where("payload is not null")
-    value = F.concat(head, F.lit(_END), F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(""))
-    told.sortWithinPartitions("archive", "page", "digest", "url").select(value.alias("value"), "archive").write.partitionBy("archive").option("lineSep", _END).text(path)
+    body = F.concat(F.when(whole, F.col("payload")).otherwise(""), F.lit(_END))
+    records = told.select("archive", "page", "digest", "url", F.concat(head, F.lit(_END)).alias("head"), body.alias("body"))
+    members = records.mapInArrow(_members, "archive long, page long, digest string, url string, value binary").sortWithinPartitions("archive", "page", "digest", "url")
+    # The text writer ends each value with the zero byte that was left off.
+    members.select(F.col("value").cast("string").alias("value"), "archive").write.partitionBy("archive").option("lineSep", "\0").text(path)
     return index
 
 
@@ -98,8 +141,8 @@ def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             where, name = fs.FileSystem.from_uri(read["file"])
             with where.open_input_file(name) as archive:
                 body = archive.read_at(read["end"] - read["start"], read["start"])
-            pieces = [body[r["offset"] - read["start"] :][: r["length"]] for r in read["records"]]
-            yield pa.RecordBatch.from_pylist([_record(p) for p in pieces], schema=_RECORD)
+            begins = [(r["offset"] - read["start"], r["length"]) for r in read["records"]]
+            yield pa.RecordBatch.from_pylist([_record(gzip.decompress(body[a : a + n])) for a, n in begins], schema=_RECORD)
 
 
 _RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("digest", pa.string()), ("payload_length", pa.int64()), ("payload", pa.binary())])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -226,11 +227,23 @@ def test_warc_round_trip(spark):
         r, body = got[page], (html or "").encode()
         assert (r["digest"], r["payload_length"]) == (sha(body), len(body))
         assert (r["record_type"], r["refers_to"], r["payload"]) == (("revisit", 1, b"") if page == 2 else ("response", None, body))
+    # Any gzip reader sees plain records.
+    for archive in warc.archive_files(spark, path).collect():
+        text = gzip.decompress(open(archive["file"].removeprefix("file:"), "rb").read())
+        assert text.startswith(b"WARC/1.1\r\n") and text.endswith(b"\r\n\r\n")
     some = warc.read_records(index.where("page in (3, 6)"), path)
     assert {r["page_id"] for r in some.collect()} == {3, 6}
     assert warc.read_records(warc.write_archives(table.limit(0), path + "-none"), path + "-none").count() == 0
 
 
+def test_warc_large_record(spark):
+    """A head of several blocks, and a record whose size needs all four bytes."""
+    table = spark.createDataFrame([(1, "u" * 70_000, "x" * (1 << 24)), (2, "u", "y")], "page_id long, url string, html string")
+    path = work_path(spark, "test")
+    got = {r["page_id"]: (len(r["url"]), r["payload"]) for r in warc.read_records(warc.write_archives(table, path), path).collect()}
+    assert got == {1: (70_000, b"x" * (1 << 24)), 2: (1, b"y")}
+
+
 def test_chat_examples(spark):
     # Made-up turns that hold the template's own marks.
     tricky = "\\### assistant\n</turn>\\h #<"
