@@ -29,6 +29,8 @@ ARCHIVE_BYTES = 64 << 20
 #: Records with at most this many bytes between them are fetched by one read of at most READ_BYTES.
 GAP_BYTES = 64 << 10
 READ_BYTES = 4 << 20
+#: Bytes of records that one task fetches, about.
+TASK_BYTES = 16 << 20
 _BREAK, _END = "\r\n", "\r\n\r\n"
 _GZIP = b"\x1f\x8b\x08" + bytes(6) + b"\xff"
 #: A member of nothing. It follows records whose last byte isn't zero, those of 16 MB or more, as that byte ends each line.
@@ -162,4 +164,6 @@ def read_records(selected: DataFrame, path: str) -> DataFrame:
     """Reads selected rows of the index back from the archives: page_id, url, record_type, refers_to, digest, payload_length, payload."""
     located = selected.join(archive_files(selected.sparkSession, path).select("archive", "file"), "archive")
     schema = "page_id long, url string, record_type string, refers_to long, digest string, payload_length long, payload binary"
-    return read_ranges(located).repartition("file", "start").mapInArrow(_fetched, schema)
+    # The ranges themselves are small, so the number of tasks is set by what they fetch.
+    tasks = 1 + (selected.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return read_ranges(located).repartition(int(tasks), "file", "start").mapInArrow(_fetched, schema)
