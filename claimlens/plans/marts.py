@@ -292,7 +292,7 @@ def deployments(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
 # ---------------------------------------------------------------- payments
 
 
-def payments_report(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def payments_report(src: Tables, rules: Rules = DEFAULT_RULES, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row per current payment allocation and invoiced component.
 
     A payment repeats for each component on its invoice, so the money
@@ -311,7 +311,7 @@ def payments_report(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .select("invoice_id", "job_component_id")
         .distinct()
     )
-    claims = claim_profile(src, rules=rules, with_people=False).select("claim_id", "claim_number", "workstream")
+    claims = claim_profile(src, as_of, rules, with_people=False).select("claim_id", "claim_number", "workstream")
     return (
         pay.select(
             "payment_line_key", "payment_id", "claim_id", "job_id", "invoice_id", "hod_id", "hod_description",
@@ -387,22 +387,25 @@ def invoice_summary(src: Tables) -> DataFrame:
 # ---------------------------------------------------------------- recovery demands
 
 
-def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Invoice demands (with their credit splits) stacked by name on
-    negotiation demands, with debtor, workstream and recovery contacts."""
+    negotiation demands, with debtor, claim state, workstream and recovery
+    contacts.  Columns that only invoices have are NULL on negotiations."""
     error, abandoned, cleansed = I.credit_split(F.col("invoice_type"), F.col("credit_note_reason"), F.col("gross_amt"))
     party = top_per_key(C.current_links(src), ["party_id"], [F.col("link_key").desc()]).select(
         F.col("party_id").alias("invoice_to_party_id"),
         I.addressee_name(
             F.col("partytype_code"), F.col("organisation_name"), F.col("companyname"), F.col("forename"), F.col("surname")
         ).alias("debtor"),
+        code("partytype_code").alias("debtor_type"),
     )
     inv = (
         I.demand_lines(src, rules)
         .select(*I.demand_columns(), error.alias("error_amt"), abandoned.alias("abandoned_amt"),
-                cleansed.alias("cleansed_amt"), "invoice_to_party_id")
+                cleansed.alias("cleansed_amt"), "invoice_to_party_id", "job_id", code("ledger_type").alias("ledger_type"),
+                "invoice_status", "credit_note_reason")
         .join(party, "invoice_to_party_id", "left")
-        .drop("invoice_to_party_id")
+        .withColumnRenamed("invoice_to_party_id", "debtor_id")
         .withColumn("negotiation_id", F.lit(None).cast("bigint"))
     )
     zero = F.lit(0).cast("decimal(18,2)")
@@ -418,8 +421,11 @@ def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.lit(None).cast("string").alias("debtor"), "negotiation_id",
         )
     )
-    stacked = inv.unionByName(neg)
-    claims = claim_profile(src, rules=rules, with_people=False).select("claim_id", "claim_number", "tp_insurer", "workstream")
+    stacked = inv.unionByName(neg, allowMissingColumns=True)
+    claims = claim_profile(src, as_of, rules, with_people=False).select(
+        "claim_id", "claim_number", "tp_insurer", "workstream", "status_code", "position_code", "notification_date",
+        "liability_decision", "subrogated",
+    )
     return (
         stacked.join(claims, "claim_id", "inner")
         .join(I.recovery_contacts(src), "claim_id", "left")

@@ -40,11 +40,11 @@ def build_mart(name: str, src: Tables, as_of: dt.datetime, rules: Rules, previou
     builders = {
         "claim_summary": lambda: marts.claim_summary(src, as_of, rules),
         "deployments": lambda: marts.deployments(src, as_of, rules),
-        "payments_report": lambda: marts.payments_report(src, rules),
+        "payments_report": lambda: marts.payments_report(src, rules, as_of),
         "complaints_report": lambda: operations.complaints_report(src, as_of),
         "handler_spells": lambda: operations.handler_spells(src),
         "third_parties": lambda: operations.third_parties(src),
-        "recovery_demands": lambda: marts.recovery_demands(src, rules),
+        "recovery_demands": lambda: marts.recovery_demands(src, rules, as_of),
         "reserve_lines": lambda: operations.reserve_lines(src),
         "invoice_summary": lambda: marts.invoice_summary(src),
         "witnesses": lambda: operations.witnesses(src),
