@@ -1,9 +1,10 @@
 """Quality rules: how far a text's make-up lies from that of its language.
 
 Two histograms describe a text: its characters by class, and its words by the
-most common words of the language. Each is compared with the mean histogram of
-all texts in the same language, by the Jensen-Shannon distance (0 to 1); as a text
-may quote another language, the closest mixture with one other counts.
+most common words of the language. Each is compared with the language's reference, by
+the Jensen-Shannon distance (0 to 1); as a text may quote another language, the
+closest mixture with one other counts. The reference is the mean histogram of the
+language's distinct texts that pass the base rules, so copies don't shift it.
 Texts too short for a histogram to mean much are not judged by it.
 """
 
@@ -129,8 +130,9 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [c for k, c in enumerate(part.columns) if part.schema.names[k] != "text"]
             names = [c for c in part.schema.names if c != "text"]
             columns += [pa.array(found[c].astype(np.int64)) for c in COUNTS]
-            columns += [_rows(found["chars"]), _rows(found["words"])]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, *COUNTS, "chars", "words"])
+            failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+            columns += [pa.array(failed), _rows(found["chars"]), _rows(found["words"])]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, *COUNTS, "base_failed", "chars", "words"])
 
 
 def _rows(matrix: np.ndarray) -> pa.Array:
@@ -162,14 +164,14 @@ def _judged(references: dict[str | None, tuple[list[float], list[float]]], max_c
         for batch in batches:
             if not batch.num_rows:
                 continue
-            n_words, word_chars, repeated = (batch.column(c).to_numpy() for c in ("n_words", "word_chars", "n_repeat_words"))
-            failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+            n_words, word_chars = (batch.column(c).to_numpy() for c in ("n_words", "word_chars"))
+            failed = batch.column("base_failed").to_numpy(zero_copy_only=False)
             chars, words = np.full(len(failed), np.nan), np.full(len(failed), np.nan)
+            language = np.array([place.get(x, -1) for x in batch.column("language").to_pylist()])
             if references:
-                language = np.array([place.get(x, 0) for x in batch.column("language").to_pylist()])
                 chars, words = (closest(batch.column(c).flatten().to_numpy().reshape(len(failed), -1), language, u) for c, u in zip(("chars", "words"), usual))
-            chars[word_chars < MIN_CHARS_TO_COMPARE] = np.nan
-            words[n_words < MIN_WORDS_TO_COMPARE] = np.nan
+            chars[(language < 0) | (word_chars < MIN_CHARS_TO_COMPARE)] = np.nan
+            words[(language < 0) | (n_words < MIN_WORDS_TO_COMPARE)] = np.nan
             far = (chars > max_char_distance) | (words > max_word_distance + WORD_SLACK / np.sqrt(np.maximum(n_words, 1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(batch.column(c) for c in COUNTS), pa.array(chars, from_pandas=True), pa.array(words, from_pandas=True), pa.array(failed), pa.array(~failed & ~far)],
@@ -184,7 +186,8 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words in 8-word
     runs that the text holds twice. ``kept``: not base_failed, and each
-    distance either within its bound or not judged (too short a text).
+    distance either within its bound or not judged (too short a text, or a
+    language of which all texts are base_failed).
 
     Null text counts as empty and fails; rows whose language
     has no word list are compared with each other; repeated rows and ids each get their own row; other
@@ -192,11 +195,13 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     language = F.col(language_column).cast("string")
     rows = docs.select(F.col(id_column).alias("id"), F.when(language.isin(*COMMON_WORDS), language).alias("language"), F.col(text_column).cast("string").alias("text"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
     kind = rows.schema["id"].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    measured = written(rows.mapInArrow(_measured, f"id {kind}, language string, {counts}, chars array<double>, words array<double>"), "quality")
+    measured = written(rows.mapInArrow(_measured, f"id {kind}, language string, text_hash long, {counts}, base_failed boolean, chars array<double>, words array<double>"), "quality")
     sizes = {"chars": _WIDTH - 1, "words": _bins()[2] + 1}
     means = [F.array(*(F.avg(F.col(c)[k]) for k in range(n))).alias(c) for c, n in sizes.items()]
-    references = {r["language"]: (r["chars"], r["words"]) for r in measured.where(F.col("n_words") >= MIN_WORDS).groupBy("language").agg(*means).collect()}
+    distinct = measured.where("not base_failed").select("language", "text_hash", *sizes).dropDuplicates(["language", "text_hash"])
+    references = {r["language"]: (r["chars"], r["words"]) for r in distinct.groupBy("language").agg(*means).collect()}
     judged = measured.mapInArrow(_judged(references, max_char_distance, max_word_distance), f"id {kind}, {counts}, char_distance double, word_distance double, base_failed boolean, kept boolean")
     return judged.withColumnRenamed("id", id_column)

@@ -151,6 +151,17 @@ def test_quality_distance_parts_clean_text_from_junk(spark):
     assert {r["doc_id"] for r in quality.quality_rules(table).where("not kept").collect()} == {99}
 
 
+@pytest.mark.parametrize("repeating", [False, True])
+def test_quality_reference_counts_copies_once(spark, repeating):
+    # Made-up prose, and one made-up junk text that holds a third of the rows.
+    rng = random.Random(5)
+    common, rare = quality.COMMON_WORDS["en"].split(), [f"{a}{b}er" for a in "bcdfgklm" for b in "aeiou"]
+    clean = lambda: " ".join(rng.choice(common if rng.random() < 0.5 else rare) for _ in range(300))
+    junk = "BUY$$$ NOW$$$ " * 150 if repeating else " ".join(rng.choice(rare).upper() + "$$$" for _ in range(300))
+    table = spark.createDataFrame([(k, clean(), "en") for k in range(40)] + [(k, junk, "en") for k in range(100, 120)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in quality.quality_rules(table.repartition(3)).where("kept").collect()} == set(range(40))
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("aeiou") + rng.choice("bdglmnrst") for _ in range(3))
