@@ -5,6 +5,8 @@ most common words of the language. Each is compared with the language's referenc
 the Jensen-Shannon distance (0 to 1); as a text may quote another language, the
 closest mixture with one other counts. The reference is the mean histogram of the
 language's distinct texts that pass the base rules, so copies don't shift it.
+Languages without a word list share one reference, for characters alone; no other
+language is mixed with it, as its words look like junk: none of them is common.
 Texts too short for a histogram to mean much are not judged by it.
 """
 
@@ -149,16 +151,17 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(terms.sum(axis=1) / 2, 0))
 
 
-def closest(shares: np.ndarray, language: np.ndarray, usual: np.ndarray) -> np.ndarray:
-    """Distance of each text from its language's reference, or from its closest mixture with another."""
+def closest(shares: np.ndarray, language: np.ndarray, usual: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Distance of each text from its language's reference, or from its closest mixture with one of ``others``."""
     own = usual[language]
-    mixtures = [own] + [own * (1 - part) + other * part for other in usual for part in MIXTURES]
+    mixtures = [own] + [own * (1 - part) + other * part for other in others for part in MIXTURES]
     return np.min([jensen_shannon(shares, m) for m in mixtures], axis=0)
 
 
 def _judged(references: dict[str | None, tuple[list[float], list[float]]], max_char_distance: float, max_word_distance: float):
     place = {language: k for k, language in enumerate(references)}
     usual = [np.array([r[k] for r in references.values()]) for k in (0, 1)]
+    listed = [k for language, k in place.items() if language is not None]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,9 +172,9 @@ def _judged(references: dict[str | None, tuple[list[float], list[float]]], max_c
             chars, words = np.full(len(failed), np.nan), np.full(len(failed), np.nan)
             language = np.array([place.get(x, -1) for x in batch.column("language").to_pylist()])
             if references:
-                chars, words = (closest(batch.column(c).flatten().to_numpy().reshape(len(failed), -1), language, u) for c, u in zip(("chars", "words"), usual))
+                chars, words = (closest(batch.column(c).flatten().to_numpy().reshape(len(failed), -1), language, u, u[listed]) for c, u in zip(("chars", "words"), usual))
             chars[(language < 0) | (word_chars < MIN_CHARS_TO_COMPARE)] = np.nan
-            words[(language < 0) | (n_words < MIN_WORDS_TO_COMPARE)] = np.nan
+            words[~np.isin(language, listed) | (n_words < MIN_WORDS_TO_COMPARE)] = np.nan
             far = (chars > max_char_distance) | (words > max_word_distance + WORD_SLACK / np.sqrt(np.maximum(n_words, 1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(batch.column(c) for c in COUNTS), pa.array(chars, from_pandas=True), pa.array(words, from_pandas=True), pa.array(failed), pa.array(~failed & ~far)],
@@ -190,7 +193,7 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     language of which all texts are base_failed).
 
     Null text counts as empty and fails; rows whose language
-    has no word list are compared with each other; repeated rows and ids each get their own row; other
+    has no word list are compared with each other, by characters alone; repeated rows and ids each get their own row; other
     columns are ignored, whatever their names; an empty table gives no rows.
     """
     language = F.col(language_column).cast("string")

@@ -162,6 +162,18 @@ def test_quality_reference_counts_copies_once(spark, repeating):
     assert {r["doc_id"] for r in quality.quality_rules(table.repartition(3)).where("kept").collect()} == set(range(40))
 
 
+def test_quality_words_are_judged_beside_other_scripts(spark):
+    # Made-up texts: English prose, English without any common word, and letters of another script.
+    rng = random.Random(5)
+    common, rare = quality.COMMON_WORDS["en"].split(), [f"{a}{b}er" for a in "bcdfgklm" for b in "aeiou"]
+    text = lambda share, words: " ".join(rng.choice(common if rng.random() < share else words) for _ in range(300))
+    other = ["".join(rng.choice("абвгдежзиклмн") for _ in range(5)) for _ in range(40)]
+    rows = [(k, text(0.5, rare), "en") for k in range(40)] + [(99, text(0, rare), "en")] + [(k, text(0, other), "ru") for k in range(100, 140)]
+    got = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in got if not r["kept"]} == {99}
+    assert all((r["word_distance"] is None) == (r["doc_id"] >= 100) and r["char_distance"] is not None for r in got)
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("aeiou") + rng.choice("bdglmnrst") for _ in range(3))
