@@ -31,13 +31,16 @@ STEPS = 300
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _lower(text: str) -> str:
+    """Lower case, letter by letter: one for one, and whatever the letters around it."""
+    return text.replace("İ", "i").replace("Σ", "σ").replace("ς", "σ").lower()
+
+
 def grams(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(text, bucket) of every n-gram that a text holds, each once; ``wanted`` says which buckets matter."""
-    chars = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").lower().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    chars = np.frombuffer(_lower(texts.data.tobytes().decode("utf-8", "replace")).encode("utf-32-le"), np.uint32).astype(np.uint64)
     opens = (texts.data & 0xC0) != 0x80
     ends = np.append(0, np.cumsum(opens))[texts.offsets]
-    if ends[-1] != len(chars):  # a letter whose lower case is two: case stays as it is
-        chars = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(np.uint64)
     text = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(ends))
     left = ends[1:][text] - np.arange(len(chars))
     found = []

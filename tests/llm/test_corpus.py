@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from claimlens.llm import byte_bpe, chat, packing, quality, repeated_passages, s
 from claimlens.llm.components import components
 from claimlens.llm.exact_duplicates import exact_duplicates
 from claimlens.llm.queries import SPLIT_PATTERN
+from claimlens.llm.text_arrays import texts_of
 from claimlens.llm.work import work_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -174,6 +176,16 @@ def test_quality_words_are_judged_beside_other_scripts(spark):
     assert all((r["word_distance"] is None) == (r["doc_id"] >= 100) and r["char_distance"] is not None for r in got)
 
 
+@pytest.mark.parametrize("neighbour", ["İstanbul", "αβγ", "plain"])
+def test_toxicity_ignores_case_whatever_the_neighbours(neighbour):
+    def buckets(*texts):
+        text, bucket = toxicity.grams(texts_of(pa.array(texts)))
+        return set(bucket[text == 0].tolist())
+
+    for shouted in ("WRETCHED FOOL", "ΟΔΟΣ"):
+        assert buckets(shouted, neighbour) == buckets(shouted.lower())
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("aeiou") + rng.choice("bdglmnrst") for _ in range(3))
