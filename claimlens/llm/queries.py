@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import exact_duplicates as exact
-from claimlens.llm import byte_bpe, packing, quality, repeated_passages, similarity_join, token_files, toxicity, warc
+from claimlens.llm import byte_bpe, decontamination, fill_in_middle, packing, quality, repeated_passages, similarity_join, token_files, toxicity, warc, whitening
 from claimlens.llm.work import work_path
 
 
@@ -83,3 +83,27 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", F.when(kept, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
         F.when(kept, F.sha2("payload", 256)).otherwise(F.col("digest")).alias("payload_digest"), "record_type", "refers_to",
     )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in phrases of benchmark items, and of which items."""
+    found = decontamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    spans, names = F.col("spans"), F.array_sort(F.transform("items", lambda x: x.cast("string")))
+    # Ends of spans count up, begins count down.
+    hit = F.aggregate(F.transform(spans, lambda x, k: F.when(k % 2 == 0, -x).otherwise(x)), F.lit(0).cast("long"), lambda total, x: total + x)
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.size(spans) > 0).alias("contaminated"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the 16 leading principal components, in standard deviations."""
+    return whitening.whitened(_table(spark, folder, "embeddings"))
+
+
+def middle_last_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut at lines for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))

@@ -58,10 +58,10 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
 
 
 class Words:
-    """Where the words of a slice begin and end, and the range of words of each text."""
+    """Where the words of a slice begin and end, and the range of words of each text; ``members`` says which bytes words are made of."""
 
-    def __init__(self, texts: Texts):
-        inside = _IS_WORD[texts.data]
+    def __init__(self, texts: Texts, members: np.ndarray = _IS_WORD):
+        inside = members[texts.data]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
