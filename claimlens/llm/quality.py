@@ -5,8 +5,9 @@ most common words of the language. Each is compared with the language's referenc
 the Jensen-Shannon distance (0 to 1); as a text may quote another language, the
 closest mixture with one other counts. The reference is the mean histogram of the
 language's distinct texts that pass the base rules, so copies don't shift it.
-Languages without a word list share one reference, for characters alone; no other
-language is mixed with it, as its words look like junk: none of them is common.
+Languages without a word list are judged by characters alone, and never mixed into
+others. Texts without a language, or in one with few texts, are only compared with
+all texts, and all letters count as one class then, so no alphabet is at a disadvantage.
 Texts too short for a histogram to mean much are not judged by it.
 """
 
@@ -32,8 +33,12 @@ COMMON_WORDS = {
 #: Character classes by their ASCII members; the last two are other ASCII and all other letters.
 CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\t\n\r", ".,;:'\"!?()-", "#*$%&|<>")
 SYMBOLS = "#*$%&|<>"
+#: Classes that differ from script to script: small, capital and other letters, and the space.
+_SCRIPT = (0, 1, 3, len(CLASSES) + 1)
 
 MIN_WORDS = 20
+#: Distinct texts that a language's reference takes.
+MIN_TEXTS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 #: A histogram of fewer characters or words than this is not compared.
@@ -132,15 +137,21 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [c for k, c in enumerate(part.columns) if part.schema.names[k] != "text"]
             names = [c for c in part.schema.names if c != "text"]
             columns += [pa.array(found[c].astype(np.int64)) for c in COUNTS]
-            failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-            columns += [pa.array(failed), _rows(found["chars"]), _rows(found["words"])]
+            columns += [pa.array(_base_failed(found)), _rows(found["chars"]), _rows(found["words"])]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, *COUNTS, "base_failed", "chars", "words"])
 
 
+def _base_failed(found: dict[str, np.ndarray]) -> np.ndarray:
+    return (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+
+
+def _shares(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+
+
 def _rows(matrix: np.ndarray) -> pa.Array:
     """Each histogram as an array of shares."""
-    shares = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], shares.ravel())
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], _shares(matrix).ravel())
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -158,53 +169,106 @@ def closest(shares: np.ndarray, language: np.ndarray, usual: np.ndarray, others:
     return np.min([jensen_shannon(shares, m) for m in mixtures], axis=0)
 
 
-def _judged(references: dict[str | None, tuple[list[float], list[float]]], max_char_distance: float, max_word_distance: float):
-    place = {language: k for k, language in enumerate(references)}
-    usual = [np.array([r[k] for r in references.values()]) for k in (0, 1)]
-    listed = [k for language, k in place.items() if language is not None]
+def _any_script(shares: np.ndarray) -> np.ndarray:
+    """Histograms of characters with all letters and the space in one class."""
+    return np.hstack([shares[:, _SCRIPT].sum(axis=1, keepdims=True), np.delete(shares, _SCRIPT, axis=1)])
+
+
+class References:
+    """What texts usually look like, from the mean histograms of each language and the number of texts behind them."""
+
+    def __init__(self, means: list[tuple[str | None, int, list[float], list[float]]]):
+        known = [m for m in means if m[0] is not None and m[1] >= MIN_TEXTS]
+        self.place = {language: k for k, (language, *_) in enumerate(known)}
+        self.chars, self.words = (np.array([m[k] for m in known]) for k in (2, 3))
+        self.listed = [k for language, k in self.place.items() if language in COMMON_WORDS]
+        self.all = _any_script(np.average([m[2] for m in means], axis=0, weights=[m[1] for m in means])[None]) if means else None
+
+    def distances(self, language: list[str | None], n_words: np.ndarray, word_chars: np.ndarray, chars: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By characters and by words; NaN where a text isn't judged."""
+        by_char, by_word = np.full(len(n_words), np.nan), np.full(len(n_words), np.nan)
+        place = np.array([self.place.get(x, -1) for x in language], np.int64)
+        own, listed = place >= 0, np.isin(place, self.listed)
+        if own.any():
+            by_char[own] = closest(chars[own], place[own], self.chars, self.chars[self.listed])
+        if listed.any():
+            by_word[listed] = closest(words[listed], place[listed], self.words, self.words[self.listed])
+        if self.all is not None and not own.all():
+            by_char[~own] = jensen_shannon(_any_script(chars[~own]), self.all)
+        by_char[word_chars < MIN_CHARS_TO_COMPARE] = np.nan
+        by_word[n_words < MIN_WORDS_TO_COMPARE] = np.nan
+        return by_char, by_word
 
+
+def _near(chars: np.ndarray, words: np.ndarray, n_words: np.ndarray, bounds: tuple[float, float]) -> np.ndarray:
+    return ~((chars > bounds[0]) | (words > bounds[1] + WORD_SLACK / np.sqrt(np.maximum(n_words, 1))))
+
+
+def _judged(references: References, bounds: tuple[float, float]):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             n_words, word_chars = (batch.column(c).to_numpy() for c in ("n_words", "word_chars"))
             failed = batch.column("base_failed").to_numpy(zero_copy_only=False)
-            chars, words = np.full(len(failed), np.nan), np.full(len(failed), np.nan)
-            language = np.array([place.get(x, -1) for x in batch.column("language").to_pylist()])
-            if references:
-                chars, words = (closest(batch.column(c).flatten().to_numpy().reshape(len(failed), -1), language, u, u[listed]) for c, u in zip(("chars", "words"), usual))
-            chars[(language < 0) | (word_chars < MIN_CHARS_TO_COMPARE)] = np.nan
-            words[~np.isin(language, listed) | (n_words < MIN_WORDS_TO_COMPARE)] = np.nan
-            far = (chars > max_char_distance) | (words > max_word_distance + WORD_SLACK / np.sqrt(np.maximum(n_words, 1)))
+            shares = (batch.column(c).flatten().to_numpy().reshape(len(failed), -1) for c in ("chars", "words"))
+            chars, words = references.distances(batch.column("language").to_pylist(), n_words, word_chars, *shares)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(batch.column(c) for c in COUNTS), pa.array(chars, from_pandas=True), pa.array(words, from_pandas=True), pa.array(failed), pa.array(~failed & ~far)],
+                [batch.column("id"), *(batch.column(c) for c in COUNTS), pa.array(chars, from_pandas=True), pa.array(words, from_pandas=True), pa.array(failed), pa.array(~failed & _near(chars, words, n_words, bounds))],
                 names=["id", *COUNTS, "char_distance", "word_distance", "base_failed", "kept"],
             )
 
     return judge
 
 
+def _measurements(docs: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
+    rows = docs.select(F.col(id_column).alias("id"), F.col(language_column).cast("string").alias("language"), F.col(text_column).cast("string").alias("text"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    counts = ", ".join(f"{c} long" for c in COUNTS)
+    return rows.mapInArrow(_measured, f"id {rows.schema['id'].dataType.simpleString()}, language string, text_hash long, {counts}, base_failed boolean, chars array<double>, words array<double>")
+
+
+def _references(measured: DataFrame) -> References:
+    """Brings a row for each language to the driver."""
+    sizes = {"chars": _WIDTH - 1, "words": _bins()[2] + 1}
+    means = [F.array(*(F.avg(F.col(c)[k]) for k in range(n))).alias(c) for c, n in sizes.items()]
+    distinct = measured.where("not base_failed").select("language", "text_hash", *sizes).dropDuplicates(["language", "text_hash"])
+    return References([tuple(r) for r in distinct.groupBy("language").agg(F.count(F.lit(1)).alias("texts"), *means).collect()])
+
+
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", max_char_distance: float = MAX_CHAR_DISTANCE, max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
     """One row per input row: its counts, both distances and the verdict.
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words in 8-word
     runs that the text holds twice. ``kept``: not base_failed, and each
-    distance either within its bound or not judged (too short a text, or a
-    language of which all texts are base_failed).
+    distance either within its bound or not judged.
 
-    Null text counts as empty and fails; rows whose language
-    has no word list are compared with each other, by characters alone; repeated rows and ids each get their own row; other
-    columns are ignored, whatever their names; an empty table gives no rows.
+    Null text counts as empty and fails; repeated rows and ids each get their own
+    row; other columns are ignored, whatever their names; an empty table gives no rows.
     """
-    language = F.col(language_column).cast("string")
-    rows = docs.select(F.col(id_column).alias("id"), F.when(language.isin(*COMMON_WORDS), language).alias("language"), F.col(text_column).cast("string").alias("text"))
-    rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    kind = rows.schema["id"].dataType.simpleString()
+    measured = written(_measurements(docs, id_column, text_column, language_column), "quality")
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    measured = written(rows.mapInArrow(_measured, f"id {kind}, language string, text_hash long, {counts}, base_failed boolean, chars array<double>, words array<double>"), "quality")
-    sizes = {"chars": _WIDTH - 1, "words": _bins()[2] + 1}
-    means = [F.array(*(F.avg(F.col(c)[k]) for k in range(n))).alias(c) for c, n in sizes.items()]
-    distinct = measured.where("not base_failed").select("language", "text_hash", *sizes).dropDuplicates(["language", "text_hash"])
-    references = {r["language"]: (r["chars"], r["words"]) for r in distinct.groupBy("language").agg(*means).collect()}
-    judged = measured.mapInArrow(_judged(references, max_char_distance, max_word_distance), f"id {kind}, {counts}, char_distance double, word_distance double, base_failed boolean, kept boolean")
+    kind = measured.schema["id"].dataType.simpleString()
+    judged = measured.mapInArrow(_judged(_references(measured), (max_char_distance, max_word_distance)), f"id {kind}, {counts}, char_distance double, word_distance double, base_failed boolean, kept boolean")
     return judged.withColumnRenamed("id", id_column)
+
+
+def good_documents(docs: DataFrame, text_column: str = "text", language_column: str = "lang", max_char_distance: float = MAX_CHAR_DISTANCE, max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
+    """The rows that :func:`quality_rules` keeps, with all their columns, whatever their names.
+
+    Texts are read twice, for the references and to be judged, and never shuffled or joined.
+    """
+    references = _references(_measurements(docs.select(F.lit(0).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language")), "id", "text", "language"))
+    names = [f"c{k}" for k in range(len(docs.columns))]
+    text, language = (names[docs.columns.index(c)] for c in (text_column, language_column))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins = _bins()
+        for batch in batches:
+            for part, texts in slices(batch, text):
+                found = measure(texts, bins)
+                distances = references.distances(part.column(language).to_pylist(), found["n_words"], found["word_chars"], _shares(found["chars"]), _shares(found["words"]))
+                yield part.filter(pa.array(~_base_failed(found) & _near(*distances, found["n_words"], (max_char_distance, max_word_distance))))
+
+    rows = docs.toDF(*names)
+    return rows.mapInArrow(keep, rows.schema).toDF(*docs.columns)

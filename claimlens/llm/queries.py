@@ -68,8 +68,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scores all documents by a model that has not seen the labels of every fifth one."""
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = _table(spark, folder, "labels").where(~held_out)
-    model = toxicity.train(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train(toxicity.labelled_texts(docs, _table(spark, folder, "labels").where(~held_out)))
     return toxicity.toxicity(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
 
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimlens.llm.chunk_ids import ragged
 from claimlens.llm.text_arrays import Texts, Words, covered, mixed, slices, sums
@@ -123,21 +124,26 @@ def _repeated(window: int, width: int):
 
 
 def _kept_words(texts: Texts, words: Words, removed: np.ndarray, spacing: bool) -> pa.Array:
-    """The words not removed of each text, joined by single spaces or, with ``spacing``, each with the white space after it."""
-    kept = np.flatnonzero(~removed)
-    text = np.searchsorted(words.bounds, kept, "right") - 1
-    last = np.append(text[1:] != text[:-1], True)[: len(kept)]
+    """The words not removed of each text, joined by single spaces; with ``spacing``, the text without the removed words and the white space after each."""
     if spacing:
-        follows = np.minimum(np.append(words.begins[1:], len(texts.data))[kept], texts.offsets[text + 1])
-        sizes = follows - words.begins[kept]
+        gone = np.flatnonzero(removed)
+        text = np.searchsorted(words.bounds, gone, "right") - 1
+        follows = np.minimum(np.append(words.begins[1:], len(texts.data))[gone], texts.offsets[text + 1])
+        edge = np.zeros(len(texts.data) + 1, np.int64)
+        np.add.at(edge, words.begins[gone], 1)
+        np.add.at(edge, follows, -1)
+        stays = np.cumsum(edge)[:-1] == 0
+        body, offsets = texts.data[stays], np.append(0, np.cumsum(stays))[texts.offsets]
     else:
+        kept = np.flatnonzero(~removed)
+        text = np.searchsorted(words.bounds, kept, "right") - 1
+        last = np.append(text[1:] != text[:-1], True)[: len(kept)]
         sizes = (words.ends - words.begins)[kept] + ~last
-    body = np.append(texts.data, np.uint8(32))[ragged(words.begins[kept], sizes)]
-    ends = np.cumsum(sizes)
-    if not spacing:
+        body = np.append(texts.data, np.uint8(32))[ragged(words.begins[kept], sizes)]
+        ends = np.cumsum(sizes)
         body[ends[~last] - 1] = 32
-    offsets = np.append(0, ends)[np.searchsorted(kept, words.bounds)].astype(np.int64)
-    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(body))).cast(pa.string())
+        offsets = np.append(0, ends)[np.searchsorted(kept, words.bounds)]
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(body))).cast(pa.string())
 
 
 def _without(window: int, spacing: bool):
@@ -166,8 +172,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
 
     A word goes if a window over it has the same words as one that starts
     earlier, in a text of smaller id or before it in the same text. All windows
-    are judged on the input. Kept words are joined by single spaces, or keep the
-    white space that follows them if ``spacing`` is set.
+    are judged on the input. Kept words are joined by single spaces, or keep their
+    white space if ``spacing`` is set; a text that repeats nothing then stays as it is.
 
     Null text counts as empty; texts shorter than a window stay whole. Which of
     several rows with the same id is earlier is fixed by a hash of id and text;
@@ -189,6 +195,6 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
     maybe = buckets.cogroup(masks.groupBy("bucket")).applyInArrow(_repeated(window, width), f"first long, second int, id {kind}, bucket long, document int, start int")
     order = Window.partitionBy("first", "second").orderBy(F.col("id").asc_nulls_last(), "bucket", "document", "start")
     repeats = maybe.withColumn("nth", F.row_number().over(order)).where("nth > 1").select("bucket", "document", "start")
-    row = rows.schema["row"].dataType.simpleString()
-    out = buckets.cogroup(repeats.groupBy("bucket")).applyInArrow(_without(window, spacing), f"row {row}, n_words long, n_removed long, kept_text string")
+    shape = StructType([rows.schema["row"]]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    out = buckets.cogroup(repeats.groupBy("bucket")).applyInArrow(_without(window, spacing), shape)
     return out.select(F.col("row.id").alias(id_column), "n_words", "n_removed", "kept_text", *(F.col("row")[c].alias(c) for c in carry))

@@ -19,13 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.chunk_ids import TEXT_BYTES, file_tokenizer, with_end
+from claimlens.llm.chunk_ids import file_tokenizer, with_end
 from claimlens.llm.text_arrays import slices
 from claimlens.llm.work import written
 
 #: Longest code; raised where there are too many distinct ids for it.
 MAX_BITS = 16
 CHECKPOINT = 128
+#: Text encoded at once; the sort before it holds memory too, so this is less than elsewhere.
+TEXT_BYTES = 4 << 20
 _BLOCK = "part long, block long, doc_ids array<long>, counts array<long>"
 
 

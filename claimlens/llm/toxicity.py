@@ -2,8 +2,8 @@
 
 Each n-gram that a text holds counts once, scaled by the log ratio of its share
 of toxic texts to its share of others; logistic regression then weighs the
-scaled n-grams. Ratios come from all labelled texts, weights from a bounded
-number of them.
+scaled n-grams. Both are learnt from a bounded number of labelled texts, as many
+toxic ones as others where there are enough.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.text_arrays import Texts, mixed, rolled, slices
+from claimlens.llm.work import written
 
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 19
 #: An n-gram is used if so many labelled texts hold it and its ratio is at least this far from even.
 MIN_TEXTS = 5
 MIN_RATIO = 1.0
-#: Distinct labelled texts that the weights are fitted on, about: those whose hash lies in a range of that share.
+#: Labelled texts that a model is fitted on, half of them toxic if there are so many.
 FITTED_TEXTS = 30_000
 SMOOTHING = 1.0
 PENALTY = 1e-3
@@ -105,13 +106,25 @@ def fitted(text: np.ndarray, feature: np.ndarray, value: np.ndarray, label: np.n
     return weights[:-1], float(weights[-1])
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", most: int = FITTED_TEXTS) -> Model:
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", most: int = FITTED_TEXTS) -> DataFrame:
+    """Writes the texts of at most ``most`` labelled rows, half of each label, picked by a hash of their ids.
+
+    Picked ids are few enough to send to all tasks, so the texts of a corpus stay where they are.
+    """
+    ids = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropDuplicates()
+    first = lambda label: ids.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most // 2)
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    return written(rows.join(F.broadcast(first(0).unionByName(first(1))), "id").select("text", F.col("label").alias(label_column)), "labelled")
+
+
+def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> Model:
     """Learns from texts labelled 1 (toxic) or 0; rows with other labels are left out, null text counts as empty.
 
-    Repeated rows count as often as they occur in the ratios, and once in the
-    fit. Without both labels the model scores every text by the share of toxic ones.
+    ``labelled`` must be of bounded size, as :func:`labelled_texts` returns it.
+    Repeated rows count once. Without both labels the model scores every text by
+    the share of toxic ones.
     """
-    rows = labelled.where(F.col(label_column).isin(0, 1)).select(F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), F.col(label_column).cast("int").alias("label"))
+    rows = labelled.where(F.col(label_column).isin(0, 1)).select(F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), F.col(label_column).cast("int").alias("label")).distinct()
     # At most a row per bucket comes to the driver.
     counts = rows.mapInArrow(_counted, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas().set_index("bucket")
     clean, toxic = (int(x) for x in counts.loc[-1]) if -1 in counts.index else (0, 0)
@@ -124,9 +137,7 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
         return Model(weights, bias)
     scale = np.zeros(BUCKETS)
     scale[ratio.index] = ratio
-    span = 1 << 31
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(span)) < int(span * min(1.0, most / (clean + toxic)))).distinct()
-    sample = chosen.mapInArrow(_featured(scale != 0), "label int, grams array<int>").toArrow()
+    sample = rows.mapInArrow(_featured(scale != 0), "label int, grams array<int>").toArrow()
     lists = sample.column("grams").combine_chunks()
     text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
     bucket = lists.flatten().to_numpy()

@@ -1,8 +1,10 @@
 """Raw documents to packed training sequences, stage by stage.
 
 Every stage reads what the one before it wrote. All but the last return the
-columns of the documents table. Rows repeated whole count as copies of each
-other; a null text is an empty one.
+columns of the documents table, whatever other columns it has. A null text is
+an empty one. Rows repeated whole count as copies of each other; of copies with
+the same id, or without one, a hash of the whole row decides which stays. An
+empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -12,47 +14,53 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.llm import quality
 from claimlens.llm.exact_duplicates import exact_duplicates
 from claimlens.llm.packing import packed_sequences
-from claimlens.llm.quality import quality_rules
 from claimlens.llm.repeated_passages import without_repeats
 from claimlens.llm.similarity_join import similar_documents
 from claimlens.llm.work import written
 
 
-def _marked(docs: DataFrame) -> DataFrame:
-    """``row_key`` tells rows apart where ids repeat or are missing."""
-    return docs.withColumn("row_key", F.xxhash64(*docs.columns))
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each row as one struct beside its text, id and ``key``, a 128-bit hash that tells different rows apart."""
+    key = F.struct(F.xxhash64(*docs.columns).alias("a"), F.xxhash64(F.lit(1), *docs.columns).alias("b"))
+    return docs.select(F.struct(*docs.columns).alias("document"), "text", "doc_id", key.alias("key"))
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents with these keys, rows repeated whole once."""
+    return rows.select("document", "key").join(keys, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops what the quality rules reject."""
-    rows = _marked(docs)
-    verdicts = quality_rules(rows, id_column="row_key")
-    return rows.join(verdicts.where("kept").select("row_key"), "row_key", "left_semi").select(docs.columns)
+    return quality.good_documents(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one of equal texts, that of the largest id."""
-    rows = _marked(docs)
-    kept = exact_duplicates(rows, carry=("row_key",)).where("kept").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    rows = _rows(docs)
+    found = exact_duplicates(rows.select("text", F.struct("doc_id", "key").alias("place")), id_column="place")
+    return _with_keys(rows, found.where("kept").select("place.key"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one of each class of near duplicates, that of the smallest id; rows without an id stay where their class has none."""
-    rows = _marked(docs)
-    classes = similar_documents(rows, carry=("row_key",))
-    return rows.join(classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("row_key"), "row_key", "left_semi").select(docs.columns)
+    """Keeps one of each class of near duplicates, that of the smallest id."""
+    rows = _rows(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key").alias("place")
+    found = similar_documents(rows.select("text", place), id_column="place")
+    return _with_keys(rows, found.where("place = class_id").select("place.key"))
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out passages that an earlier document has; a document keeps its row even if nothing is left."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    left = without_repeats(docs, carry=others, spacing=True).withColumnRenamed("kept_text", "text")
-    if "n_chars" in others:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("others"))
+    left = without_repeats(rows, carry=("others",), spacing=True)
+    text = {"text": F.col("kept_text")}
+    if "n_chars" in docs.columns:
+        text["n_chars"] = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*(text.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

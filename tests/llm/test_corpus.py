@@ -125,7 +125,7 @@ def test_repeated_passages(docs, none, rows, monkeypatch, bucket):
     assert sum(r[2] for r in want) > 100
     assert sorted(map(tuple, repeated_passages.without_repeats(docs).collect())) == want
     spaced = repeated_passages.without_repeats(docs, spacing=True).where("n_removed = 0").collect()
-    assert all(r["kept_text"] == (rows[r["doc_id"]][1] or "").lstrip(" \t\n") for r in spaced)
+    assert all(r["kept_text"] == (rows[r["doc_id"]][1] or "") for r in spaced)
     assert repeated_passages.without_repeats(none).count() == 0
 
 
@@ -176,6 +176,52 @@ def test_quality_words_are_judged_beside_other_scripts(spark):
     assert all((r["word_distance"] is None) == (r["doc_id"] >= 100) and r["char_distance"] is not None for r in got)
 
 
+def test_quality_keeps_every_language(spark):
+    # Made-up prose in letters of its own for each language; most of the table is English, "xx" has few texts, and some rows name no language.
+    rng = random.Random(6)
+    common, rare = quality.COMMON_WORDS["en"].split(), [f"{a}{b}er" for a in "bcdfgklm" for b in "aeiou"]
+    letters = {"ru": "абвгдежзиклмн", "it": "abcdefgilmno", "el": "αβγδεζηθικλ", "xx": "ბგდევზთ", None: "абвгдежзи"}
+    prose = lambda word: " ".join(word() for _ in range(200)) + "."
+    rows = [(prose(lambda: rng.choice(common if rng.random() < 0.5 else rare)), "en") for _ in range(150)]
+    for language, alphabet in letters.items():
+        rows += [(prose(lambda: "".join(rng.choice(alphabet) for _ in range(5))), language) for _ in range(5 if language == "xx" else 30)]
+    junk = [(" ".join(f"{rng.randrange(10**6)}$$" for _ in range(200)), language) for language in ("en", *letters)]
+    table = spark.createDataFrame([(k, *r, "a") for k, r in enumerate(rows + junk)], "doc_id long, text string, lang string, id string")
+    want = set(range(len(rows)))
+    assert {r["doc_id"] for r in quality.quality_rules(table.repartition(3)).where("kept").collect()} == want
+    good = quality.good_documents(table.repartition(3))
+    assert good.columns == table.columns and sorted(map(tuple, good.collect())) == sorted(map(tuple, table.where(f"doc_id < {len(rows)}").collect()))
+
+
+def test_quality_distances(spark):
+    # Made-up words; the distances are computed here once more, from character and word counts.
+    rng = random.Random(8)
+    common, rare = quality.COMMON_WORDS["en"].split(), ["Zorble", "quant9", "é́t", "a-b", "#x"]
+    texts = [" ".join(rng.choice(common if rng.random() < 0.4 + k / 100 else rare) for _ in range(300)) for k in range(30)]
+    known = sorted({w for line in quality.COMMON_WORDS.values() for w in line.split()})
+
+    def histograms(text):
+        kind = lambda c: next((k for k, members in enumerate(quality.CLASSES) if c in members), len(quality.CLASSES) + (ord(c) >= 0x80))
+        at = {form: k for k, w in enumerate(known) for form in (w, w.capitalize())}
+        chars, words = np.zeros(len(quality.CLASSES) + 2), np.zeros(len(known) + 1)
+        for c in text:
+            chars[kind(c)] += 1
+        for w in text.split(" "):
+            words[at.get(w, len(known))] += 1
+        return chars / chars.sum(), words / words.sum()
+
+    def distance(p, q):
+        entropy = lambda x: -(x[x > 0] * np.log2(x[x > 0])).sum()
+        return np.sqrt(max(entropy((p + q) / 2) - entropy(p) / 2 - entropy(q) / 2, 0))
+
+    each = [histograms(t) for t in texts]
+    usual = [np.mean([h[k] for h in each], axis=0) for k in (0, 1)]
+    table = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    for r in quality.quality_rules(table).collect():
+        want = [distance(each[r["doc_id"]][k], usual[k]) for k in (0, 1)]
+        assert np.allclose([r["char_distance"], r["word_distance"]], want, atol=1e-6)
+
+
 @pytest.mark.parametrize("neighbour", ["İstanbul", "αβγ", "plain"])
 def test_toxicity_ignores_case_whatever_the_neighbours(neighbour):
     def buckets(*texts):
@@ -198,6 +244,15 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert toxicity.toxicity(none, toxicity.train(table.limit(0))).count() == 0
 
 
+def test_toxicity_learns_from_a_bounded_part_of_each_label(spark):
+    # Made-up labels: toxic texts are rare, and one of them is null.
+    docs = spark.createDataFrame([(k, None if k == 7 else f"text {k}", "a", "b") for k in range(500)], "doc_id long, text string, label string, id string")
+    labels = spark.createDataFrame([(k, int(k % 50 == 7), 0) for k in range(500)], "doc_id long, toxic int, quality int")
+    picked = toxicity.labelled_texts(docs, labels.unionByName(labels), most=40).collect()
+    assert Counter(r["toxic"] for r in picked) == {0: 20, 1: 10}
+    assert {r["text"] for r in picked if r["toxic"]} == {"", *(f"text {k}" for k in range(57, 500, 50))}
+
+
 def test_packing(docs, none, rows):
     path = vocabulary("byte_bpe_50k.json")
     got = packing.packed_sequences(docs, path, end=1, with_ids=True).toPandas()
