@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans import analytics, claims, funnels, invoices, ledgers, marts, operations
+from claimlens.plans import analytics, claims, development, funnels, invoices, ledgers, links, marts, movements, operations
 from claimlens.plans import margins as margin_plans
 from claimlens.config import DEFAULT_AS_OF
 from claimlens.plans import refresh
@@ -399,6 +399,36 @@ def provider_scorecard(spark: SparkSession, path: str) -> DataFrame:
     return analytics.provider_scorecard(_src(spark, path))
 
 
+def claims_movement(spark: SparkSession, path: str) -> DataFrame:
+    """Open, new, reopened and closed claims per month and claim prefix."""
+    return movements.claims_movement(_src(spark, path))
+
+
+def service_flow(spark: SparkSession, path: str) -> DataFrame:
+    """How long job components stay in each status, by the next one."""
+    return movements.service_flow(_src(spark, path))
+
+
+def loss_triangle(spark: SparkSession, path: str) -> DataFrame:
+    """Paid and reserved amounts of each incident quarter's claims, quarter by quarter."""
+    return development.loss_triangle(_src(spark, path))
+
+
+def ultimate_losses(spark: SparkSession, path: str) -> DataFrame:
+    """Expected final cost of each incident quarter's claims."""
+    return development.ultimate_losses(_src(spark, path))
+
+
+def linked_claims(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of current claims that refer to each other, directly or through others."""
+    return links.linked_claims(_src(spark, path))
+
+
+def same_accident_claims(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs of current claims that look like one accident notified twice."""
+    return links.same_accident_claims(_src(spark, path))
+
+
 # ---------------------------------------------------------------- margins
 
 

@@ -1,26 +1,20 @@
 """Generic DataFrame operators used by the claims plans."""
 
 from claimlens.operators.relational import (
-    apply_overrides,
-    attach_aggregate,
     bucket_sums,
     classify,
     count_when,
-    current_rows,
-    flag_exists,
+    median_per_group,
     number_within,
     sum_or_zero,
     top_per_key,
 )
 
 __all__ = [
-    "apply_overrides",
-    "attach_aggregate",
     "bucket_sums",
     "classify",
     "count_when",
-    "current_rows",
-    "flag_exists",
+    "median_per_group",
     "number_within",
     "sum_or_zero",
     "top_per_key",

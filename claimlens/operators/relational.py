@@ -12,16 +12,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import is_current
-
 _RN = "__rn"
 
 
-def current_rows(df: DataFrame, flag: str = "current_flag") -> DataFrame:
-    """Keep the present version of each row."""
-    return df.filter(is_current(flag))
-
-
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first under ``order``.
 
@@ -68,17 +61,6 @@ def classify(rules: Iterable[tuple[Column, Column | str | int | None]], default=
     return expr.otherwise(default if isinstance(default, Column) else F.lit(default))
 
 
-def attach_aggregate(df: DataFrame, child: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Reduce ``child`` to the grain of ``keys`` and left join it to ``df``."""
-    return df.join(child.groupBy(*keys).agg(*aggs), list(keys), "left")
-
-
-def flag_exists(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add a 0/1 column telling whether ``other`` has a row with the same keys."""
-    hits = other.select(*keys).distinct().withColumn(name, F.lit(1))
-    return df.join(hits, list(keys), "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
-
-
 def sum_or_zero(c: Column, scale_type: str = "decimal(28,2)") -> Column:
     """``sum`` that gives 0 rather than NULL for an empty or all-NULL group."""
     return F.coalesce(F.sum(c), F.lit(0)).cast(scale_type)
@@ -117,37 +99,33 @@ def bucket_sums(
     return out
 
 
-def apply_overrides(
-    df: DataFrame,
-    key: str,
-    patches: dict[object, dict[str, object]] | None = None,
-    exclusions: Iterable[object] = (),
-) -> DataFrame:
-    """Correct individual records by id and drop excluded ones.
-
-    ``patches`` maps a key value to replacement column values; ``exclusions``
-    lists key values to drop.  Both are small, configuration-sized lists, so
-    they are applied as literal expressions inside the projection and filter
-    (no join, no shuffle).
-    """
-    excluded = list(exclusions)
-    if excluded:
-        df = df.filter(~F.coalesce(F.col(key).isin(*excluded), F.lit(False)))
-    if patches:
-        columns = sorted({c for values in patches.values() for c in values})
-        replaced = {}
-        for c in columns:
-            expr = None
-            for k, values in patches.items():
-                if c in values:
-                    cond = F.col(key) == F.lit(k)
-                    v = F.lit(values[c]).cast(df.schema[c].dataType)
-                    expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-            replaced[c] = expr.otherwise(F.col(c))
-        df = df.withColumns(replaced)
-    return df
-
-
 def count_when(cond: Column) -> Column:
     """Number of rows where ``cond`` is true, as bigint (0 for none)."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+def median_per_group(df: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
+    """Exact median of the whole numbers in ``value`` per group, as ``median``.
+
+    Values are counted in ranges of ``width`` first. Only those of the ranges
+    that hold the middle ones are then put in order, equal values as one row, so
+    no task sorts a whole group. NULL values don't count.
+    """
+    values = df.where(F.col(value).isNotNull()).groupBy(*keys, F.floor(F.col(value) / width).alias("_range"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy(*keys, "_range").agg(F.sum("_rows").alias("_rows")).select(
+        *(F.col(k).alias(f"_{k}") for k in keys), F.col("_range").alias("_of"), "_rows",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(group).alias("_all"),
+    )
+    # The middle rows, counted from 1: the same one twice in groups of odd size.
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    middle = ranges.where((F.col("_before") < high) & (F.col("_before") + F.col("_rows") >= low)).drop("_rows")
+    same = F.col("_range") == F.col("_of")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    upto = F.col("_before") + F.sum("_rows").over(Window.partitionBy(*keys, "_range").orderBy("_value"))
+    ranked = values.join(middle, same).select(*keys, "_value", (upto - F.col("_rows")).alias("_from"), upto.alias("_upto"), low.alias("_low"), high.alias("_high"))
+    holds = lambda place: (F.col("_from") < F.col(place)) & (F.col(place) <= F.col("_upto"))
+    at = lambda place: F.max(F.when(holds(place), F.col("_value")))
+    return ranked.groupBy(*keys).agg(((at("_low") + at("_high")) / 2).alias("median"))

@@ -43,6 +43,13 @@ def work_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/{_WORK_SUBDIR}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one and read it back: computed once, and safe when executors are lost."""
+    path = f"{work_root(df.sparkSession)}/tables/{name}-{run_id()}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _path(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

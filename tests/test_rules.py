@@ -254,14 +254,6 @@ def test_funnel_counts_present_status_only(spark):
     assert (b["total"], b["agreed"], b["declined"], b["refused"], b["complete"], b["assigned"]) == (2, 1, 1, 1, 1, 0)
 
 
-def test_apply_overrides_patches_and_excludes(spark):
-    from claimlens.operators.relational import apply_overrides
-
-    df = spark.createDataFrame([(1, "A", 10), (2, "B", 20), (3, "C", 30)], "id bigint, code string, n int")
-    out = apply_overrides(df, "id", patches={2: {"code": "Z", "n": 99}}, exclusions=[3])
-    assert sorted(map(tuple, out.collect())) == [(1, "A", 10), (2, "Z", 99)]
-
-
 def test_number_within_splits_hot_groups(spark):
     from pyspark.sql import Window
 
@@ -276,18 +268,6 @@ def test_number_within_splits_hot_groups(spark):
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_generic_lookup_operators(spark):
-    from claimlens.operators.relational import attach_aggregate, current_rows, flag_exists, sum_or_zero
-
-    parent = spark.createDataFrame([(1,), (2,)], "id bigint")
-    child = spark.createDataFrame([(1, 5, "Y"), (1, 7, " y"), (1, 100, "N")], "id bigint, v int, current_flag string")
-    cur = current_rows(child)
-    got = attach_aggregate(parent, cur, ["id"], [sum_or_zero(F.col("v"), "bigint").alias("s")])
-    assert sorted(map(tuple, got.collect())) == [(1, 12), (2, None)]
-    flagged = flag_exists(parent, cur, ["id"], "has")
-    assert sorted(map(tuple, flagged.collect())) == [(1, 1), (2, 0)]
-
-
 def test_reporting_date_ignores_session_time_zone(spark):
     src = tables(spark, claim_versions=[claim(1, notification_date=ts(2024, 7, 2, 23, 30))])
     before = spark.conf.get("spark.sql.session.timeZone")
