@@ -61,6 +61,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that a glob pattern matches; none if there is no such folder."""
+    fs, p = _path(spark, pattern)
+    return [str(f.getPath()) for f in fs.globStatus(p) or []]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _path(spark, src)
     _, d = _path(spark, dst)

@@ -1,16 +1,12 @@
-"""Current state of every job component, kept from a stream of component
-transactions.
-
-The stream is read from a folder of Parquet files with the declared schema.
-A streaming aggregation keeps, per component, the transaction with the
-highest sequence (then transaction key) in Spark's checkpointed state store,
-so a late row with a lower sequence never replaces a newer one and exact
-repeats change nothing.  Each micro-batch's updated components are appended
-to a change log partitioned by batch id; a batch replayed after a restart
-appends copies that the newest-row view collapses.  The current-state table is the
-newest logged row per component.  :func:`compact_component_state` folds the
-log into a base tagged with the last batch it covers, so reads stay
-proportional to the state plus the batches since the last fold.
+"""Current state of every job component, kept from a stream of component transactions.
+
+The stream is read from a folder of Parquet files with the declared schema, and
+each micro-batch is merged into a table with a row per component: its
+transaction with the highest sequence, then key. So a late row never replaces a
+newer one, and repeats change nothing. A merge rewrites only the parts of the
+table that the batch has components of. Its version is the number of the batch,
+so one that is delivered again after a restart is not merged twice. The stream
+itself keeps no state.
 """
 
 from __future__ import annotations
@@ -20,25 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.functions.columns import code
-from claimlens.operators.relational import top_per_key
-from claimlens.sources import storage
 from claimlens.sources.tables import declared_schema
+from claimlens.sources.upsert import PARTS, merge_by_key, newest_parts, read_merged
 
-STATE_COLUMNS = ("job_component_id", "claim_id", "status", "transaction_seq", "transaction_date", "component_txn_key")
+STATE_SCHEMA = (
+    "job_component_id bigint, claim_id bigint, status string, transaction_seq bigint, "
+    "transaction_date timestamp_ntz, component_txn_key bigint"
+)
 
 
-def latest_per_component(stream: DataFrame) -> DataFrame:
-    """Per component, its newest transaction (by sequence, then key)."""
-    best = stream.groupBy("job_component_id").agg(
-        F.max(
-            F.struct(
-                "transaction_seq", "component_txn_key", "claim_id",
-                code("status_description").alias("status"), "transaction_date",
-            )
-        ).alias("s")
-    )
-    return best.select(
-        "job_component_id", "s.claim_id", "s.status", "s.transaction_seq", "s.transaction_date", "s.component_txn_key"
+def component_states(transactions: DataFrame) -> DataFrame:
+    """Transactions with the columns of the state table."""
+    return transactions.select(
+        "job_component_id", "claim_id", code("status_description").alias("status"), "transaction_seq", "transaction_date", "component_txn_key"
     )
 
 
@@ -48,80 +38,31 @@ def start_component_state(
     state_root: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    parts: int = PARTS,
 ) -> StreamingQuery:
     """Start (or resume, from the checkpoint under ``state_root``) the stream."""
     root = state_root.rstrip("/")
+    newest = [F.col("transaction_seq").desc(), F.col("component_txn_key").desc()]
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_by_key(batch.sparkSession, f"{root}/table", batch, ["job_component_id"], newest, version=batch_id, parts=parts)
+
     stream = (
         spark.readStream.schema(declared_schema("job_components"))
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Appending never removes earlier output; a batch replayed after a
-        # restart only adds copies of rows the state view already collapses.
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
-            f"{root}/changes"
-        )
-
-    writer = (
-        latest_per_component(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(upsert)
-    )
+    writer = component_states(stream).writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _latest_base(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted base and the last batch id it covers."""
-    if not storage.exists(spark, f"{root}/base"):
-        return None, -1
-    bases = spark.read.parquet(f"{root}/base")
-    upto = bases.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, -1
-    return bases.filter(F.col("upto") == upto).drop("upto"), int(upto)
-
-
 def current_component_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current-state table: one row per component.
-
-    Reads the newest compacted base (if any) and only the change-log
-    partitions written after it.
-    """
-    root = state_root.rstrip("/")
-    base, upto = _latest_base(spark, root)
-    parts = [] if base is None else [base.select(*STATE_COLUMNS)]
-    if storage.exists(spark, f"{root}/changes"):
-        parts.append(spark.read.parquet(f"{root}/changes").filter(F.col("batch_id") > upto).select(*STATE_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], declared_state_schema())
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    latest = top_per_key(rows, ["job_component_id"], [F.col("transaction_seq").desc(), F.col("component_txn_key").desc()])
-    return latest.select(*STATE_COLUMNS)
-
-
-def declared_state_schema() -> str:
-    return (
-        "job_component_id bigint, claim_id bigint, status string, transaction_seq bigint, "
-        "transaction_date timestamp_ntz, component_txn_key bigint"
-    )
-
-
-def compact_component_state(spark: SparkSession, state_root: str) -> int:
-    """Fold the change log into a new base covering every batch so far; later
-    reads skip the folded batches.  Returns the last batch id covered."""
-    root = state_root.rstrip("/")
-    if not storage.exists(spark, f"{root}/changes"):
-        return -1
-    upto = spark.read.parquet(f"{root}/changes").agg(F.max("batch_id")).first()[0]
-    state = current_component_state(spark, root)
-    storage.materialize(state, f"{root}/base/upto={int(upto)}")
-    return int(upto)
+    """The current-state table: one row per component."""
+    table = f"{state_root.rstrip('/')}/table"
+    if not newest_parts(spark, table):
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return read_merged(spark, table)
 
 
 def run_component_state(spark: SparkSession, source_dir: str, state_root: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimlens import jobs
@@ -17,12 +18,8 @@ from claimlens.plans import claims, ledgers, margins, marts, operations
 from claimlens.plans.refresh import MART_ORDER, refresh_marts
 from claimlens.sources import landing, snapshots, storage
 from claimlens.sources.tables import RAW_TABLES, MissingColumnError, Tables, read_table
-from claimlens.sources.upsert import merge_batches, merge_by_key
-from claimlens.streaming.component_state import (
-    compact_component_state,
-    current_component_state,
-    start_component_state,
-)
+from claimlens.sources.upsert import merge_batches, merge_by_key, read_merged
+from claimlens.streaming.component_state import current_component_state, start_component_state
 
 
 def rows_of(df):
@@ -124,7 +121,7 @@ def test_merge_by_key_is_idempotent_and_order_free(spark, sf001, scratch_dir):
     # A replacement row for an existing key wins.
     changed = cv.limit(1).withColumn("status_code", F.lit("CHANGED"))
     merge_by_key(spark, os.path.join(scratch_dir, "a"), changed, ["claim_key"])
-    after = spark.read.parquet(os.path.join(scratch_dir, "a"))
+    after = read_merged(spark, os.path.join(scratch_dir, "a"))
     assert after.count() == cv.count()
     assert after.filter(F.col("status_code") == "CHANGED").count() == 1
 
@@ -151,34 +148,66 @@ def test_refresh_writes_every_mart_and_reruns(spark, sf001, scratch_dir):
     assert {r["repair_wip_rate"] for r in rerun.select("repair_wip_rate").distinct().collect()} == {expected_rates.repair}
 
 
+def files_in(df):
+    return set(df.inputFiles())
+
+
+def test_merge_rewrites_only_the_parts_it_touches(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "t")
+    rows = spark.range(200).select("id", F.lit("old").alias("state"))
+    assert merge_by_key(spark, target, rows, ["id"], parts=8) == list(range(8))
+    before = files_in(read_merged(spark, target))
+    touched = merge_by_key(spark, target, spark.createDataFrame([(5, "new"), (1000, "new")], "id long, state string"), ["id"])
+    after = read_merged(spark, target)
+    assert 1 <= len(touched) <= 2
+    assert len(before & files_in(after)) == 8 - len(touched)
+    assert after.where("state = 'new'").count() == 2 and after.count() == 201
+    # Delivered again with its number, a batch changes nothing; neither does an empty one.
+    kept = files_in(after)
+    assert merge_by_key(spark, target, rows, ["id"], version=1) == []
+    assert merge_by_key(spark, target, rows.limit(0), ["id"]) == []
+    assert files_in(read_merged(spark, target)) == kept
+
+
+def test_merge_that_fails_leaves_the_table(spark, scratch_dir, monkeypatch):
+    target = os.path.join(scratch_dir, "t")
+    merge_by_key(spark, target, spark.range(20).toDF("id"), ["id"], parts=4)
+    before = files_in(read_merged(spark, target))
+
+    def broken(*args):
+        raise OSError("made up for this test")
+
+    with monkeypatch.context() as m:
+        m.setattr(storage, "rename", broken)
+        with pytest.raises(OSError):
+            merge_by_key(spark, target, spark.range(40).toDF("id"), ["id"])
+    assert files_in(read_merged(spark, target)) == before
+
+
 def test_stream_restart_matches_batch(spark, sf001, scratch_dir):
     jc = read_table(spark, sf001, "job_components")
     src_dir = os.path.join(scratch_dir, "src")
     parts = jc.randomSplit([1.0] * 6, seed=7)
-    for i, p in enumerate(parts[:3]):
+    for p in parts[:3]:
         p.write.mode("append").parquet(src_dir)
     state = os.path.join(scratch_dir, "state")
-    start_component_state(spark, src_dir, state, max_files_per_trigger=3).awaitTermination()
+    run = lambda: start_component_state(spark, src_dir, state, max_files_per_trigger=3, parts=4).awaitTermination()
+    run()
     for p in parts[3:]:
         p.unionByName(parts[0].limit(50)).write.mode("append").parquet(src_dir)  # late repeats
-    start_component_state(spark, src_dir, state, max_files_per_trigger=3).awaitTermination()
+    run()
     got = current_component_state(spark, state)
-    folded = compact_component_state(spark, state)
-    assert folded >= 1
-    for p in parts[:2]:
-        p.write.mode("append").parquet(src_dir)  # replayed files after compaction
-    start_component_state(spark, src_dir, state, max_files_per_trigger=3).awaitTermination()
-    after = current_component_state(spark, state)
+    newest = Window.partitionBy("job_component_id").orderBy(F.col("transaction_seq").desc(), F.col("component_txn_key").desc())
     want = (
-        jc.withColumn("_r", F.row_number().over(
-            __import__("pyspark.sql.window", fromlist=["Window"]).Window.partitionBy("job_component_id")
-            .orderBy(F.col("transaction_seq").desc(), F.col("component_txn_key").desc())))
+        jc.withColumn("_r", F.row_number().over(newest))
         .filter("_r = 1")
         .select("job_component_id", "claim_id", F.upper(F.trim("status_description")).alias("status"),
                 "transaction_seq", "transaction_date", "component_txn_key")
     )
     assert rows_of(got) == rows_of(want)
-    assert rows_of(after) == rows_of(want)
+    before = files_in(got)
+    run()  # nothing new: a restart changes nothing
+    assert files_in(current_component_state(spark, state)) == before
 
 
 def test_work_root_uses_session_setting(spark):
