@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans import analytics, claims, development, funnels, invoices, ledgers, links, marts, movements, operations
+from claimlens.plans import analytics, claims, details, development, funnels, invoices, ledgers, links, marts, movements, operations, settlement
 from claimlens.plans import margins as margin_plans
 from claimlens.config import DEFAULT_AS_OF
 from claimlens.plans import refresh
@@ -298,6 +298,16 @@ def invoice_positions(spark: SparkSession, path: str) -> DataFrame:
     return invoices.invoice_positions(_src(spark, path))
 
 
+def invoice_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Suppliers' invoices against the payments made on them."""
+    return settlement.invoice_reconciliation(_src(spark, path))
+
+
+def insurer_recoveries(spark: SparkSession, path: str) -> DataFrame:
+    """Outlay demanded, recovered and expected per insurer of the other side."""
+    return settlement.insurer_recoveries(_src(spark, path))
+
+
 # ---------------------------------------------------------------- operations
 
 
@@ -490,6 +500,21 @@ def complaints_detail(spark: SparkSession, path: str) -> DataFrame:
     return marts.complaints_detail(_src(spark, path))
 
 
+def tasks_detail(spark: SparkSession, path: str) -> DataFrame:
+    """Open and recent tasks with claim, handler, diary dates and history."""
+    return details.tasks_detail(_src(spark, path))
+
+
+def deployments_detail(spark: SparkSession, path: str) -> DataFrame:
+    """Current job components with claim, vehicle, provider, users and milestones."""
+    return details.deployments_detail(_src(spark, path))
+
+
+def recovery_demands_detail(spark: SparkSession, path: str) -> DataFrame:
+    """Recovery demands with claim, job, debtor, ledger and credit splits."""
+    return details.recovery_demands_detail(_src(spark, path))
+
+
 # ---------------------------------------------------------------- writing jobs
 # These write below the session's shared work folder (``spark.checkpoint.dir``),
 # in a fresh run folder per call, and return what they report.
@@ -499,6 +524,13 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage.work_root(spark)}/{job}/{storage.run_id()}"
 
 
+def financials(spark: SparkSession, path: str) -> DataFrame:
+    """Writes the financials table and reads it back: ledgers, outlay, recovery status and claim state per job."""
+    target = f"{_run_folder(spark, 'financials')}/financials"
+    storage.materialize(details.financials(_src(spark, path)), target)
+    return spark.read.parquet(target)
+
+
 def ingest_landing(spark: SparkSession, path: str) -> DataFrame:
     """Full refresh of the landed copies; rows landed per table."""
     return landing.ingest_tables(spark, landing.parquet_reader(spark, path), _run_folder(spark, "landing"))

@@ -4,6 +4,7 @@ from claimlens.operators.relational import (
     bucket_sums,
     classify,
     count_when,
+    lookup,
     median_per_group,
     number_within,
     sum_or_zero,
@@ -14,6 +15,7 @@ __all__ = [
     "bucket_sums",
     "classify",
     "count_when",
+    "lookup",
     "median_per_group",
     "number_within",
     "sum_or_zero",

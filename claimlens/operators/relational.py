@@ -24,6 +24,19 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
 
 
+def lookup(df: DataFrame, one: DataFrame, key: str) -> DataFrame:
+    """Left join of ``one``, which has a row per ``key`` at most, to ``df``.
+
+    Rows without a key find nothing, but a plain join would send them all to one
+    task; here a hash of the row spreads them. A key that many rows share is
+    split by Spark's adaptive execution.
+    """
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0))
+    # Always 0, but not a constant: the optimizer would take that out of the join's keys.
+    nowhere = F.pmod(F.xxhash64(key), F.lit(1))
+    return df.withColumn("_spread", spread).join(one.withColumn("_spread", nowhere), [key, "_spread"], "left").drop("_spread")
+
+
 # Ids in a range of this width are numbered together.
 RANGE_WIDTH = 100_000
 

@@ -20,6 +20,6 @@ SELECT complaint_id, claim_id, claim_number, status, created_date, received_date
   CASE WHEN wd <= 3 THEN 'Y' ELSE 'N' END AS within_3_working_days,
   CAST(date_diff('day', CAST(received_date AS DATE), CAST(coalesce(resolution_date, TIMESTAMP '2024-07-03 12:00:00') AS DATE)) + 1 AS INTEGER) AS days_open,
   CAST(row_number() OVER (PARTITION BY claim_id ORDER BY complaint_id) AS INTEGER) AS complaint_seq,
-  CAST(CASE WHEN st IN ('RESOLVED', 'CONCLUDED') AND coalesce(rs <> 'EOD', true) THEN 1 ELSE 0 END AS INTEGER) AS resolved_count,
-  CAST(CASE WHEN wd <= 3 AND coalesce(st <> 'ERRONEOUS', true) AND coalesce(rs NOT IN ('EOD', 'FEEDBACK'), true) THEN 1 ELSE 0 END AS INTEGER) AS informal_count
+  CAST(CASE WHEN st IN ('RESOLVED', 'CONCLUDED') AND rs <> 'EOD' THEN 1 ELSE 0 END AS INTEGER) AS resolved_count,
+  CAST(CASE WHEN wd <= 3 AND coalesce(st <> 'ERRONEOUS', true) AND rs NOT IN ('EOD', 'FEEDBACK') THEN 1 ELSE 0 END AS INTEGER) AS informal_count
 FROM x

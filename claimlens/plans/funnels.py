@@ -306,7 +306,7 @@ def _with_keys(components: DataFrame, family: Family, rules: Rules) -> DataFrame
         groups = F.array(*[F.when(prov.isin(*members), F.lit(g)) for g, members in tow_groups(rules)])
         return components.withColumn("provider_group", F.explode(groups)).filter(F.col("provider_group").isNotNull())
     if family.name == "hire_supplier_funnel":
-        return components.withColumn("supplier", F.col("provider_name")).withColumn("hire_kind", F.col("service_type"))
+        return components.withColumn("supplier", F.upper("provider_name")).withColumn("hire_kind", F.col("service_type"))
     if family.name == "injury_funnel":
         return components.withColumn("firm", F.col("provider_name"))
     return components

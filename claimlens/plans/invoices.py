@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_RULES, Rules
 from claimlens.functions.columns import code, is_current, joined_text
-from claimlens.operators.relational import classify, top_per_key
+from claimlens.operators.relational import classify, lookup, top_per_key
 from claimlens.plans.claims import current_claim_rows, current_links, user_names
 from claimlens.sources.tables import Tables
 
@@ -50,7 +50,7 @@ def invoice_addressees(src: Tables) -> DataFrame:
         ).alias("addressee"),
     )
     lines = current_lines(src).select("invoice_line_key", "invoice_to_party_id")
-    return lines.join(party, "invoice_to_party_id", "left").select("invoice_line_key", "invoice_to_party_id", "addressee")
+    return lookup(lines, party, "invoice_to_party_id").select("invoice_line_key", "invoice_to_party_id", "addressee")
 
 
 def invoice_charges(src: Tables, keys: tuple[str, ...] = ("invoice_id",)) -> DataFrame:
@@ -112,9 +112,8 @@ def invoice_demands(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return demand_lines(src, rules).select(*demand_columns())
 
 
-def negotiation_demands(src: Tables) -> DataFrame:
-    """Each claim's earliest live, non-zero recovery negotiation with a known
-    handler, shaped as a demand."""
+def first_negotiations(src: Tables) -> DataFrame:
+    """Each claim's earliest live, non-zero recovery negotiation with a known handler."""
     neg = src.negotiations.filter(
         is_current()
         & (code("negotiation_type_code") == "RECOVERY")
@@ -126,10 +125,14 @@ def negotiation_demands(src: Tables) -> DataFrame:
     claims = current_claim_rows(src).select("claim_id")
     users = user_names(src, "handler_id", "handler")
     cand = neg.join(claims, "claim_id", "left_semi").join(users, "handler_id", "inner")
-    first = top_per_key(
+    return top_per_key(
         cand, ["claim_id"], [F.col("transaction_date").asc_nulls_first(), F.col("negotiation_txn_key").asc()]
     )
-    return first.select(
+
+
+def negotiation_demands(src: Tables) -> DataFrame:
+    """The :func:`first_negotiations`, shaped as demands."""
+    return first_negotiations(src).select(
         "claim_id",
         "negotiation_id",
         F.col("demand_amt").alias("demanded"),
@@ -178,11 +181,7 @@ def recovery_contacts(src: Tables) -> DataFrame:
         [F.col("audit_key").desc(), F.col("link_key").desc()],
     ).select("_name", F.col("party_id").alias("tp_insurer_party_id"))
     claims = current_claim_rows(src).select("claim_id", code("tp_insurer").alias("_name"))
-    df = (
-        claims.join(newest, "claim_id", "left")
-        .join(names, "_handler_id", "left")
-        .join(insurers, "_name", "left")
-    )
+    df = lookup(claims.join(newest, "claim_id", "left").join(names, "_handler_id", "left"), insurers, "_name")
     return df.select(
         "claim_id",
         F.coalesce(F.col("_handler_name"), F.lit("NA")).alias("recovery_handler"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from claimlens.functions.columns import calendar_days, code, is_current, joined_text, ntz_literal
-from claimlens.operators.relational import bucket_sums, classify, top_per_key
+from claimlens.operators.relational import bucket_sums, classify, lookup, top_per_key
 from claimlens.plans.claims import current_claim_rows, current_links
 from claimlens.sources.tables import Tables
 
@@ -367,7 +367,7 @@ def payees(src: Tables) -> DataFrame:
         "partytype_code",
     )
     df = current_payments(src).select("payment_line_key", "payee_party_id")
-    df = df.join(prov, "payee_party_id", "left").join(party, "payee_party_id", "left")
+    df = lookup(df.join(prov, "payee_party_id", "left"), party, "payee_party_id")
     return df.select(
         "payment_line_key",
         "payee_party_id",

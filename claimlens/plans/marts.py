@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from claimlens.functions.columns import calendar_days, code, elapsed_years, is_current, joined_text, ntz_literal
-from claimlens.operators.relational import classify, top_per_key
+from claimlens.operators.relational import classify, lookup, top_per_key
 from claimlens.plans import claims as C
 from claimlens.plans import funnels as S
 from claimlens.plans import invoices as I
@@ -376,7 +376,7 @@ def invoice_summary(src: Tables) -> DataFrame:
     raiser = C.user_directory(src).select(F.col("user_party_id").alias("performed_by"), F.col("full_username").alias("raised_by"))
     settle = L.invoice_settlement(src)
     return (
-        grouped.join(party, "invoice_to_party_id", "left")
+        lookup(grouped, party, "invoice_to_party_id")
         .join(prov, "serviceprovider_party_id", "left")
         .join(raiser, "performed_by", "left")
         .join(settle, ["job_id", "invoice_id"], "left")
@@ -399,12 +399,14 @@ def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES, as_of: dt.dateti
         ).alias("debtor"),
         code("partytype_code").alias("debtor_type"),
     )
-    inv = (
+    demands = (
         I.demand_lines(src, rules)
         .select(*I.demand_columns(), error.alias("error_amt"), abandoned.alias("abandoned_amt"),
                 cleansed.alias("cleansed_amt"), "invoice_to_party_id", "job_id", code("ledger_type").alias("ledger_type"),
                 "invoice_status", "credit_note_reason")
-        .join(party, "invoice_to_party_id", "left")
+    )
+    inv = (
+        lookup(demands, party, "invoice_to_party_id")
         .withColumnRenamed("invoice_to_party_id", "debtor_id")
         .withColumn("negotiation_id", F.lit(None).cast("bigint"))
     )

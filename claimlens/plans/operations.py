@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, OPEN_END, Rules
 from claimlens.functions.columns import calendar_days, code, is_current, ntz_literal, working_days
-from claimlens.operators.relational import classify, number_within, top_per_key
+from claimlens.operators.relational import classify, lookup, number_within, top_per_key
 from claimlens.plans.claims import current_claim_rows, current_links, current_tasks, user_names
 from claimlens.plans.funnels import current_components
 from claimlens.sources.tables import Tables
@@ -154,7 +154,8 @@ def hire_vehicles(src: Tables) -> DataFrame:
 
 def complaints_report(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row per current complaint: timeliness flags, days open (plus one),
-    sequence within the claim, and resolved and informal counters."""
+    sequence within the claim, and resolved and informal counters, in which a
+    complaint without a reason doesn't count."""
     cur = top_per_key(src.complaints.filter(is_current()), ["complaint_id"], [F.col("complaint_key").desc()])
     created, received, resolved = F.col("created_date"), F.col("received_date"), F.col("resolution_date")
 
@@ -163,8 +164,6 @@ def complaints_report(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
 
     within3 = yn(working_days(received, resolved) <= 3)
     status, reason = code("status"), code("complaint_reason")
-    not_eod = F.coalesce(reason != "EOD", F.lit(True))
-    informal_reason = F.coalesce(~reason.isin("EOD", "FEEDBACK"), F.lit(True))
     df = cur.join(_claim_numbers(src), "claim_id", "left")
     df = number_within(df, ["claim_id"], "complaint_id", "complaint_seq")
     return df.select(
@@ -180,8 +179,8 @@ def complaints_report(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
         within3.alias("within_3_working_days"),
         (calendar_days(received, F.coalesce(resolved, ntz_literal(as_of))) + 1).cast("int").alias("days_open"),
         F.col("complaint_seq").cast("int"),
-        F.when(status.isin("RESOLVED", "CONCLUDED") & not_eod, 1).otherwise(0).cast("int").alias("resolved_count"),
-        F.when((within3 == "Y") & F.coalesce(status != "ERRONEOUS", F.lit(True)) & informal_reason, 1)
+        F.when(status.isin("RESOLVED", "CONCLUDED") & (reason != "EOD"), 1).otherwise(0).cast("int").alias("resolved_count"),
+        F.when((within3 == "Y") & F.coalesce(status != "ERRONEOUS", F.lit(True)) & ~reason.isin("EOD", "FEEDBACK"), 1)
         .otherwise(0)
         .cast("int")
         .alias("informal_count"),
@@ -271,30 +270,36 @@ def third_parties(src: Tables) -> DataFrame:
 # ---------------------------------------------------------------- tasks
 
 
-def open_tasks(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Current tasks still open, or completed or cancelled within the recent months
-    before the reporting date."""
-    cur = current_tasks(src)
+def open_task_rows(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Current rows of tasks still open, or completed or cancelled within the
+    recent months before the reporting date."""
     t = code("transaction_type")
     cutoff = ntz_literal(months_before(as_of, rules.task_recent_months))
     keep = F.coalesce(~t.isin("COMPLETED", "CANCELLED"), F.lit(False)) | F.coalesce(F.col("date_completed") >= cutoff, F.lit(False))
-    df = cur.filter(keep).join(_claim_numbers(src), "claim_id", "left")
-    return df.select(
+    return current_tasks(src).filter(keep)
+
+
+def open_tasks(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Tasks still open or recently finished (see :func:`open_task_rows`), with the claim's number."""
+    return lookup(open_task_rows(src, as_of, rules), _claim_numbers(src), "claim_id").select(
         "task_id", "claim_id", "claim_number", "task_name", "workgroup", "user_party_id",
-        t.alias("transaction_type"), "due_date", "date_completed",
+        code("transaction_type").alias("transaction_type"), "due_date", "date_completed",
     )
 
 
-def task_diary(src: Tables) -> DataFrame:
+def diary_columns() -> list[Column]:
     """Diary date (due or deferral date) and activation time by the kind of the
     task's current transaction."""
     t = code("transaction_type")
-    return current_tasks(src).select(
-        "task_id",
-        t.alias("transaction_type"),
+    return [
         F.when(t.isin("CREATED", "UNASSIGNED"), F.col("due_date")).when(t == "DEFERRED", F.col("deferred_date")).alias("diary_date"),
         F.when(t.isin("CREATED", "DEFERRED"), F.col("activate_time")).alias("activation_date"),
-    )
+    ]
+
+
+def task_diary(src: Tables) -> DataFrame:
+    """Diary and activation date of each current task."""
+    return current_tasks(src).select("task_id", code("transaction_type").alias("transaction_type"), *diary_columns())
 
 
 def task_history(src: Tables) -> DataFrame:

@@ -4,11 +4,14 @@ the odd-rows copy (nulls, repeats, repeated keys, mixed case)."""
 
 from __future__ import annotations
 
+import functools
 import os
 
 import pytest
 
 from claimlens import jobs
+from claimlens.operators import relational
+from claimlens.plans import operations
 from tests.oracle import SQL_DIR, assert_matches_sql, sql_text
 
 QUERIES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
@@ -24,11 +27,8 @@ def test_matches_sql(spark, request, name, folder):
         assert n > 0, f"{name} returned no rows"
 
 
-@pytest.mark.parametrize("name", ["witnesses", "third_parties", "complaints_report"])
-def test_numbering_with_every_group_split(spark, sf001, monkeypatch, name):
-    """Force the split path for every claim with more than one row."""
-    from claimlens.operators import relational
-
-    monkeypatch.setattr(relational, "HOT_GROUP_ROWS", 1)
-    monkeypatch.setattr(relational, "HOT_GROUP_PIECES", 3)
-    assert_matches_sql(getattr(jobs, name)(spark, sf001), sf001, sql_text(name))
+def test_complaints_are_numbered_across_ranges(spark, sf001, monkeypatch):
+    """Ranges so narrow that a claim's complaints lie in several."""
+    narrow = functools.partial(relational.number_within, width=3)
+    monkeypatch.setattr(operations, "number_within", narrow)
+    assert_matches_sql(jobs.complaints_report(spark, sf001), sf001, sql_text("complaints_report"))
