@@ -3,6 +3,7 @@
 from claimlens.functions.columns import (
     calendar_days,
     code,
+    date_gap,
     elapsed_years,
     is_current,
     joined_text,
@@ -16,6 +17,7 @@ from claimlens.functions.columns import (
 __all__ = [
     "calendar_days",
     "code",
+    "date_gap",
     "elapsed_years",
     "is_current",
     "joined_text",

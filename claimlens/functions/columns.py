@@ -75,6 +75,26 @@ def elapsed_years(start: str | Column, end: str | Column) -> Column:
     return (F.year(e) - F.year(s) - F.when(not_reached, 1).otherwise(0)).cast("int")
 
 
+def date_gap(start: str | Column, end: str | Column, unit: str, elapsed: bool = False) -> Column:
+    """Gap from ``start`` to ``end`` in units of day, week, month or year.
+
+    Counts how many units begin in between, whatever the time of day (weeks begin
+    on Sunday). With ``elapsed``, only whole units of time that have passed
+    count: 23:00 to 01:00 is one calendar day, but none has passed.
+    """
+    s, e = _col(start), _col(end)
+    if elapsed:
+        return F.timestamp_diff(unit.upper(), s, e).cast("int")
+    months = lambda c: F.year(c) * 12 + F.month(c)
+    gaps = {
+        "day": lambda: calendar_days(s, e),
+        "week": lambda: sunday_weeks(e) - sunday_weeks(s),
+        "month": lambda: months(e) - months(s),
+        "year": lambda: F.year(e) - F.year(s),
+    }
+    return gaps[unit]()
+
+
 def minute_of_day(ts: str | Column) -> Column:
     return F.hour(_col(ts)) * 60 + F.minute(_col(ts))
 

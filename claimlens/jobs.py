@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans import analytics, claims, details, development, funnels, invoices, ledgers, links, marts, movements, operations, settlement
+from claimlens.plans import analytics, claims, details, development, funnels, invoices, ledgers, links, marts, movements, operations, retention, settlement
 from claimlens.plans import margins as margin_plans
 from claimlens.config import DEFAULT_AS_OF
 from claimlens.plans import refresh
@@ -551,6 +551,12 @@ def compact_landed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def expire_personal_data(spark: SparkSession, path: str) -> DataFrame:
+    """Writes the tables without personal data of claims closed long ago; rows cleared per claim."""
+    read = landing.parquet_reader(spark, path)
+    return retention.expire_personal_data({name: read(name) for name in retention.PERSONAL}, _run_folder(spark, "retention"))
+
+
 def refresh_marts(spark: SparkSession, path: str) -> DataFrame:
     """Rebuild and write every mart; rows written per mart."""
     return refresh.refresh_marts(_src(spark, path), _run_folder(spark, "marts"))

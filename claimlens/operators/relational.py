@@ -34,7 +34,8 @@ def lookup(df: DataFrame, one: DataFrame, key: str) -> DataFrame:
     spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0))
     # Always 0, but not a constant: the optimizer would take that out of the join's keys.
     nowhere = F.pmod(F.xxhash64(key), F.lit(1))
-    return df.withColumn("_spread", spread).join(one.withColumn("_spread", nowhere), [key, "_spread"], "left").drop("_spread")
+    found = df.withColumn("_spread", spread).join(one.withColumn("_spread", nowhere), [key, "_spread"], "left")
+    return found.select(*df.columns, *(c for c in one.columns if c != key))
 
 
 # Ids in a range of this width are numbered together.

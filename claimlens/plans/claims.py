@@ -15,6 +15,7 @@ from claimlens.config import DEFAULT_AS_OF, DEFAULT_POINT_IN_TIME, DEFAULT_RULES
 from claimlens.functions.columns import (
     calendar_days,
     code,
+    date_gap,
     elapsed_years,
     is_current,
     joined_text,
@@ -366,17 +367,17 @@ def out_of_hours(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def period_flag_columns(notified: Column, as_of: dt.datetime, rules: Rules) -> list[Column]:
-    g = calendar_days(notified, ntz_literal(as_of))
+    gap = lambda unit: date_gap(notified, ntz_literal(as_of), unit)
     bound = rules.week_to_date_bound[as_of.isoweekday() % 7]
 
     def flag(c: Column) -> Column:
         return F.when(F.coalesce(c, F.lit(False)), 1).otherwise(0).cast("int")
 
     return [
-        flag(g == 1).alias("yesterday"),
-        flag(g.between(2, bound)).alias("week_to_date"),
-        flag((F.year(notified) == as_of.year) & (F.month(notified) == as_of.month)).alias("month_to_date"),
-        flag(F.year(notified) == as_of.year).alias("year_to_date"),
+        flag(gap("day") == 1).alias("yesterday"),
+        flag(gap("day").between(2, bound)).alias("week_to_date"),
+        flag(gap("month") == 0).alias("month_to_date"),
+        flag(gap("year") == 0).alias("year_to_date"),
     ]
 
 

@@ -11,8 +11,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_RULES
-from claimlens.functions.columns import calendar_days, elapsed_years, working_days
-from claimlens.operators.relational import classify
+from claimlens.functions.columns import calendar_days, date_gap, elapsed_years, working_days
+from claimlens.operators.relational import classify, lookup
 from claimlens.plans import claims, funnels, invoices, ledgers, operations
 from tests.helpers import FAR, claim, tables, ts
 
@@ -295,3 +295,59 @@ def test_each_affinity_code_has_one_insurer_and_description(spark):
         4: ("Quayline Underwriting", "AF02", "Quayline Underwriting"),
         5: (None, None, None),
     }
+
+
+def test_date_gaps_around_midnight_and_month_ends(spark):
+    cases = [
+        # (start, end), (day, week, month, year) by the calendar, then elapsed
+        ((ts(2023, 12, 31, 23), ts(2024, 1, 1, 1)), (1, 0, 1, 1), (0, 0, 0, 0)),  # Sunday night
+        ((ts(2024, 1, 5), ts(2024, 1, 8)), (3, 1, 0, 0), (3, 0, 0, 0)),  # Friday to Monday
+        ((ts(2024, 1, 31), ts(2024, 2, 29)), (29, 4, 1, 0), (29, 4, 0, 0)),
+        ((ts(2024, 1, 31), ts(2024, 3, 1)), (30, 4, 2, 0), (30, 4, 1, 0)),
+        ((ts(2024, 3, 1, 12), ts(2024, 3, 1, 11)), (0, 0, 0, 0), (0, 0, 0, 0)),
+        ((None, ts(2024, 3, 1)), (None,) * 4, (None,) * 4),
+    ]
+    df = spark.createDataFrame([(k, *dates) for k, (dates, *_) in enumerate(cases)], "k int, a timestamp_ntz, b timestamp_ntz")
+    units = ("day", "week", "month", "year")
+    rows = df.select("k", *(date_gap("a", "b", unit, elapsed) for elapsed in (False, True) for unit in units)).collect()
+    assert {r[0]: (tuple(r)[1:5], tuple(r)[5:]) for r in rows} == {k: (calendar, elapsed) for k, (_, calendar, elapsed) in enumerate(cases)}
+
+
+def test_rows_without_a_key_are_spread(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"))
+    names = spark.range(0, 4000, 3).select(F.col("id").alias("k"), F.concat(F.lit("n"), "id").alias("name"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = lookup(rows, names, "k")
+        sizes = [r[0] for r in found.groupBy(F.spark_partition_id()).count().select("count").collect()]
+        assert sum(sizes) == 4000 and max(sizes) < 1.5 * sorted(sizes)[len(sizes) // 2]
+        assert {r.id: r.name for r in found.collect()} == {i: f"n{i}" if i % 6 == 0 else None for i in range(4000)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_complaint_without_a_reason_counts_nowhere(spark):
+    from claimlens.plans.operations import complaints_report
+
+    day = ts(2024, 1, 2)
+    row = {"claim_id": 1, "status": "RESOLVED", "created_date": day, "received_date": day, "resolution_date": day, "current_flag": "Y"}
+    reasons = {1: None, 2: "DELAY", 3: "eod ", 4: "FEEDBACK"}
+    src = tables(spark, claim_versions=[claim(1)], complaints=[row | {"complaint_key": k, "complaint_id": k, "complaint_reason": r} for k, r in reasons.items()])
+    got = {r.complaint_id: (r.resolved_count, r.informal_count) for r in complaints_report(src).collect()}
+    assert got == {1: (0, 0), 2: (1, 1), 3: (0, 0), 4: (1, 0)}
+
+
+def test_spellings_of_a_supplier_share_a_row(spark):
+    from claimlens.plans.funnels import family_report
+
+    component = {"job_id": 1, "claim_id": 1, "job_type": "MOTOR", "job_party_type": "FIRST PARTY", "transaction_seq": 1, "status_description": "ACCEPTED", "current_flag": "Y"}
+    names = {1: "Made Up Hire ", 2: "MADE UP HIRE"}
+    src = tables(
+        spark, claim_versions=[claim(1, liability_decision="NONFAULT")],
+        providers=[{"serviceprovider_key": k, "company_name": n, "service_type": "HIRE CAR", "current_flag": "N"} for k, n in names.items()],
+        job_components=[component | {"component_txn_key": k, "job_component_id": k, "serviceprovider_key": k} for k in names],
+    )
+    assert [(r.supplier, r.total, r.accepted) for r in family_report(src, "hire_supplier_funnel").collect()] == [("MADE UP HIRE", 2, 2)]
