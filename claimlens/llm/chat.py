@@ -79,3 +79,17 @@ def parsed_turns(formatted: Column) -> Column:
 def trained_text(formatted: Column, start: Column, length: Column) -> Column:
     """What lies under the loss mask, as it was before formatting."""
     return unescaped(F.substring(formatted, start + 1, length))
+
+
+def read_back(examples: DataFrame) -> DataFrame:
+    """Per conversation, what its examples say: number and digest of its turns, size and digest of
+    all trained text in order, and characters over all examples."""
+    trained = F.struct("example", trained_text(F.col("formatted"), F.col("loss_start"), F.col("loss_length")).alias("text"))
+    talks = examples.groupBy("conv_id").agg(
+        F.max(F.struct("example", "formatted"))["formatted"].alias("last"), F.sort_array(F.collect_list(trained)).alias("trained"), F.sum(F.length("formatted")).alias("formatted_chars"),
+    ).withColumns({"turns": parsed_turns(F.col("last")), "loss": F.array_join(F.col("trained.text"), "")})
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return talks.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
+    )

@@ -111,7 +111,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
 
     # Revisits travel with the pages, as rows without a payload, so payloads are shuffled once.
     marks = again.select(F.col("copy").alias("page"), F.col("same").alias("digest"), "refers_to")
-    both = rows.unionByName(marks, allowMissingColumns=True).withColumn("archive", archive).repartition(int(archives), "archive")
+    both = rows.unionByName(marks, allowMissingColumns=True).withColumn("archive", archive).repartitionById(int(archives), F.col("archive").cast("int"))
     told = both.withColumn("refers_to", F.max("refers_to").over(Window.partitionBy("archive", "page", "digest"))).where("payload is not null")
     body = F.concat(F.when(whole, F.col("payload")).otherwise(""), F.lit(_END))
     records = told.select("archive", "page", "digest", "url", F.concat(head, F.lit(_END)).alias("head"), body.alias("body"))

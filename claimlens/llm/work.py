@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.sources.storage import work_root
+from claimlens.sources.storage import work_root, written
+
+__all__ = ["salted_join", "work_path", "written"]
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -15,13 +17,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Writes a table and reads it back: computed once, and safe when executors are lost."""
-    path = work_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def salted_join(many: DataFrame, one: DataFrame, key: str, parts: int = 16) -> DataFrame:
     """Left join of ``many`` to ``one``, which has a row per key at most; the rows of a frequent key are spread over ``parts`` tasks."""
     copies = one.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimlens.llm import byte_bpe, chat, packing, quality, repeated_passages, similarity_join, token_files, toxicity, warc
-from claimlens.llm.components import components
 from claimlens.llm.exact_duplicates import exact_duplicates
 from claimlens.llm.queries import SPLIT_PATTERN
 from claimlens.llm.text_arrays import texts_of
@@ -103,12 +102,6 @@ def test_posterior_keeps_pairs_at_the_threshold():
         assert (matches[:, n - 1] < similarity_join.least_matches(n, 0.8, 1e-6)).mean() < 1e-3
 
 
-def test_components(spark):
-    edges = [(k, k + 1) for k in range(20)] + [(50, 40), (40, 45), (7, 7)]
-    got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
-    assert got == {k: 0 for k in range(21)} | {40: 40, 45: 40, 50: 40}
-
-
 @pytest.mark.parametrize("bucket", [1 << 10, 8 << 20])
 def test_repeated_passages(docs, none, rows, monkeypatch, bucket):
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", bucket)
@@ -344,3 +337,17 @@ def test_chat_examples(spark):
     assert got == [(1, 0, tricky, 3), (1, 1, "b", 5), (1, 2, "", 6), (2, 0, "", 1)]
     last = examples.where("conv_id = 1 and example = 2").select(chat.parsed_turns(F.col("formatted")).alias("t")).first()["t"]
     assert [tuple(t) for t in last] == [(r, t or "") for c, _, r, t in turns if c == 1]
+
+
+def test_chat_examples_read_back(spark):
+    # Made-up conversations: repeated and tied turns, and columns named like the operator's own.
+    turns = [(1, 0, "user", "a<b"), (1, 1, "assistant", "x#\\y"), (1, 1, "assistant", "x#\\y"), (1, 2, "user", None), (2, 0, "user", "only")]
+    table = spark.createDataFrame([(*t, "e", "f") for t in turns], "conv_id long, turn long, role string, text string, example string, formatted string")
+    examples = chat.chat_examples(table)
+    told = {r["conv_id"]: r for r in chat.read_back(examples).collect()}
+    lengths = {r[0]: r[1] for r in examples.groupBy("conv_id").agg(F.sum(F.length("formatted"))).collect()}
+    for k, replies in ((1, "x#\\y" * 2), (2, "")):
+        own = [(r, t or "") for c, _, r, t in turns if c == k]
+        want = (len(own), sha("".join(f"{r}\n{t}\n" for r, t in own)), len(replies), sha(replies), lengths[k])
+        assert tuple(told[k])[1:] == want
+    assert chat.chat_examples(table.limit(0)).count() == 0
