@@ -22,7 +22,8 @@ from claimlens.llm.text_arrays import Texts, sums
 
 #: Pieces whose ids a worker remembers; beyond it, it starts anew.
 REMEMBERED = 1_000_000
-TEXT_BYTES = 12 << 20
+#: Text encoded at once; a worker holds about forty times as much meanwhile.
+TEXT_BYTES = 4 << 20
 
 
 def _table(*ranges: tuple[int, int]) -> np.ndarray:
