@@ -169,17 +169,7 @@ class Rules:
         ("NWQ", "OWN2", "OWN COVER QUOTED"),
     )
 
-    # Repair routing: normalised provider name -> handling team.  Unlisted
-    # non-network repairers go to ``unlisted_team``.
-    repairer_teams: dict[str, str] = field(
-        default_factory=lambda: {
-            "ASHCOMBE BODYWORKS 50": "REPAIR TEAM NORTH",
-            "RUSHWORTH BODYWORKS 10": "REPAIR TEAM NORTH",
-            "VANTRELL BODYWORKS 80": "REPAIR TEAM SOUTH",
-            "PIMBLETT BODYWORKS 110": "REPAIR TEAM SOUTH",
-            "LANYARD BODYWORKS 13": "REPAIR TEAM CENTRAL",
-        }
-    )
+    # Team for repairers on no team's list that are outside the approved network.
     unlisted_team: str = "REPAIR TEAM NON NETWORK"
 
 

@@ -16,7 +16,7 @@ from claimlens.plans import margins as margin_plans
 from claimlens.config import DEFAULT_AS_OF
 from claimlens.plans import refresh
 from claimlens.sources import landing, snapshots, storage
-from claimlens.sources.tables import Tables
+from claimlens.sources.tables import RAW_TABLES, Tables
 
 
 def _src(spark: SparkSession, path: str) -> Tables:
@@ -533,7 +533,7 @@ def financials(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_landing(spark: SparkSession, path: str) -> DataFrame:
     """Full refresh of the landed copies; rows landed per table."""
-    return landing.ingest_tables(spark, landing.parquet_reader(spark, path), _run_folder(spark, "landing"))
+    return landing.ingest_tables(spark, landing.parquet_reader(spark, path), _run_folder(spark, "landing"), tables=RAW_TABLES)
 
 
 def validate_landed(spark: SparkSession, path: str) -> DataFrame:

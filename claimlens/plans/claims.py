@@ -450,38 +450,25 @@ def claim_creator(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return df.select("claim_id", creator.alias("creator"), team.alias("creator_team"))
 
 
-def intake_completer(src: Tables) -> DataFrame:
-    """User and team of the earliest-ending handling session that completed intake.
+def intake_sessions(src: Tables) -> DataFrame:
+    """Per claim, the user of the earliest-ending handling session that left its intake complete.
 
-    A handling session is a claim version written by a known user; it ends at
-    the version's ``eff_end``.  A session completes intake when the claim it
-    leaves behind carries a notification date.  The earliest-ending such
-    session (then lowest sequence and version key) names the completer.
+    Only present rows of sessions by known users count; of sessions that end
+    together, the one with the lowest id.
     """
-    users = user_directory(src)
-    sessions = src.claim_versions.filter(F.col("notification_date").isNotNull()).join(
-        users.select(F.col("user_party_id").alias("performed_by")), "performed_by", "left_semi"
-    )
-    first = top_per_key(
-        sessions,
-        ["claim_id"],
-        [F.col("eff_end").asc(), F.col("transaction_seq").asc(), F.col("claim_key").asc()],
-    ).select("claim_id", F.col("performed_by").alias("completer_id"), F.col("eff_end").alias("session_end"))
-    named = first.join(
-        users.select(
-            F.col("user_party_id").alias("completer_id"),
-            F.col("full_username").alias("completer"),
-            F.col("team_description").alias("completer_team"),
-        ),
-        "completer_id",
-        "left",
-    )
-    return (
-        current_claim_rows(src)
-        .select("claim_id")
-        .join(named, "claim_id", "inner")
-        .select("claim_id", "completer_id", "completer", "completer_team", "session_end")
+    users = user_directory(src).select("user_party_id")
+    done = src.handling_sessions.filter(is_current() & F.col("intake_complete") & F.col("claim_id").isNotNull())
+    first = done.join(users, "user_party_id", "left_semi").groupBy("claim_id").agg(F.min(F.struct("end_time", "session_id", "user_party_id")).alias("first"))
+    return first.select("claim_id", F.col("first.user_party_id").alias("completer_id"), F.col("first.end_time").alias("session_end"))
+
+
+def intake_completer(src: Tables) -> DataFrame:
+    """Who completed the intake of each current claim (see :func:`intake_sessions`), and their team."""
+    users = user_directory(src).select(
+        F.col("user_party_id").alias("completer_id"), F.col("full_username").alias("completer"), F.col("team_description").alias("completer_team")
     )
+    named = intake_sessions(src).join(users, "completer_id", "left")
+    return current_claim_rows(src).select("claim_id").join(named, "claim_id").select("claim_id", "completer_id", "completer", "completer_team", "session_end")
 
 
 # ---------------------------------------------------------------- affinity

@@ -109,11 +109,11 @@ def claim_positions(src: Tables) -> DataFrame:
     return df.select(*cols)
 
 
-def margin_inputs(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def margin_inputs(src: Tables, rules: Rules = DEFAULT_RULES, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per first-party motor job: ledger, claim state, invoice positions and
     service progress, all joined on claim."""
     fin = job_financials(src, rules)
-    claims = claim_profile(src, rules=rules, with_people=False).select(
+    claims = claim_profile(src, as_of, rules, with_people=False).select(
         "claim_id", "claim_number", "position_code", "status_code", "liability_decision",
         F.coalesce(F.col("subrogated"), F.lit(False)).alias("subrogated"), "finance_workstream", "notification_date",
     )
@@ -302,7 +302,7 @@ def margins(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFA
             previous: DataFrame | None = None) -> DataFrame:
     """The margins mart: one row per first-party motor job on a current claim."""
     rates = wip_rates(previous, as_of, rules)
-    base = margin_inputs(src, rules)
+    base = margin_inputs(src, rules, as_of)
     staged = base.select(
         "*",
         *repair_margin_columns(rates.repair, rules),

@@ -29,16 +29,13 @@ from claimlens.sources.tables import Tables
 
 def _version_profile(src: Tables, cols: list[str]) -> DataFrame:
     """One grouped pass over claim versions: the present version (as a
-    struct of ``cols``), the opener and the intake completer."""
+    struct of ``cols``) and the opener."""
     known = C.user_directory(src).select(F.col("user_party_id").alias("performed_by"), F.lit(True).alias("_known"))
     cv = src.claim_versions.join(known, "performed_by", "left")
     is_known = F.coalesce(F.col("_known"), F.lit(False))
     return cv.groupBy("claim_id").agg(
         F.max(F.when(is_current(), F.struct("transaction_seq", "claim_key", *cols))).alias("cur"),
         F.min(F.when(is_known, F.struct("transaction_seq", "claim_key", "performed_by"))).alias("opener"),
-        F.min(
-            F.when(is_known & F.col("notification_date").isNotNull(), F.struct("eff_end", "transaction_seq", "claim_key", "performed_by"))
-        ).alias("completer"),
     ).filter(F.col("cur").isNotNull())
 
 
@@ -114,12 +111,12 @@ def build_claim_profile(
     intake completer, third parties, policyholder, own vehicle and timing
     flags.
 
-    Built from three grouped passes keyed by claim — claim versions (present
-    version, opener, intake completer), claim parties (insurers, policyholder,
-    own vehicle, third parties) and tasks — with staff, a fixed reference
+    Built from four grouped passes keyed by claim — claim versions (present
+    version, opener), claim parties (insurers, policyholder, own vehicle, third
+    parties), tasks and handling sessions (intake completer) — with staff, a fixed reference
     table, joined by broadcast.  Marts select the columns they need; Spark
     prunes the rest from the aggregates.  ``with_people=False`` leaves out
-    the task pass and the user lookups (creator, team, intake completer) for
+    the task and session passes and the user lookups (creator, team, intake completer) for
     marts that need only the claim's state and line of business.
     """
     versions = _version_profile(src, SUMMARY_CLAIM_COLUMNS)
@@ -135,11 +132,11 @@ def build_claim_profile(
     df = versions.select(
         "claim_id", "cur.*",
         F.col("opener.performed_by").alias("_opener_id"),
-        F.col("completer.performed_by").alias("_completer_id"),
     ).join(_party_profile(src), "claim_id", "left")
     if with_people:
         df = (
             df.join(_task_profile(src, rules), "claim_id", "left")
+            .join(C.intake_sessions(src).select("claim_id", F.col("completer_id").alias("_completer_id")), "claim_id", "left")
             .withColumn("_handler_id", F.col("handler.performed_by"))
             .join(user_cols("opener"), "_opener_id", "left")
             .join(user_cols("handler"), "_handler_id", "left")
@@ -149,6 +146,7 @@ def build_claim_profile(
         df = df.select(
             "*",
             F.lit(None).cast("int").alias("_incomplete"),
+            F.lit(None).cast("bigint").alias("_completer_id"),
             *[F.lit(None).cast("string").alias(f"_{p}_{k}") for p in ("opener", "handler", "completer") for k in ("name", "team")],
         )
     number, method = F.col("claim_number"), code("notification_method")

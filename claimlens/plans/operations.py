@@ -35,8 +35,9 @@ def _claim_numbers(src: Tables) -> DataFrame:
 def components_with_provider(src: Tables) -> DataFrame:
     """Each component's current row with its provider version (any version,
     left join: the provider table is a fixed reference table and is
-    broadcast)."""
-    prov = src.providers.select(
+    broadcast) and the team that lists the provider, the first by name if several do."""
+    listed = src.repairer_teams.filter(is_current()).groupBy(code("company_name").alias("_listed")).agg(F.min(F.trim("team")).alias("listed_team"))
+    prov = src.providers.join(listed, code("company_name") == F.col("_listed"), "left").select(
         "serviceprovider_key",
         F.lit(True).alias("_has_provider"),
         F.trim("company_name").alias("provider_name"),
@@ -44,6 +45,7 @@ def components_with_provider(src: Tables) -> DataFrame:
         code("network_approved").alias("network_approved"),
         F.col("serviceprovider_party_id").alias("provider_party_id"),
         F.col("postcode").alias("provider_postcode"),
+        "listed_team",
     )
     return current_components(src).join(prov, "serviceprovider_key", "left")
 
@@ -52,15 +54,10 @@ def repairer_team_rule(rules: Rules = DEFAULT_RULES) -> Column:
     """Repairs by listed providers go to their team; those by unlisted ones
     outside the approved network go to the unlisted team; other repairs are
     OTHER.  Jobs that are no repair get NULL."""
-    items: list[Column] = []
-    for name, team in rules.repairer_teams.items():
-        items += [F.lit(name.upper()), F.lit(team)]
-    team_map = F.create_map(*items) if items else F.create_map().cast("map<string,string>")
-    listed = F.try_element_at(team_map, F.upper(F.col("provider_name")))
     return classify(
         [
             (~code("component_type_code").eqNullSafe("MOTOR_REPAIR"), None),
-            (listed.isNotNull(), listed),
+            (F.col("listed_team").isNotNull(), F.col("listed_team")),
             (F.col("network_approved") == "NO", rules.unlisted_team),
         ],
         "OTHER",

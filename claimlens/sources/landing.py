@@ -73,7 +73,7 @@ def ingest_tables(
     spark: SparkSession,
     reader: Callable[[str], DataFrame],
     target_root: str,
-    tables: Iterable[str] = RAW_TABLES,
+    tables: Iterable[str] = tuple(TABLE_SCHEMAS),
     fmt: str = "parquet",
 ) -> DataFrame:
     """Full refresh of the landed copies; one output row per table with the
@@ -109,7 +109,7 @@ def ingest_to_catalog(
     database: str,
     location: str,
     buckets: int = 64,
-    tables: Iterable[str] = RAW_TABLES,
+    tables: Iterable[str] = tuple(TABLE_SCHEMAS),
     bucketed: Iterable[str] = CLAIM_BUCKETED,
 ) -> DataFrame:
     """Full refresh of landed copies as external catalog tables.

@@ -112,8 +112,21 @@ TABLE_SCHEMAS: dict[str, str] = {
     ),
 }
 
+#: Tables that are landed, validated and compacted.
 RAW_TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
+# Further tables that single rules read where they are.
+TABLE_SCHEMAS |= {
+    "handling_sessions": (
+        "session_key bigint, session_id bigint, claim_id bigint, user_party_id bigint, "
+        "start_time timestamp_ntz, end_time timestamp_ntz, intake_complete boolean, current_flag string"
+    ),
+    "repairer_teams": (
+        "entry_key bigint, team string, company_name string, current_flag string, "
+        "eff_start timestamp_ntz, eff_end timestamp_ntz"
+    ),
+}
+
 
 def declared_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_SCHEMAS[name])

@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.sources.tables import Tables, declared_schema
+from claimlens.sources.tables import TABLE_SCHEMAS, Tables, declared_schema
 
 FAR = dt.datetime(9999, 12, 31, 23, 59, 59)
 
@@ -34,9 +34,7 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 def tables(spark: SparkSession, **rows: list[dict]) -> Tables:
     """A source where every table is empty unless rows are given for it."""
-    from claimlens.sources.tables import RAW_TABLES
-
-    return Tables(spark, frames={n: table(spark, n, rows.get(n, [])) for n in RAW_TABLES})
+    return Tables(spark, frames={n: table(spark, n, rows.get(n, [])) for n in TABLE_SCHEMAS})
 
 
 def ts(*parts: int) -> dt.datetime:

@@ -351,3 +351,45 @@ def test_spellings_of_a_supplier_share_a_row(spark):
         job_components=[component | {"component_txn_key": k, "job_component_id": k, "serviceprovider_key": k} for k in names],
     )
     assert [(r.supplier, r.total, r.accepted) for r in family_report(src, "hire_supplier_funnel").collect()] == [("MADE UP HIRE", 2, 2)]
+
+
+def test_intake_is_completed_by_the_first_session_to_end(spark):
+    def session(key, user, end, complete=True, flag="Y", claim_id=1):
+        return {"session_key": key, "session_id": key, "claim_id": claim_id, "user_party_id": user, "start_time": ts(2024, 1, 1), "end_time": end, "intake_complete": complete, "current_flag": flag}
+
+    src = tables(
+        spark, claim_versions=[claim(1), claim(2)],
+        staff=[{"user_key": k, "user_party_id": k, "username": "u", "full_username": f"User {k}", "team_description": f"Team {k}", "current_flag": "Y", "eff_start": ts(2020, 1, 1)} for k in (1, 2)],
+        handling_sessions=[
+            session(1, 1, ts(2024, 1, 2), complete=False), session(2, 9, ts(2024, 1, 3)), session(3, 1, ts(2024, 1, 4), flag="N"),
+            session(5, 1, ts(2024, 1, 5)), session(4, 2, ts(2024, 1, 5)), session(6, 1, ts(2024, 1, 1), complete=None), session(7, 1, ts(2024, 1, 1), claim_id=None),
+        ],
+    )
+    assert [tuple(r) for r in claims.intake_completer(src).collect()] == [(1, 2, "User 2", "Team 2", ts(2024, 1, 5))]
+
+
+def test_repairs_go_to_the_team_that_lists_the_repairer(spark):
+    names = {1: ("Listed ", "NO"), 2: ("TWICE LISTED", "YES"), 3: ("Taken Off", "NO"), 4: ("Approved", "YES"), 5: ("Listed", "YES")}
+    entries = [("TEAM B", "LISTED", "Y"), ("TEAM C", "Twice Listed", "Y"), ("TEAM A", "Twice Listed ", "y"), ("TEAM A", "Taken Off", "N")]
+    src = tables(
+        spark,
+        providers=[{"serviceprovider_key": k, "company_name": n, "network_approved": a, "current_flag": "Y"} for k, (n, a) in names.items()],
+        repairer_teams=[{"entry_key": k, "team": t, "company_name": n, "current_flag": f} for k, (t, n, f) in enumerate(entries)],
+        job_components=[
+            {"component_txn_key": k, "job_component_id": k, "job_id": 1, "transaction_seq": 1, "serviceprovider_key": k, "component_type_code": "HIRE" if k == 5 else "MOTOR_REPAIR", "current_flag": "Y"}
+            for k in names
+        ],
+    )
+    got = {r.job_component_id: r.repairer_team for r in operations.repairer_team(src).collect()}
+    assert got == {1: "TEAM B", 2: "TEAM A", 3: DEFAULT_RULES.unlisted_team, 4: "OTHER", 5: None}
+
+
+def test_prestige_by_make_or_model(spark):
+    make = DEFAULT_RULES.prestige_makes[0]
+    other, model = DEFAULT_RULES.prestige_models[0]
+    vehicles = {1: (make.lower(), None), 2: (other, f"x {model} y"), 3: (other, "PLAIN"), 4: (None, model)}
+    src = tables(
+        spark, claim_versions=[claim(k) for k in (*vehicles, 5)],
+        claim_parties=[{"link_key": k, "claim_id": k, "party_id": k, "nature": "POLICYHOLDER", "vehicle_id": k, "vehicle_make": a, "vehicle_model": b, "current_flag": "Y"} for k, (a, b) in vehicles.items()],
+    )
+    assert {r.claim_id: r.prestige for r in claims.prestige_vehicle(src).collect()} == {1: "YES", 2: "YES", 3: "NO", 4: "N/A", 5: "N/A"}
