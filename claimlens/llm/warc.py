@@ -68,9 +68,23 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of sorted rows. A row without a payload comes before those that it makes revisits, and has the end of their heads."""
+    marked, revisit = None, b""
     for batch in batches:
-        records = [member(h.as_buffer().to_pybytes(), b.as_buffer().to_pybytes()) for h, b in zip(batch.column("head"), batch.column("body"))]
-        yield batch.drop_columns(["head", "body"]).append_column("value", pa.array([x[:-1] for x in records], pa.binary()))
+        keys = list(zip(batch.column("page").to_pylist(), batch.column("digest").to_pylist()))
+        places, members = [], []
+        for k, (head, rest, payload) in enumerate(zip(*(batch.column(c) for c in ("head", "rest", "payload")))):
+            if not payload.is_valid:
+                marked, revisit = keys[k], rest.as_buffer().to_pybytes()
+                continue
+            again = keys[k] == marked
+            closing = revisit if again else rest.as_buffer().to_pybytes()
+            body = b"" if again else payload.as_buffer().to_pybytes()
+            places.append(k)
+            # The text writer ends each value with the zero byte that is left off here.
+            members.append(member(head.as_buffer().to_pybytes() + closing, body + _END.encode())[:-1])
+        kept = batch.select(["archive", "page", "digest", "url"]).take(pa.array(places, pa.int64()))
+        yield kept.append_column("value", pa.array(members, pa.binary()))
 
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
@@ -87,17 +101,21 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     narrow = rows.where((F.col("bytes") >= MIN_REVISIT_BYTES) & F.col("page").isNotNull()).select("page", "digest")
     first = narrow.groupBy("digest").agg(F.min("page").alias("refers_to"), F.max("page").alias("last")).where("last > refers_to").drop("last")
     again = narrow.join(first, "digest").where("page > refers_to").groupBy(F.col("page").alias("copy"), F.col("digest").alias("same")).agg(F.first("refers_to").alias("refers_to"))
-    kind = F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
+    whole = F.col("refers_to").isNull()
+    kind = F.when(whole, "response").otherwise("revisit")
     head = F.concat_ws(
-        _BREAK, F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), kind),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit(">")),
+        _BREAK, F.lit("WARC/1.1"), F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")), F.lit("WARC-Date: 1970-01-01T00:00:00Z"),
-        F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")), F.concat(F.lit("X-Payload-Length: "), F.col("bytes")),
-        F.when(F.col("refers_to").isNotNull(), F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("refers_to"), F.lit(">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
-        F.lit("Content-Type: text/html"), F.concat(F.lit("Content-Length: "), F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(0)),
+        F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")), F.concat(F.lit("X-Payload-Length: "), F.col("bytes")), F.lit("Content-Type: text/html"), F.lit(""),
     )
-    end, whole = len(_END), F.col("refers_to").isNull()
-    size = _member_length(F.octet_length(head) + end, F.when(whole, F.col("bytes")).otherwise(0) + end, F.when(whole, F.col("deflated")).otherwise(len(_deflated(_END.encode()))))
+    # What differs between the two kinds stands last in a head.
+    rest = F.concat_ws(
+        _BREAK, F.concat(F.lit("WARC-Type: "), kind),
+        F.when(~whole, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("refers_to"), F.lit(">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
+        F.concat(F.lit("Content-Length: "), F.when(whole, F.col("bytes")).otherwise(0), F.lit(_END)),
+    )
+    end = len(_END)
+    size = _member_length(F.octet_length(head) + F.octet_length(rest), F.when(whole, F.col("bytes")).otherwise(0) + end, F.when(whole, F.col("deflated")).otherwise(len(_deflated(_END.encode()))))
 
     plain = rows.mapInArrow(_measured, "page long, url string, digest string, bytes long, deflated long")
     archives = 1 + (rows.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes
@@ -109,14 +127,13 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     index = known.select("page", "url", "digest", kind.alias("kind"), size.cast("long").alias("length"), archive.alias("archive"))
     index = written(index.withColumns({"position": F.row_number().over(order), "offset": F.coalesce(F.sum("length").over(before), F.lit(0))}), "index")
 
-    # Revisits travel with the pages, as rows without a payload, so payloads are shuffled once.
+    # Revisits travel with the pages, as rows without a payload or URL, which sort first, so payloads are shuffled once.
+    # Nothing after the shuffle may deal rows anew: an archive is one file, written by one task.
     marks = again.select(F.col("copy").alias("page"), F.col("same").alias("digest"), "refers_to")
     both = rows.unionByName(marks, allowMissingColumns=True).withColumn("archive", archive).repartitionById(int(archives), F.col("archive").cast("int"))
-    told = both.withColumn("refers_to", F.max("refers_to").over(Window.partitionBy("archive", "page", "digest"))).where("payload is not null")
-    body = F.concat(F.when(whole, F.col("payload")).otherwise(""), F.lit(_END))
-    records = told.select("archive", "page", "digest", "url", F.concat(head, F.lit(_END)).alias("head"), body.alias("body"))
-    members = records.mapInArrow(_members, "archive long, page long, digest string, url string, value binary").sortWithinPartitions("archive", "page", "digest", "url")
-    # The text writer ends each value with the zero byte that was left off.
+    place = ["archive", "page", "digest", "url"]
+    records = both.sortWithinPartitions(*place).select(*place, head.alias("head"), rest.alias("rest"), "payload")
+    members = records.mapInArrow(_members, "archive long, page long, digest string, url string, value binary").sortWithinPartitions(*place)
     members.select(F.col("value").cast("string").alias("value"), "archive").write.partitionBy("archive").option("lineSep", "\0").text(path)
     return index
 

@@ -319,6 +319,19 @@ def test_warc_round_trip(spark):
     assert warc.read_records(warc.write_archives(table.limit(0), path + "-none"), path + "-none").count() == 0
 
 
+def test_warc_archives_are_single_files(spark):
+    """Several archives of some megabytes, with copies in each, are written by one task each."""
+    html = F.expr("array_join(transform(sequence(1, 400), x -> sha2(concat(id % 500, '-', x), 256)), '')")
+    table = spark.range(600).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), html.alias("html"))
+    path = work_path(spark, "test")
+    index = warc.write_archives(table, path, archive_bytes=4 << 20)
+    files = warc.archive_files(spark, path)
+    assert files.count() == files.select("archive").distinct().count() == 4
+    got = {r["page_id"]: (r["refers_to"], r["payload"]) for r in warc.read_records(index, path).collect()}
+    text = lambda k: "".join(sha(f"{k}-{x}") for x in range(1, 401)).encode()
+    assert got == {k: (None, text(k)) if k < 500 else (k - 500, b"") for k in range(600)}
+
+
 def test_warc_large_record(spark):
     """A head of several blocks, and a record whose size needs all four bytes."""
     table = spark.createDataFrame([(1, "u" * 70_000, "x" * (1 << 24)), (2, "u", "y")], "page_id long, url string, html string")
