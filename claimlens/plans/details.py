@@ -104,7 +104,7 @@ def recovery_demands_detail(src: Tables, rules: Rules = DEFAULT_RULES) -> DataFr
     An invoice's debtor is its addressee; that of a negotiation is the other side's insurer.
     """
     money = "decimal(18,2)"
-    party = top_per_key(C.current_links(src), ["party_id"], [F.col("link_key").desc()]).select(
+    party = C.party_by_id(src).select(
         F.col("party_id").alias("debtor_id"),
         I.addressee_name(*(F.col(c) for c in ("partytype_code", "organisation_name", "companyname", "forename", "surname"))).alias("debtor"),
         code("partytype_code").alias("debtor_type"),

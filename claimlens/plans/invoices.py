@@ -17,16 +17,14 @@ from claimlens.plans.claims import current_claim_rows, current_links, user_names
 from claimlens.sources.tables import Tables
 
 MONEY = "decimal(28,2)"
+CURRENT_LINES = ("current_lines",)
 
 
 def current_lines(src: Tables) -> DataFrame:
     """Current invoice lines, each delivered copy counted once."""
-    return src.invoice_lines.filter(is_current()).dropDuplicates(["invoice_line_key"])
-
-
-def _party_by_id(src: Tables) -> DataFrame:
-    """One current claim-party row per party id (highest link key)."""
-    return top_per_key(current_links(src), ["party_id"], [F.col("link_key").desc()])
+    key = "invoice_line_key"
+    # Copies are alike, so any will do. Picking a row costs less than an aggregate over all columns.
+    return src.shared(CURRENT_LINES, lambda: top_per_key(src.invoice_lines.filter(is_current()), [key], [F.col(key)]))
 
 
 def addressee_name(partytype: Column, organisation: Column, company: Column, forename: Column, surname: Column) -> Column:
@@ -43,7 +41,7 @@ def addressee_name(partytype: Column, organisation: Column, company: Column, for
 
 def invoice_addressees(src: Tables) -> DataFrame:
     """Display name of each current line's addressee by its party type."""
-    party = _party_by_id(src).select(
+    party = party_by_id(src).select(
         F.col("party_id").alias("invoice_to_party_id"),
         addressee_name(
             F.col("partytype_code"), F.col("organisation_name"), F.col("companyname"), F.col("forename"), F.col("surname")

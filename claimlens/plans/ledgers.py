@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from claimlens.functions.columns import calendar_days, code, is_current, joined_text, ntz_literal
 from claimlens.operators.relational import bucket_sums, classify, lookup, top_per_key
-from claimlens.plans.claims import current_claim_rows, current_links
+from claimlens.plans.claims import current_claim_rows, party_by_id
 from claimlens.sources.tables import Tables
 
 MONEY = "decimal(28,2)"
@@ -360,7 +360,7 @@ def payees(src: Tables) -> DataFrame:
         F.trim("company_name").alias("_prov_name"),
         F.col("service_type").alias("_prov_type"),
     )
-    party = top_per_key(current_links(src), ["party_id"], [F.col("link_key").desc()]).select(
+    party = party_by_id(src).select(
         F.col("party_id").alias("payee_party_id"),
         "organisation_name",
         joined_text(["forename", "surname"]).alias("_person"),

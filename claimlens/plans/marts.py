@@ -42,14 +42,17 @@ def _version_profile(src: Tables, cols: list[str]) -> DataFrame:
 def _party_profile(src: Tables) -> DataFrame:
     """Two-level pass over claim-party links: per claim and party, then per
     claim.  Top-1 picks are maxima over structs led by their order keys."""
-    cp = src.claim_parties
-    cur, nature = is_current(), code("nature")
+    # Columns of their own, so that they are worked out once per link and not once per pick.
+    cp = src.claim_parties.withColumns({"_current": is_current(), "_nature": code("nature")})
+    cur, nature = F.col("_current"), F.col("_nature")
     phone = F.lit(False)
     for c in ("mobile", "daytime_phone", "evening_phone"):
         phone = phone | F.coalesce(F.trim(F.col(c)) != "", F.lit(False))
     role_ok = code("tp_role_description").isin("THIRD PARTY VEHICLE DRIVER", "THIRD PARTY VEHICLE OWNER")
     tp = cur & (nature == "THIRD_PARTY")
-    per_party = cp.groupBy("claim_id", "party_id").agg(
+    # No pick below takes another link.
+    used = (nature == "INSURER") | (cur & (nature.isin("POLICYHOLDER", "THIRD_PARTY") | F.col("vehicle_id").isNotNull()))
+    per_party = cp.where(used).groupBy("claim_id", "party_id").agg(
         F.max(F.when(cur & (nature == "INSURER"), F.struct("link_key", "organisation_name"))).alias("ins"),
         F.min(F.when(nature == "INSURER", F.struct("eff_start", "link_key", "organisation_name"))).alias("orig"),
         F.max(
@@ -216,13 +219,11 @@ def claim_summary(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules
     profile = claim_profile(src, as_of, rules)
     specs = S.counter_parts(rules)
     df = profile.join(S.component_counts(src, rules, specs), "claim_id", "left").join(L.claim_ledger(src, rules), "claim_id", "left")
-    names = [n for n, *_ in specs]
-    gated = dict(zip(names, S.gated_counters(F.col("liability_decision"), F.col("claim_number"), rules, specs)))
-    return df.select(
+    return S.gated_counters(df, F.col("liability_decision"), F.col("claim_number"), rules, specs).select(
         *profile.columns,
-        *S.uptake_flags(F.col("subrogated"), gated.__getitem__),
-        *S.tow_product_flags(F.col("subrogated"), F.col("claim_number"), rules, gated.__getitem__),
-        *[gated[n] for n in names if n.startswith("cnt_")],
+        *S.uptake_flags(F.col("subrogated")),
+        *S.tow_product_flags(F.col("subrogated"), F.col("claim_number"), rules),
+        *[n for n, *_ in specs if n.startswith("cnt_")],
         *L.claim_ledger_columns(rules),
     )
 
@@ -362,7 +363,7 @@ def invoice_summary(src: Tables) -> DataFrame:
         split("HIRE_CAR").alias("gross_hire"),
         split("TOW_FEE").alias("gross_tow"),
     )
-    party = top_per_key(C.current_links(src), ["party_id"], [F.col("link_key").desc()]).select(
+    party = C.party_by_id(src).select(
         F.col("party_id").alias("invoice_to_party_id"),
         I.addressee_name(
             F.col("partytype_code"), F.col("organisation_name"), F.col("companyname"), F.col("forename"), F.col("surname")
@@ -390,7 +391,7 @@ def recovery_demands(src: Tables, rules: Rules = DEFAULT_RULES, as_of: dt.dateti
     negotiation demands, with debtor, claim state, workstream and recovery
     contacts.  Columns that only invoices have are NULL on negotiations."""
     error, abandoned, cleansed = I.credit_split(F.col("invoice_type"), F.col("credit_note_reason"), F.col("gross_amt"))
-    party = top_per_key(C.current_links(src), ["party_id"], [F.col("link_key").desc()]).select(
+    party = C.party_by_id(src).select(
         F.col("party_id").alias("invoice_to_party_id"),
         I.addressee_name(
             F.col("partytype_code"), F.col("organisation_name"), F.col("companyname"), F.col("forename"), F.col("surname")
@@ -446,7 +447,7 @@ def complaints_detail(src: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Ru
         "complaint_id", "from_party_id", "created_by_id", "resolved_by_id", "handler_id", "justified", "origin",
         "complaint_reason", "type_description", "concluded_date", "compensation",
     )
-    party = top_per_key(C.current_links(src), ["party_id"], [F.col("link_key").desc()]).select(
+    party = C.party_by_id(src).select(
         F.col("party_id").alias("from_party_id"),
         F.coalesce(
             F.col("organisation_name"), F.col("companyname"), joined_text([F.col("forename"), F.col("surname")])

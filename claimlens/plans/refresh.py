@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 from pyspark.sql import DataFrame
 
 from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from claimlens.plans import ledgers, margins, marts, operations
+from claimlens.plans import claims, funnels, invoices, ledgers, margins, marts, operations
 from claimlens.sources import storage
 from claimlens.sources.tables import Tables
 
@@ -65,7 +65,8 @@ def refresh_marts(
 ) -> DataFrame:
     """Write every mart below ``target_root``; one row per mart with the rows written.
 
-    The shared claim profile is written first and read back by the marts.
+    What several marts need (the claim profile, current components, invoice
+    lines and parties) is written first and read back by them.
     Independent marts are then written by up to ``parallel`` concurrent Spark
     jobs (so small marts do not leave a large cluster idle); margins follow
     the job financials they are built on.  A mart whose write fails keeps its
@@ -77,9 +78,21 @@ def refresh_marts(
     previous = None
     if storage.exists(spark, f"{root}/margins"):
         previous = spark.read.parquet(f"{root}/margins")
-    profile_path = f"{root}/_work/claim_profile-{storage.run_id()}"
-    storage.materialize(marts.claim_profile(src, as_of, rules), profile_path, sort_within=["claim_id"])
-    src.provide(marts.profile_key(as_of, rules), spark.read.parquet(profile_path))
+    shared = {
+        marts.profile_key(as_of, rules): marts.claim_profile(src, as_of, rules),
+        funnels.CURRENT_COMPONENTS: funnels.current_components(src),
+        invoices.CURRENT_LINES: invoices.current_lines(src),
+        claims.PARTY_BY_ID: claims.party_by_id(src),
+    }
+
+    def share(key: tuple) -> DataFrame:
+        path = f"{root}/_work/{key[0]}-{storage.run_id()}"
+        storage.materialize(shared[key], path, sort_within=["claim_id"])
+        return spark.read.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for key, df in zip(shared, pool.map(share, shared)):
+            src.provide(key, df)
 
     def write(name: str) -> int:
         df = build_mart(name, src, as_of, rules, previous if name == "margins" else None)

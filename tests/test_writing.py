@@ -14,8 +14,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimlens import jobs
+from claimlens.config import DEFAULT_AS_OF, DEFAULT_RULES
 from claimlens.plans import claims, ledgers, margins, marts, operations
-from claimlens.plans.refresh import MART_ORDER, refresh_marts
+from claimlens.plans.refresh import MART_ORDER, build_mart, refresh_marts
 from claimlens.sources import landing, snapshots, storage
 from claimlens.sources.tables import RAW_TABLES, MissingColumnError, Tables, read_table
 from claimlens.sources.upsert import merge_batches, merge_by_key, read_merged
@@ -141,6 +142,10 @@ def test_refresh_writes_every_mart_and_reruns(spark, sf001, scratch_dir):
         assert rows_of(written) == rows_of(build(fresh).select(*written.columns)), name
     first_margins = spark.read.parquet(os.path.join(scratch_dir, "margins"))
     expected_rates = margins.wip_rates(first_margins)
+    # Invoice lines are reduced to current ones once, not by each mart that needs them.
+    for name in ("invoice_summary", "payments_report", "recovery_demands", "margins"):
+        read = build_mart(name, src, DEFAULT_AS_OF, DEFAULT_RULES, None).inputFiles()
+        assert read and not [f for f in read if "invoice_lines.parquet" in f], name
     second = {r["mart_name"]: r["row_count"] for r in refresh_marts(src, scratch_dir).collect()}
     assert second == first
     # The second run learns its work-in-progress rates from the first.
