@@ -104,34 +104,33 @@ def decoded(payload: bytes, offsets: np.ndarray, n: int, symbol: np.ndarray, len
     return out.T.ravel()[:n]
 
 
+#: Number of the row in which a task tells how often it saw each id: ``doc_ids`` has the ids, ``counts`` how often.
+_SEEN = -1
+
+
 def _tokenised(path: str, end: int):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block = TaskContext.get().partitionId(), 0
+        part, block, seen = TaskContext.get().partitionId(), 0, np.zeros(1, np.int64)
         for batch in batches:
             for rows, texts in slices(batch, "text", TEXT_BYTES):
                 ids, counts = with_end(*file_tokenizer(path)(texts), end)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part]), pa.array([block]), _one(rows.column("id")), _one(pa.array(counts)), pa.array([ids.astype("<u4").tobytes()])],
-                    names=["part", "block", "doc_ids", "counts", "ids"],
-                )
+                yield _row(part, block, rows.column("id"), pa.array(counts), ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4").tobytes())
                 block += 1
+                found = np.bincount(ids)
+                if len(found) > len(seen):
+                    seen, found = found, seen
+                seen[: len(found)] += found
+        yield _row(part, _SEEN, pa.array(np.flatnonzero(seen)), pa.array(seen[seen > 0]), b"")
 
     return tokenise
 
 
-def _one(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _row(part: int, block: int, doc_ids: pa.Array, counts: pa.Array, ids: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([block]), _one(doc_ids), _one(counts), pa.array([ids])], names=["part", "block", "doc_ids", "counts", "ids"])
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1, np.int64)
-    for batch in batches:
-        for raw in batch.column("ids"):
-            found = np.bincount(np.frombuffer(raw.as_buffer(), "<u4"))
-            if len(found) > len(total):
-                total, found = found, total
-            total[: len(found)] += found
-    yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["id", "n"])
+def _one(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def _coded(code: np.ndarray, length: np.ndarray):
@@ -139,7 +138,8 @@ def _coded(code: np.ndarray, length: np.ndarray):
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
-                payload, offsets = encoded(np.frombuffer(row.column("ids")[0].as_buffer(), "<u4"), code, length)
+                raw, n = row.column("ids")[0].as_buffer(), int(row.column("counts").flatten().to_numpy().sum())
+                payload, offsets = encoded(np.frombuffer(raw, f"<u{len(raw) // n}"), code, length)
                 columns = [*(row.column(c) for c in ("part", "block", "doc_ids", "counts")), pa.array([payload]), _one(pa.array(offsets.astype(np.int64)))]
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "doc_ids", "counts", "bits", "checkpoints"])
 
@@ -159,12 +159,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, max_
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
     ids = written(ordered.mapInArrow(_tokenised(tokenizer, end), f"{_BLOCK}, ids binary"), "ids")
     # One row per id of the vocabulary at most.
-    counts = ids.select("ids").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("n", "id").toPandas()
+    seen = ids.where(F.col("block") == _SEEN).select(F.explode(F.arrays_zip("doc_ids", "counts")).alias("seen"))
+    counts = seen.groupBy(F.col("seen.doc_ids").alias("id")).agg(F.sum("seen.counts").alias("n")).orderBy("n", "id").toPandas()
     bits = max(max_bits, int(len(counts)).bit_length())
     lengths = code_lengths(counts["n"].to_numpy(), bits) if len(counts) else np.zeros(0, np.int64)
     code, length = Codebook(counts["id"].to_numpy(), lengths).encoder()
     spark.createDataFrame(pa.table({"id": pa.array(counts["id"], pa.int64()), "length": pa.array(lengths, pa.int64())})).coalesce(1).write.parquet(f"{path}/codebook")
-    ids.mapInArrow(_coded(code, length), f"{_BLOCK}, bits binary, checkpoints array<long>").write.option("compression", "none").parquet(f"{path}/blocks")
+    ids.where(F.col("block") != _SEEN).mapInArrow(_coded(code, length), f"{_BLOCK}, bits binary, checkpoints array<long>").write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def _documents(book: Codebook):
