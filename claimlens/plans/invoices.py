@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimlens.config import DEFAULT_RULES, Rules
 from claimlens.functions.columns import code, is_current, joined_text
 from claimlens.operators.relational import classify, lookup, top_per_key
-from claimlens.plans.claims import current_claim_rows, current_links, user_names
+from claimlens.plans.claims import current_claim_rows, current_links, party_by_id, user_names
 from claimlens.sources.tables import Tables
 
 MONEY = "decimal(28,2)"
